@@ -41,3 +41,8 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
         "document_union": load("document_union", bizdate=bizdate),
     }
     return parts[name]
+
+
+def catalog(name: str, **params) -> str:
+    """Reference SQL of a catalog job, on top of the winning metadata files."""
+    return load(name, win=load("catalog_winning_files"), **params)
