@@ -46,3 +46,12 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
 def catalog(name: str, **params) -> str:
     """Reference SQL of a catalog job, on top of the winning metadata files."""
     return load(name, win=load("catalog_winning_files"), **params)
+
+
+def search(name: str, k: int = 8) -> str:
+    """Reference SQL of the search jobs."""
+    top = load("vector_top_k", k=k)
+    if name == "vector_top_k":
+        return top
+    lineage = "true" if name == "related_tables_search" else "false"
+    return load("related_tables", vector_top_k=top, win=load("catalog_winning_files"), with_lineage=lineage)
