@@ -40,9 +40,27 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
         "supplier_fulfilment": load("supplier_fulfilment", po_item_wide=wide, order_fulfilment=fulfil),
         "document_union": load("document_union", bizdate=bizdate),
     }
+    parts["report_add_creator_name"] = load("report_add_creator_name", bizdate=bizdate,
+                                            sales_detail_report=parts["sales_detail_report"])
+    parts["warehouse_daily_build"] = load("warehouse_daily_build", bizdate=bizdate, **{
+        k: parts[k] for k in ("po_item_wide", "ship_item_wide", "purchaser_category_sales", "sales_detail_report",
+                              "order_fulfilment")})
+    parts["ods_daily_load"] = load("ods_daily_load", bizdate=bizdate)
+    parts["order_full_snapshot"] = load("order_full_snapshot", bizdate=bizdate)
+    parts["order_item_increment"] = load("order_item_increment", bizdate=bizdate)
+    parts["order_current_state"] = load("current_state", table="po_order", bizdate=bizdate)
+    parts["order_item_current_state"] = load("current_state", table="po_order_item", bizdate=bizdate)
     return parts[name]
 
 
+def snapshots(name: str, first="2026-11-01", last="2026-11-30", as_of="2026-11-30", days=7) -> str:
+    """Reference SQL of the snapshot backfill and its retention."""
+    backfill = load("snapshot_backfill", first=first, last=last)
+    if name == "snapshot_backfill":
+        return backfill
+    return load("snapshot_ttl_expire", snapshot_backfill=backfill, as_of=as_of, days=days)
+
+
 def catalog(name: str, **params) -> str:
     """Reference SQL of a catalog job, on top of the winning metadata files."""
     return load(name, win=load("catalog_winning_files"), **params)
