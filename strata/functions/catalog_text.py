@@ -97,11 +97,10 @@ def token_buckets(text: Column, dim: int) -> Column:
     )
 
 
-def hashed_count_vector(text: Column, dim: int) -> Column:
-    """Token counts per hash bucket, divided by their Euclidean length (zeros without tokens)."""
-    buckets = token_buckets(text, dim)
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double")
+def dense_from_counts(counts, sum_sq, dim: int) -> Column:
+    """Dense float vector from a bucket -> count map, divided by its Euclidean length."""
+    norm = F.sqrt(sum_sq.cast("double"))
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        lambda i: F.when(norm > 0, F.coalesce(F.element_at(counts, i), F.lit(0)) / norm).otherwise(F.lit(0.0)).cast("float"),
     )
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
-    return F.transform(counts, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))

@@ -105,6 +105,24 @@ def initial_centroids(vectors: DataFrame, nlist: int) -> np.ndarray:
     return np.array([r[0] for r in picked], dtype=np.float64)
 
 
+def ml_seed(vectors: DataFrame, k: int, max_iter: int = 50) -> np.ndarray:
+    """Starting centroids from Spark ML's k-means (k-means|| init, iterations inside the JVM).
+
+    Spark ML may return fewer than ``k`` centres; the rest are filled with
+    distinct vectors chosen by hash.
+    """
+    from pyspark.ml.clustering import KMeans
+
+    data = vectors.select(array_to_vector("vec").alias("features"))
+    model = KMeans(k=k, maxIter=max_iter, seed=7, tol=0.0).fit(data)
+    centres = [np.array(c, dtype=np.float64) for c in model.clusterCenters()]
+    if len(centres) < k:
+        extra = initial_centroids(vectors, k)
+        have = {tuple(c) for c in centres}
+        centres += [e for e in extra if tuple(e) not in have][: k - len(centres)]
+    return np.array(centres[:k])
+
+
 def _means(assigned: DataFrame) -> dict[int, tuple[np.ndarray, int]]:
     agg = assigned.groupBy("list_id").agg(
         vector_to_array(Summarizer.mean(array_to_vector("vec"))).alias("m"), F.count(F.lit(1)).alias("n")
@@ -119,10 +137,15 @@ def train_ivf(vectors: DataFrame, nlist: int = 128, max_iter: int = 300, tol: fl
     ``nlist`` is capped by the number of distinct vectors.  The loop keeps the
     previous assignment materialised so each round reads it once.
     """
-    distinct = vectors.select("vec").distinct().count()
-    k = max(1, min(nlist, distinct))
-    c = seed_centroids if seed_centroids is not None else initial_centroids(vectors, k)
     base = vectors.cache()
+    distinct = base.select("vec").distinct().count()
+    k = max(1, min(nlist, distinct))
+    if seed_centroids is not None:
+        c = seed_centroids
+    elif k == distinct:
+        c = initial_centroids(base, k)
+    else:
+        c = ml_seed(base, k)
     assigned = None
     for _ in range(max_iter):
         assigned = assign_lists(base, c).cache()

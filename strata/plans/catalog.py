@@ -20,12 +20,13 @@ from strata.functions.catalog_text import (
     card_text,
     group_id,
     group_label,
-    hashed_count_vector,
+    dense_from_counts,
     port_parts,
     remove_blanks,
     reverse_cardinality,
     scope_group_id,
     split_on_clause,
+    token_buckets,
 )
 from strata.operators.latest import latest_per_key
 from strata.sources.tables import read_table
@@ -89,9 +90,20 @@ def cards(win: DataFrame) -> DataFrame:
     )
 
 
-def hash_embedding(cards_df: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Offline lexical vector of each card: hashed token counts, L2-normalised."""
-    return cards_df.select("table_name", hashed_count_vector(F.col("card"), dim).alias("embedding"))
+def hash_embedding(cards_df: DataFrame, dim: int = DEFAULT_DIM, key: str = "table_name", text: str = "card") -> DataFrame:
+    """Offline lexical vector of each card: hashed token counts, L2-normalised.
+
+    Tokens are exploded and counted per (card, bucket) with a map-side
+    combined aggregate; each card's sparse counts are then spread into a
+    dense vector.  A card without tokens gets all zeros.
+    """
+    tokens = cards_df.select(key, F.explode_outer(token_buckets(F.col(text), dim)).alias("bucket"))
+    per_bucket = tokens.groupBy(key, "bucket").agg(F.count("bucket").alias("n"))
+    per_card = per_bucket.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("n") > 0, F.struct("bucket", "n")))).alias("counts"),
+        F.sum(F.col("n") * F.col("n")).alias("sum_sq"),
+    )
+    return per_card.select(key, dense_from_counts(F.col("counts"), F.col("sum_sq"), dim).alias("embedding"))
 
 
 def harvest(columns: DataFrame, wanted: Sequence[tuple[str, str]] = ()) -> DataFrame:
@@ -297,7 +309,8 @@ def run_catalog_upsert_built_table(spark: SparkSession, source_dir: str) -> Data
     catalog = upsert_entry(_win(spark, source_dir), entry)
     store = StateTable(spark, f"{wh}/catalog/meta_table", read_schema_meta(spark))
     written = store.commit(catalog)
-    upstreams = F.col("base_table").isNotNull().cast("int") + F.coalesce(F.size("joins"), F.lit(0))
+    joins = F.when(F.col("joins").isNull(), F.lit(0)).otherwise(F.size("joins"))
+    upstreams = F.col("base_table").isNotNull().cast("int") + joins
     return written.select(
         "table_name", "layer", F.size("columns").cast("int").alias("column_count"),
         upstreams.cast("int").alias("upstream_count"),

@@ -58,8 +58,10 @@ def load_extract_days(raw: RawLayer, warehouse: str, table: str, days: Sequence[
         tables.write_partition(src.where(F.col("pt") == F.lit(days[0])), path, "pt", days[0])
         return
     rows = src.where(F.col("pt").isin(days))
-    (rows.repartition("pt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pt").parquet(path))
+    key = schema_of(table).fields[0].name
+    # Range partitioning on (day, id) splits a big day over many tasks and keeps files ordered by id.
+    (rows.repartitionByRange("pt", key).sortWithinPartitions("pt", key).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(path))
     present = set(tables.partitions(spark, path, "pt"))
     for day in days:
         if day.isoformat() not in present:
@@ -263,7 +265,7 @@ def backfill_order_snapshots(raw: RawLayer, warehouse: str, first, last) -> list
         return []
     snap = order_snapshots_for_range(raw.table("po_order"), min(missing), max(missing))
     snap = snap.where(F.col("_pt").isin(missing))
-    (snap.repartition("_pt").sortWithinPartitions("_pt", "pur_id", "order_id")
+    (snap.repartitionByRange("_pt", "pur_id", "order_id").sortWithinPartitions("_pt", "pur_id", "order_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_pt").parquet(path))
     present = set(tables.partitions(spark, path, "_pt"))
     empty = order_full_snapshot(raw.table("po_order"), missing[0]).where(F.lit(False))

@@ -234,7 +234,7 @@ def run_line_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     found = amount_mismatches(read_table(spark, source_dir, "po_order_item"))
     path = f"{wh}/validation/po_order_item_amount_mismatch"
-    (found.repartition("pt").sortWithinPartitions("id", "modify_time").write.mode("overwrite")
+    (found.repartitionByRange("pt", "id").sortWithinPartitions("pt", "id", "modify_time").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(path))
     return found.drop("pt")
 

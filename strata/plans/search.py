@@ -81,7 +81,7 @@ def write_index(spark: SparkSession, warehouse: str, centroids: np.ndarray, memb
     spark.createDataFrame(rows, "list_id int, centroid array<double>").write.mode("overwrite").parquet(
         f"{warehouse}/index/ivf_centroids"
     )
-    (members.repartition("list_id").sortWithinPartitions("list_id", "vector_id")
+    (members.repartitionByRange("list_id", "vector_id").sortWithinPartitions("list_id", "vector_id")
         .write.mode("overwrite").partitionBy("list_id").parquet(f"{warehouse}/index/ivf_lists"))
 
 

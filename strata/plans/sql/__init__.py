@@ -63,7 +63,13 @@ def snapshots(name: str, first="2026-11-01", last="2026-11-30", as_of="2026-11-3
 
 def catalog(name: str, **params) -> str:
     """Reference SQL of a catalog job, on top of the winning metadata files."""
-    return load(name, win=load("catalog_winning_files"), **params)
+    win = load("catalog_winning_files")
+    parts = {
+        "lineage": load("catalog_lineage", win=win),
+        "relations": load("catalog_relations", win=win),
+        "columns": load("catalog_columns", win=win),
+    }
+    return load(name, win=win, **parts, **params)
 
 
 def search(name: str, k: int = 8) -> str:

@@ -20,6 +20,12 @@ CASES = [
     (catalog.run_schema_harvest, "schema_harvest", {}),
     (audits.run_comment_coverage_audit, "comment_coverage_audit", {}),
     (catalog.run_scope_catalog_columns, "scope_catalog_columns", {"group": "po"}),
+    (audits.run_layer_flow_audit, "layer_flow_audit", {}),
+    (audits.run_group_isolation_audit, "group_isolation_audit", {}),
+    (audits.run_naming_contract_audit, "naming_contract_audit", {}),
+    (audits.run_column_reference_audit, "column_reference_audit", {}),
+    (audits.run_lineage_closure, "lineage_closure", {}),
+    (audits.run_wide_table_reach, "wide_table_reach", {}),
 ]
 
 
@@ -118,17 +124,16 @@ def test_card_hash_embedding_brute_force(spark, sf01):
         assert all(abs(a - b) < 1e-6 for a, b in zip(got[name], want)), name
 
 
-def test_card_hash_embedding_of_empty_text(spark):
-    from pyspark.sql import functions as F
-
-    from strata.functions.catalog_text import hashed_count_vector
+def test_card_hash_embedding_of_odd_texts(spark):
+    from strata.plans.catalog import hash_embedding
 
-    row = spark.range(1).select(hashed_count_vector(F.lit("..."), 8).alias("v")).first()
-    assert row.v == [0.0] * 8
-    # a run of Chinese characters is one token; digits join letters
-    row = spark.range(1).select(hashed_count_vector(F.lit("订单行 abc1 ABC1"), 8).alias("v")).first()
-    assert abs(sum(x * x for x in row.v) - 1) < 1e-6
-    assert sorted(row.v, reverse=True)[0] == pytest.approx(2 / math.sqrt(5), rel=1e-6)
+    # made-up card texts for the test
+    df = spark.createDataFrame([("none", "..."), ("cjk", "订单行 abc1 ABC1"), ("null", None)], "table_name string, card string")
+    got = {r.table_name: r.embedding for r in hash_embedding(df, 8).collect()}
+    assert got["none"] == [0.0] * 8 and got["null"] == [0.0] * 8
+    assert abs(sum(x * x for x in got["cjk"]) - 1) < 1e-6
+    assert sorted(got["cjk"], reverse=True)[0] == pytest.approx(2 / math.sqrt(5), rel=1e-6)
+    assert got["cjk"] == pytest.approx(_hash_vector("订单行 abc1 ABC1", 8), abs=1e-6)
 
 
 def test_relation_parsing_edge_cases(spark):
