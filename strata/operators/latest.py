@@ -28,12 +28,13 @@ def latest_per_key(
     deterministic; for change logs whose (key, modify_time) copies are
     identical the tie-break never matters.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     lead = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)]
     packed = F.max(F.struct(*lead, *[F.col(c) for c in rest])).alias("__s")
     out = df.groupBy(*keys).agg(packed)
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"__s.{c}").alias(c) for c in rest]).select(*df.columns)
+    picked = [F.col(f"__s.__o{i}").alias(c) for i, c in enumerate(order)] + [F.col(f"__s.{c}").alias(c) for c in rest]
+    return out.select(*[F.col(k) for k in keys], *picked).select(*df.columns)
 
 
 def state_at_end_of(
