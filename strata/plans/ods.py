@@ -68,6 +68,12 @@ def load_extract_days(raw: RawLayer, warehouse: str, table: str, days: Sequence[
             tables.write_partition(src.where(F.lit(False)), path, "pt", day)
 
 
+def ods_load(df: DataFrame, target: str, column_map: dict[str, str], truncate: bool, fmt: str = "parquet") -> None:
+    """Copy mapped source columns into a raw-layer table, replacing it (truncate) or appending."""
+    mapped = df.select(*[F.col(src).alias(dst) for src, dst in column_map.items()])
+    mapped.write.mode("overwrite" if truncate else "append").format(fmt).save(target)
+
+
 def extract_days(raw: RawLayer, table: str) -> list[dt.date]:
     """Extract dates present in one source table (a small distinct aggregate)."""
     return sorted(r[0] for r in raw.table(table).select("pt").distinct().collect() if r[0] is not None)

@@ -176,3 +176,19 @@ def approx_amount_quantiles(wide: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def report_day(df: DataFrame, bizdate) -> DataFrame:
     return df.where(F.col("_pt") == F.lit(as_date(bizdate)))
+
+
+def supplier_on_time_rate(ship_wide: DataFrame) -> DataFrame:
+    """On-time delivery per supplier and arrival month from the shipment-line wide table.
+
+    A shipment counts once (its lines share the header's times); it is on
+    time when it arrived no later than estimated (no estimate: not on time).
+    """
+    shipments = ship_wide.where(F.col("arrive_time").isNotNull()).select(
+        "_pt", "supplier_id", "shipments_id", "arrive_time", "estimated_arrive_time"
+    ).dropDuplicates(["supplier_id", "shipments_id"])
+    on_time = F.coalesce(F.col("arrive_time") <= F.col("estimated_arrive_time"), F.lit(False))
+    out = shipments.groupBy("_pt", "supplier_id", F.trunc("arrive_time", "month").alias("arrive_month")).agg(
+        F.count(F.lit(1)).alias("arrived"), F.count_if(on_time).alias("on_time")
+    )
+    return out.withColumn("on_time_rate", safe_divide("on_time", "arrived"))

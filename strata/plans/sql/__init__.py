@@ -46,6 +46,7 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
         k: parts[k] for k in ("po_item_wide", "ship_item_wide", "purchaser_category_sales", "sales_detail_report",
                               "order_fulfilment")})
     parts["ods_daily_load"] = load("ods_daily_load", bizdate=bizdate)
+    parts["supplier_on_time_rate"] = load("supplier_on_time_rate", ship_item_wide=ship)
     parts["order_full_snapshot"] = load("order_full_snapshot", bizdate=bizdate)
     parts["order_item_increment"] = load("order_item_increment", bizdate=bizdate)
     parts["order_current_state"] = load("current_state", table="po_order", bizdate=bizdate)

@@ -134,6 +134,15 @@ def run_ads_order_fulfilment(spark: SparkSession, source_dir: str, bizdate=DEFAU
                          sort_by=("pur_id", "order_item_id"))
 
 
+def run_ads_supplier_on_time_rate(spark: SparkSession, source_dir: str, bizdate=DEFAULT_BIZDATE) -> DataFrame:
+    """On-time delivery rate per supplier and arrival month, from the shipment detail table."""
+    day = as_date(bizdate)
+    raw, wh = _setup(spark, source_dir)
+    ship = detail.build_ship_item_wide(raw, wh, day)
+    return _store_report(reports.supplier_on_time_rate(ship), wh, "ads", "ads_supplier_on_time_rate", day,
+                         sort_by=("supplier_id", "arrive_month"))
+
+
 def run_supplier_fulfilment_summary(spark: SparkSession, source_dir: str, bizdate=DEFAULT_BIZDATE) -> DataFrame:
     """Per supplier: open, fully shipped and over-shipped lines and quantity shipped."""
     _, f = _fulfilment(spark, source_dir, as_date(bizdate))

@@ -17,6 +17,7 @@ CASES = [
     (wh.run_ads_order_fulfilment, "order_fulfilment"),
     (wh.run_supplier_fulfilment_summary, "supplier_fulfilment"),
     (wh.run_po_ship_document_union, "document_union"),
+    (wh.run_ads_supplier_on_time_rate, "supplier_on_time_rate"),
 ]
 
 
