@@ -40,6 +40,25 @@ def l2(a, b) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0).cast("double"), lambda acc, v: acc + v))
 
 
+def l2_batched(a, b) -> Column:
+    """Euclidean distance of two array columns, computed per Arrow batch with NumPy.
+
+    Spark evaluates the lambdas of ``l2`` element by element without code
+    generation; for wide vectors this vectorised form is much faster.
+    """
+    return _l2_udf(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)
+
+
+@F.pandas_udf(DoubleType())
+def _l2_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    if len(a) == 0:
+        return pd.Series([], dtype="float64")
+    x = np.stack(a.to_numpy()).astype(np.float64)
+    y = np.stack(b.to_numpy()).astype(np.float64)
+    d = x - y
+    return pd.Series(np.sqrt(np.einsum("ij,ij->i", d, d)))
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     d2 = (
         (vectors * vectors).sum(axis=1)[:, None]
@@ -187,7 +206,7 @@ def _score(pairs: DataFrame, key: list[str], members: DataFrame, blocks: DataFra
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     ).drop("blocks")
     joined = spread.join(members.drop("blocks"), ["list_id", "block"])
-    return joined.select(*key, "vector_id", "table_name", l2("qvec", "vec").alias("distance"))
+    return joined.select(*key, "vector_id", "table_name", l2_batched("qvec", "vec").alias("distance"))
 
 
 def _top(cands: DataFrame, key: list[str], k: int) -> DataFrame:

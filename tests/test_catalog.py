@@ -167,3 +167,54 @@ def test_upsert_replaces_entry(spark, sf01):
     assert (wide.layer, wide.column_count, wide.upstream_count) == ("DWD", 14, 3)
     _, tabs = duck_rows(sf01, catalog_sql("catalog_tables"))
     assert len(out) == len({r[0] for r in tabs} | {"dwd_po_item_wide_df"})
+
+
+def _er_brute_force(source):
+    import json
+
+    _, rows = duck_rows(source, "SELECT export_id, body FROM er_export")
+    out = []
+    for export_id, body in rows:
+        try:
+            doc = json.loads(body)
+        except (ValueError, TypeError):
+            continue
+        data = doc.get("data") if isinstance(doc, dict) else None
+        if not isinstance(data, dict) or data.get("dbName") is None:
+            continue
+        uml = data.get("umlContent") or {}
+        tables = [t.get("tableName") for t in (uml.get("tables") or []) if isinstance(t, dict)]
+        if not tables:
+            continue
+        db = data["dbName"]
+
+        def parse(end):
+            port = (end or {}).get("port") if isinstance(end, dict) else None
+            if port is None:
+                return None
+            parts = port.split("-")
+            if len(parts) < 3 or any(p == "" for p in parts):
+                return None
+            return parts[0], "-".join(parts[1:-1]), parts[-1]
+
+        for e in uml.get("edges") or []:
+            s, t = parse(e.get("source")), parse(e.get("target"))
+            if s is None or t is None:
+                continue
+            label = e.get("label")
+            text = label.get("text") if isinstance(label, dict) else None
+            card = "1:n" if text is None else re.sub(r"\s+", "", text)
+            sname, tname = f"ods_{s[0]}_{s[1]}", f"ods_{t[0]}_{t[1]}"
+            if s[1] in tables:
+                out.append((export_id, f"ods_{db}_{s[1]}", tname, f"{sname}.{s[2]} = {tname}.{t[2]}", card))
+            if t[1] in tables:
+                out.append((export_id, f"ods_{db}_{t[1]}", sname, f"{tname}.{t[2]} = {sname}.{s[2]}",
+                            ":".join(reversed(card.split(":")))))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_er_import_matches_brute_force(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    got = sorted(tuple(r) for r in catalog.run_er_export_import(spark, source).collect())
+    assert got == _er_brute_force(source)
