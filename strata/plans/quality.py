@@ -8,12 +8,13 @@ real rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.functions.cleaning import ORDER_STATUS_CODES, SHIPMENT_STATUS_CODES, is_live, norm_code, tenant_text
 from strata.operators.latest import latest_per_key
+from strata.operators.sequence import consecutive_pairs
 from strata.operators.skew import salted_group_aggregate, skew_safe_left_join
 from strata.sources.schemas import EXTRACT_TABLES
 from strata.sources.tables import read_table
@@ -112,13 +113,15 @@ def amount_mismatches(items: DataFrame) -> DataFrame:
 
 
 def status_transitions(orders: DataFrame) -> DataFrame:
-    """How orders move between status codes across their change history."""
+    """How orders move between status codes across their change history.
+
+    Neighbouring versions are paired by range partitioning on
+    (order, change time) rather than a per-order window, so an order with a
+    huge history is spread over many tasks.
+    """
     history = orders.select("id", "modify_time", norm_code("status").alias("status")).dropDuplicates(["id", "modify_time"])
-    w = Window.partitionBy("id").orderBy("modify_time")
-    pairs = history.select("id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-                           F.row_number().over(w).alias("n"))
-    pairs = pairs.where(F.col("n") > 1)
-    return pairs.groupBy("from_status", "to_status").agg(
+    pairs = consecutive_pairs(history, "id", "modify_time", "status")
+    return pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("orders")
     )
 

@@ -63,3 +63,20 @@ def test_salted_join_equals_plain_with_hot_and_null_keys(spark):
     salted = skew_safe_left_join(fact, dim, "k", "k2", salt_cols=("id",), salts=8, hot_share=0.05, broadcast_limit=0)
     plain = fact.join(dim, fact["k"] == dim["k2"], "left").drop("k2")
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
+
+
+def test_consecutive_pairs_with_a_hot_group_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.sequence import consecutive_pairs
+
+    # one hot group holding most rows, plus small groups and a NULL value
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") < 4000, F.lit(1)).otherwise(F.col("id") % 7 + 2).alias("k"),
+        F.col("id").alias("t"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string")).alias("v"),
+    )
+    got = sorted((tuple(map(str, r)) for r in consecutive_pairs(df, "k", "t", "v", partitions=13).collect()))
+    rows = sorted(((r.k, r.t, r.v) for r in df.collect()), key=lambda x: (x[0], x[1]))
+    want = sorted((str(a[0]), str(a[2]), str(b[2])) for a, b in zip(rows, rows[1:]) if a[0] == b[0])
+    assert got == want
