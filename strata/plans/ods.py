@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,25 +98,31 @@ def ods_partition_report(spark: SparkSession, warehouse: str, day: dt.date) -> D
     return out
 
 
+def _each_table(fn) -> list:
+    """Run ``fn(table)`` for the six extracts as concurrent Spark jobs; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(EXTRACT_TABLES)) as pool:
+        return [f.result() for f in [pool.submit(fn, t) for t in EXTRACT_TABLES]]
+
+
 def ods_daily_load(raw: RawLayer, warehouse: str, day) -> DataFrame:
     """Load extract day ``day`` of all six source tables and report the partitions."""
     day = as_date(day)
-    for table in EXTRACT_TABLES:
-        load_extract_days(raw, warehouse, table, [day])
+    _each_table(lambda table: load_extract_days(raw, warehouse, table, [day]))
     return ods_partition_report(raw.spark, warehouse, day)
 
 
 def ods_catch_up(raw: RawLayer, warehouse: str, day) -> list[dt.date]:
     """Load ``day`` and every extract day the raw layer does not hold yet."""
     day = as_date(day)
-    loaded_all = []
-    for table in EXTRACT_TABLES:
+
+    def catch_up(table):
         have = set(tables.partitions(raw.spark, ods_path(warehouse, table), "pt"))
         wanted = [d for d in extract_days(raw, table) if d.isoformat() not in have]
         wanted = sorted(set(wanted) | {day})
         load_extract_days(raw, warehouse, table, wanted)
-        loaded_all.extend(wanted)
-    return sorted(set(loaded_all))
+        return wanted
+
+    return sorted({d for days in _each_table(catch_up) for d in days})
 
 
 # ---- current state -----------------------------------------------------------
