@@ -141,14 +141,14 @@ def orphan_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(headers, "order_id", "left_anti").select("order_item_id", "order_id", "pur_id", "first_pt", "rows")
 
 
-def relation_audit(reduced: dict[str, DataFrame]) -> DataFrame:
+def relation_audit(reduced: dict[str, DataFrame], relations=DECLARED_RELATIONS) -> DataFrame:
     """Declared relations tested on the rows: duplicates, orphans and join size per relation.
 
     Keys are counted per side and only the two count tables are joined, so
     the audit never runs the (possibly exploding) join itself.
     """
     frames = []
-    for lt, lk, rt, rk, card in DECLARED_RELATIONS:
+    for lt, lk, rt, rk, card in relations:
         left, right = reduced[lt], reduced[rt]
         lc = left.where(F.col(lk).isNotNull()).groupBy(F.col(lk).alias("k")).agg(F.count(F.lit(1)).alias("ln"))
         rc = right.where(F.col(rk).isNotNull()).groupBy(F.col(rk).alias("k")).agg(F.count(F.lit(1)).alias("rn"))
