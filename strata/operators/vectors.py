@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from strata.config import ensure_checkpoint_dir
+
 # Largest number of members a (list, block) join group may hold.
 BLOCK_SIZE = 20_000
 
@@ -221,15 +223,18 @@ def search(queries: DataFrame, key: list[str], members: DataFrame, centroids: np
     ``queries`` has ``key`` columns and ``qvec``; ``members`` has
     ``vector_id, table_name, vec, list_id``.
     """
+    ensure_checkpoint_dir(queries.sparkSession)
     pairs = centroid_distances(queries, key, centroids, radius)
     wq = Window.partitionBy(*key).orderBy(F.col("cdist"), F.col("list_id"))
-    ranked = pairs.withColumn("probe", F.row_number().over(wq))
+    # queries x nlist rows (a bounded multiple of the queries), materialised once for both rounds
+    ranked = pairs.withColumn("probe", F.row_number().over(wq)).checkpoint(eager=True)
     qv = queries.select(*key, "qvec")
     tagged, blocks = _blocked_members(members, block_size)
     first = ranked.where(F.col("probe") <= nprobe).select(*key, "list_id").join(qv, key)
     top = _top(_score(first, key, tagged, blocks), key, k)
     if not exact:
         return top
+    top = top.checkpoint(eager=True)
     kth = top.groupBy(*key).agg(
         F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("tau")
     )
