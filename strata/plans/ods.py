@@ -59,10 +59,9 @@ def load_extract_days(raw: RawLayer, warehouse: str, table: str, days: Sequence[
         tables.write_partition(src.where(F.col("pt") == F.lit(days[0])), path, "pt", days[0])
         return
     rows = src.where(F.col("pt").isin(days))
-    key = schema_of(table).fields[0].name
-    # Range partitioning on (day, id) splits a big day over many tasks and keeps files ordered by id.
-    (rows.repartitionByRange("pt", key).sortWithinPartitions("pt", key).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(path))
+    # A raw copy moves no data between tasks: each task writes its rows under their own day.
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("pt").parquet(path))
     present = set(tables.partitions(spark, path, "pt"))
     for day in days:
         if day.isoformat() not in present:
