@@ -9,7 +9,6 @@ by tenant.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,7 +235,3 @@ def build_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
 
 def po_columns(df: DataFrame) -> DataFrame:
     return df.select(*PO_ITEM_WIDE_SCHEMA.fieldNames())
-
-
-def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

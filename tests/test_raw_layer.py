@@ -7,7 +7,7 @@ import pytest
 
 from strata.plans import ods
 from strata.plans import warehouse as wh
-from strata.plans.raw import RawLayer, from_extracts, ods_path
+from strata.plans.raw import from_extracts, ods_path
 from strata.plans.sql import snapshots as snap_sql
 from strata.plans.sql import warehouse as ref_sql
 from strata.sources.schemas import schema_of
