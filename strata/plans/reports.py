@@ -192,3 +192,11 @@ def supplier_on_time_rate(ship_wide: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("arrived"), F.count_if(on_time).alias("on_time")
     )
     return out.withColumn("on_time_rate", safe_divide("on_time", "arrived"))
+
+
+def tenant_status_mix(snapshot: DataFrame) -> DataFrame:
+    """Live orders and their amount per tenant and status code, from one snapshot date."""
+    return snapshot.groupBy("_pt", "pur_id", "status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast("decimal(38,10)").alias("amount"),
+    )

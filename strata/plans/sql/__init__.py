@@ -48,6 +48,7 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
     parts["ods_daily_load"] = load("ods_daily_load", bizdate=bizdate)
     parts["supplier_on_time_rate"] = load("supplier_on_time_rate", ship_item_wide=ship)
     parts["order_full_snapshot"] = load("order_full_snapshot", bizdate=bizdate)
+    parts["tenant_order_status_mix"] = load("tenant_order_status_mix", order_full_snapshot=parts["order_full_snapshot"])
     parts["order_item_increment"] = load("order_item_increment", bizdate=bizdate)
     parts["order_current_state"] = load("current_state", table="po_order", bizdate=bizdate)
     parts["order_item_current_state"] = load("current_state", table="po_order_item", bizdate=bizdate)

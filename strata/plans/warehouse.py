@@ -230,6 +230,15 @@ def run_order_full_snapshot_df(spark: SparkSession, source_dir: str, bizdate=DEF
     return ods.write_order_snapshot(raw, wh, bizdate)
 
 
+def run_ads_tenant_order_status_mix(spark: SparkSession, source_dir: str, bizdate=DEFAULT_BIZDATE) -> DataFrame:
+    """Live orders and amount per tenant and status on a date, from the order snapshot table."""
+    day = as_date(bizdate)
+    raw, wh = _setup(spark, source_dir)
+    snapshot = ods.write_order_snapshot(raw, wh, day)
+    return _store_report(reports.tenant_status_mix(snapshot), wh, "ads", "ads_tenant_order_status_mix", day,
+                         sort_by=("pur_id", "status"))
+
+
 def run_order_item_increment_di(spark: SparkSession, source_dir: str, bizdate=DEFAULT_BIZDATE) -> DataFrame:
     day = as_date(bizdate)
     raw, wh = _setup(spark, source_dir)

@@ -22,6 +22,7 @@ CASES = [
     (wh.run_order_item_increment_di, "order_item_increment"),
     (wh.run_report_add_creator_name, "report_add_creator_name"),
     (wh.run_warehouse_daily_build, "warehouse_daily_build"),
+    (wh.run_ads_tenant_order_status_mix, "tenant_order_status_mix"),
 ]
 
 
