@@ -126,7 +126,7 @@ def initial_centroids(vectors: DataFrame, nlist: int) -> np.ndarray:
     return np.array([r[0] for r in picked], dtype=np.float64)
 
 
-def ml_seed(vectors: DataFrame, k: int, max_iter: int = 50) -> np.ndarray:
+def ml_seed(vectors: DataFrame, k: int, max_iter: int = 20) -> np.ndarray:
     """Starting centroids from Spark ML's k-means (k-means|| init, iterations inside the JVM).
 
     Spark ML may return fewer than ``k`` centres; the rest are filled with
