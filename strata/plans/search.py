@@ -99,16 +99,25 @@ def sibling_prefix(name) -> F.Column:
 def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool) -> DataFrame:
     """Hits plus same-database siblings (and raw sources of derived hits), first reason wins.
 
-    Siblings are found with an equi-join on the first two name parts (every
-    name starting with a qualifying prefix shares them) and a prefix check.
+    Siblings are found with an equi-join on all but the last part of the
+    prefix (every name starting with the prefix shares those parts exactly)
+    and a prefix check on the rest.
     """
-    names = win.select("table_name", F.substring_index("table_name", "_", 2).alias("k2"))
+    names = win.select(
+        "table_name",
+        F.substring_index("table_name", "_", 2).alias("k2"),
+        F.substring_index("table_name", "_", 3).alias("k3"),
+    )
     pref = hit_rows.select("request_id", sibling_prefix(F.col("table_name")).alias("prefix")).where(
         F.col("prefix").isNotNull()
-    ).distinct().withColumn("k2", F.substring_index("prefix", "_", 2))
-    sib = pref.join(names, "k2").where(F.col("table_name").startswith(F.col("prefix"))).select(
-        "request_id", "table_name", F.lit(2).alias("prio")
-    )
+    ).distinct().withColumn("parts", F.size(F.split("prefix", "_")))
+    sib = None
+    # A name starting with a prefix of n parts shares its first n - 1 parts exactly: join on them.
+    for parts, key in ((3, "k2"), (4, "k3")):
+        p = pref.where(F.col("parts") == parts).withColumn(key, F.substring_index("prefix", "_", parts - 1))
+        found = p.join(names.select("table_name", key), key).where(F.col("table_name").startswith(F.col("prefix")))
+        found = found.select("request_id", "table_name", F.lit(2).alias("prio"))
+        sib = found if sib is None else sib.unionByName(found)
     cands = hit_rows.select("request_id", "table_name", F.lit(1).alias("prio")).unionByName(sib)
     if with_lineage:
         layers = win.select("table_name", F.upper(F.trim("layer")).alias("layer"), "base_table")
