@@ -81,8 +81,9 @@ def write_index(spark: SparkSession, warehouse: str, centroids: np.ndarray, memb
     spark.createDataFrame(rows, "list_id int, centroid array<double>").write.mode("overwrite").parquet(
         f"{warehouse}/index/ivf_centroids"
     )
+    # Files hold contiguous ranges of lists, sorted, so Parquet statistics on list_id prune a probe's reads.
     (members.repartitionByRange("list_id", "vector_id").sortWithinPartitions("list_id", "vector_id")
-        .write.mode("overwrite").partitionBy("list_id").parquet(f"{warehouse}/index/ivf_lists"))
+        .write.mode("overwrite").parquet(f"{warehouse}/index/ivf_lists"))
 
 
 def hits(top: DataFrame) -> DataFrame:
