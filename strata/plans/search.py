@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.operators.vectors import assign_lists, initial_centroids, list_radius, pivot_count, search, train_ivf
+from strata.functions.catalog_text import group_id
 from strata.plans.catalog import DEFAULT_DIM, _win, cards, hash_embedding
 from strata.sources.tables import read_table
 from strata.storage.state import StateTable
@@ -97,13 +98,25 @@ def sibling_prefix(name) -> F.Column:
     return F.when(ok, F.array_join(F.slice(parts, 1, 4), "_"))
 
 
-def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool) -> DataFrame:
+def group_siblings(hit_rows: DataFrame, win: DataFrame) -> DataFrame:
+    """Catalog tables of the same business group (id after the last '-') as each raw-layer hit."""
+    groups = win.select("table_name", F.upper(F.trim("layer")).alias("layer"),
+                        group_id(F.col("group")).alias("gid")).where(F.col("gid").isNotNull())
+    raw_hits = hit_rows.join(groups.where(F.col("layer") == "ODS"), "table_name").select("request_id", "gid").distinct()
+    return raw_hits.join(groups.select("table_name", "gid"), "gid").select("request_id", "table_name")
+
+
+def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool, by: str = "prefix") -> DataFrame:
     """Hits plus same-database siblings (and raw sources of derived hits), first reason wins.
 
     Siblings are found with an equi-join on all but the last part of the
     prefix (every name starting with the prefix shares those parts exactly)
-    and a prefix check on the rest.
+    and a prefix check on the rest.  With ``by="group"`` siblings are the
+    tables of a raw-layer hit's business group instead.
     """
+    if by == "group":
+        sib = group_siblings(hit_rows, win).select("request_id", "table_name", F.lit(2).alias("prio"))
+        return _resolve(hit_rows, sib, win, with_lineage)
     names = win.select(
         "table_name",
         F.substring_index("table_name", "_", 2).alias("k2"),
@@ -119,6 +132,11 @@ def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool) -> DataFrame
         found = p.join(names.select("table_name", key), key).where(F.col("table_name").startswith(F.col("prefix")))
         found = found.select("request_id", "table_name", F.lit(2).alias("prio"))
         sib = found if sib is None else sib.unionByName(found)
+    return _resolve(hit_rows, sib, win, with_lineage)
+
+
+def _resolve(hit_rows: DataFrame, sib: DataFrame, win: DataFrame, with_lineage: bool) -> DataFrame:
+    """Hits, siblings and (optionally) raw sources of derived hits; the first reason wins."""
     cands = hit_rows.select("request_id", "table_name", F.lit(1).alias("prio")).unionByName(sib)
     if with_lineage:
         layers = win.select("table_name", F.upper(F.trim("layer")).alias("layer"), "base_table")

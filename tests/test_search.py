@@ -85,3 +85,23 @@ def test_index_refresh_replaces_vectors(spark, sf01):
     assert again.count() == n
     _, tabs = duck_rows(sf01, "SELECT count(DISTINCT table_name) FROM meta_table WHERE columns IS NOT NULL")
     assert n == tabs[0][0]
+
+
+def test_group_siblings_brute_force(spark, sf01):
+    from strata.plans.catalog import _win
+    from strata.plans.sql import catalog as catalog_sql
+
+    q, vectors = search._queries_and_corpus(spark, sf01)
+    hit_rows = search.hits(search.exact_top_k(q, vectors))
+    got = {(r.request_id, r.table_name, r.via) for r in search.expand(hit_rows, _win(spark, sf01), False, by="group").collect()}
+    _, tabs = duck_rows(sf01, "SELECT table_name, upper(trim(layer)), \"group\" FROM (" + catalog_sql("catalog_winning_files") + ")")
+    gid = {t: (g.rsplit("-", 1)[1] if g and "-" in g else None) for t, _, g in tabs}
+    layer = {t: lay for t, lay, _ in tabs}
+    hits = {(r.request_id, r.table_name) for r in hit_rows.collect()}
+    want = {(req, t, "hit") for req, t in hits}
+    for req, t in hits:
+        if layer.get(t) == "ODS" and gid.get(t) is not None:
+            for other, g in gid.items():
+                if g == gid[t] and (req, other) not in hits:
+                    want.add((req, other, "sibling"))
+    assert got == want
