@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, FloatType
 from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.operators.vectors import assign_lists, initial_centroids, list_radius, pivot_count, search, train_ivf
 from strata.functions.catalog_text import group_id
+from strata.plans.audits import lineage_closure
 from strata.plans.catalog import DEFAULT_DIM, _win, cards, hash_embedding
 from strata.sources.tables import read_table
 from strata.storage.state import StateTable
@@ -106,17 +107,20 @@ def group_siblings(hit_rows: DataFrame, win: DataFrame) -> DataFrame:
     return raw_hits.join(groups.select("table_name", "gid"), "gid").select("request_id", "table_name")
 
 
-def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool, by: str = "prefix") -> DataFrame:
+def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool, by: str = "prefix",
+           lineage_hops: int = 1) -> DataFrame:
     """Hits plus same-database siblings (and raw sources of derived hits), first reason wins.
 
     Siblings are found with an equi-join on all but the last part of the
     prefix (every name starting with the prefix shares those parts exactly)
     and a prefix check on the rest.  With ``by="group"`` siblings are the
-    tables of a raw-layer hit's business group instead.
+    tables of a raw-layer hit's business group instead.  ``lineage_hops``
+    above 1 adds every raw-layer table upstream of a derived hit within that
+    many hops of base and join edges (``None``: all upstream sources).
     """
     if by == "group":
         sib = group_siblings(hit_rows, win).select("request_id", "table_name", F.lit(2).alias("prio"))
-        return _resolve(hit_rows, sib, win, with_lineage)
+        return _resolve(hit_rows, sib, win, with_lineage, lineage_hops)
     names = win.select(
         "table_name",
         F.substring_index("table_name", "_", 2).alias("k2"),
@@ -132,18 +136,24 @@ def expand(hit_rows: DataFrame, win: DataFrame, with_lineage: bool, by: str = "p
         found = p.join(names.select("table_name", key), key).where(F.col("table_name").startswith(F.col("prefix")))
         found = found.select("request_id", "table_name", F.lit(2).alias("prio"))
         sib = found if sib is None else sib.unionByName(found)
-    return _resolve(hit_rows, sib, win, with_lineage)
+    return _resolve(hit_rows, sib, win, with_lineage, lineage_hops)
 
 
-def _resolve(hit_rows: DataFrame, sib: DataFrame, win: DataFrame, with_lineage: bool) -> DataFrame:
+def _resolve(hit_rows: DataFrame, sib: DataFrame, win: DataFrame, with_lineage: bool,
+             lineage_hops: int | None = 1) -> DataFrame:
     """Hits, siblings and (optionally) raw sources of derived hits; the first reason wins."""
     cands = hit_rows.select("request_id", "table_name", F.lit(1).alias("prio")).unionByName(sib)
     if with_lineage:
         layers = win.select("table_name", F.upper(F.trim("layer")).alias("layer"), "base_table")
         derived = hit_rows.join(layers, "table_name").where(F.col("layer").isin(*DERIVED_LAYERS))
         ods = layers.where(F.col("layer") == "ODS").select(F.col("table_name").alias("base_table"))
-        lin = derived.join(ods, "base_table").select("request_id", F.col("base_table").alias("table_name"),
-                                                     F.lit(3).alias("prio"))
+        if lineage_hops == 1:
+            lin = derived.join(ods, "base_table").select("request_id", F.col("base_table").alias("table_name"),
+                                                         F.lit(3).alias("prio"))
+        else:
+            ups = lineage_closure(win, lineage_hops).select("table_name", F.col("upstream").alias("base_table"))
+            lin = derived.select("request_id", "table_name").join(ups, "table_name").join(ods, "base_table").select(
+                "request_id", F.col("base_table").alias("table_name"), F.lit(3).alias("prio"))
         cands = cands.unionByName(lin)
     best = cands.groupBy("request_id", "table_name").agg(F.min("prio").alias("prio"))
     via = F.when(F.col("prio") == 1, "hit").when(F.col("prio") == 2, "sibling").otherwise("lineage")

@@ -105,3 +105,24 @@ def test_group_siblings_brute_force(spark, sf01):
                 if g == gid[t] and (req, other) not in hits:
                     want.add((req, other, "sibling"))
     assert got == want
+
+
+def test_lineage_over_all_hops(spark, sf01):
+    from strata.plans.catalog import _win
+    from strata.plans.sql import catalog as catalog_sql
+
+    q, vectors = search._queries_and_corpus(spark, sf01)
+    hit_rows = search.hits(search.exact_top_k(q, vectors))
+    win = _win(spark, sf01)
+    one = {tuple(r) for r in search.expand(hit_rows, win, True).collect()}
+    every = {tuple(r) for r in search.expand(hit_rows, win, True, lineage_hops=None).collect()}
+    _, tabs = duck_rows(sf01, "SELECT table_name, upper(trim(layer)) FROM (" + catalog_sql("catalog_winning_files") + ")")
+    layer = dict(tabs)
+    _, closure = duck_rows(sf01, catalog_sql("lineage_closure"))
+    hits = {(r.request_id, r.table_name) for r in hit_rows.collect()}
+    extra = {(req, up) for req, t in hits if layer.get(t) in ("DWD", "DWM", "DWS", "ADS")
+             for src, up, _ in closure if src == t and layer.get(up) == "ODS"}
+    taken = {(req, t) for req, t, via in one if via != "lineage"}
+    want = {x for x in one if x[2] != "lineage"} | {(req, t, "lineage") for req, t in extra if (req, t) not in taken}
+    assert every == want
+    assert {x for x in one if x[2] == "lineage"} <= every
