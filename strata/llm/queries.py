@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, inner_products, language_id, licenses, packing, simhash, url_rules
+from strata.llm import (
+    byte_repeats, decontamination, inner_products, language_id, licenses, packing, pii, simhash, url_rules, word_repeats,
+)
 from strata.llm.tables import read
 
 LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -23,6 +25,12 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.with_checksums(packing.pack(read(spark, source_dir, "documents"), word_tokenizer()))
 
 
+def remove_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without repeated windows of 35 words, as a checksum."""
+    found = word_repeats.remove_repeated_words(read(spark, source_dir, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def find_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return decontamination.contained_items(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
@@ -38,6 +46,17 @@ def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     return licenses.summary(licenses.detect(read(spark, source_dir, "documents"), LICENSE_PHRASES))
 
 
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.summary(pii.find(read(spark, source_dir, "documents")))
+
+
+def remove_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without repeated strings of 400 bytes, as a checksum."""
+    found = byte_repeats.remove_repeated_bytes(read(spark, source_dir, "documents"), window=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judge_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which page addresses to block."""
     return url_rules.judge(read(spark, source_dir, "pages"), URL_RULES)
