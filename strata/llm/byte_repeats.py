@@ -1,7 +1,7 @@
 """Removal of repeated byte strings, found by a depth-limited radix sort per shard.
 
 The suffixes of a shard are ordered only as far as the threshold: the first pass
-groups them by their first eight bytes, and each further pass splits the groups
+groups them by their first five bytes, and each further pass splits the groups
 by the next digit, which is the group that the following bytes already have.  A
 pass doubles the depth, and a suffix that is alone in its group leaves the sort.
 The groups that are left at the threshold are exactly the repeated strings.
@@ -18,37 +18,44 @@ from pyspark.sql import DataFrame
 
 from strata.llm import windows
 
+PLACES = 22  # bits that number the bytes of a shard; a pass sorts digits and places as one 64-bit value
+
 
 def split_bytes(text: bytes) -> np.ndarray:
     return np.frombuffer(text, dtype=np.uint8)
 
 
 def repeated_windows(contents: list[np.ndarray], copies: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each segment, which of its windows have a second place in the shard; ``window`` is 8 or more."""
+    """For each segment, which of its windows have a second place in the shard; ``window`` is 5 or more."""
     sizes = np.array([len(c) for c in contents])
     starts = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-    text = np.concatenate([*contents, np.zeros(8, np.uint8)])
-    n = len(text) - 8
+    text = np.concatenate([*contents, np.zeros(5, np.uint8)])
+    n = len(text) - 5
     room = np.repeat(starts + sizes, sizes) - np.arange(n)  # bytes up to the end of the segment
     weight = np.repeat(copies, sizes)
     group = np.full(n, -1, dtype=np.int64)  # -1: alone, or too near to the end of its segment
 
     def split(at: np.ndarray, digits: np.ndarray) -> None:
         """Give the suffixes ``at`` new groups by their ``digits``; those alone leave."""
-        order = np.argsort(digits)
-        ordered = digits[order]
+        if len(text) >> PLACES or int(digits.max()) >> (64 - PLACES):  # one very large segment
+            order = np.argsort(digits)
+            ordered = digits[order]
+        else:
+            packed = np.sort(digits.astype(np.uint64) << np.uint64(PLACES) | np.arange(len(at), dtype=np.uint64))
+            order = (packed & np.uint64((1 << PLACES) - 1)).astype(np.int64)
+            ordered = packed >> np.uint64(PLACES)
         number = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
         many = np.bincount(number, weights=weight[at[order]]) > 1
-        group[at[order]] = np.where(many[number], number, -1)
+        name = np.where(many, np.cumsum(many) - 1, -1)
+        group[at[order]] = name[number]
 
-    eight = np.zeros(n, dtype=np.uint64)
-    for k in range(8):
-        eight = eight << np.uint64(8) | text[k : n + k]
-    at = np.flatnonzero(room >= 8)
+    digits = np.zeros(n, dtype=np.int64)
+    for k in range(5):
+        digits = digits << 8 | text[k : n + k]
+    at = np.flatnonzero(room >= 5)
     if len(at):
-        split(at, eight[at])
-    del eight
-    depth = 8
+        split(at, digits[at])
+    depth = 5
     while depth < window:
         step = min(depth, window - depth)  # the last digit overlaps the known part
         at = np.flatnonzero((group >= 0) & (room >= depth + step))

@@ -44,9 +44,11 @@ class FullTextIndex:
             sums = np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)))
             self.levels.append((bit, packed, sums, len(ones) - int(ones.sum())))
             before = np.concatenate((before[~ones], before[ones]))
+        words = np.arange(len(self.first) - 1)
+        self.shift = self.first[:-1] - self.rank(words, np.zeros_like(words))
 
     def rank(self, word: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """How often ``word`` stands before place ``at`` of the transform, plus the start of its own run."""
+        """How often ``word`` stands before place ``at`` of the transform, counted from where its run begins."""
         for bit, packed, sums, zeros in self.levels:
             block = at >> 6
             ones = sums[block] + np.bitwise_count(packed[block] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
@@ -55,9 +57,7 @@ class FullTextIndex:
 
     def extend(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes that begin with ``word`` and go on with those from ``low`` to ``high``."""
-        start = self.rank(word, np.zeros_like(low))
-        base = self.first[word]
-        return base + self.rank(word, low) - start, base + self.rank(word, high) - start
+        return self.shift[word] + self.rank(word, low), self.shift[word] + self.rank(word, high)
 
 
 def suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -91,16 +91,21 @@ def repeated_windows(contents: list[np.ndarray], copies: np.ndarray, window: int
     index = FullTextIndex(text, weights, 2 * window)
     found = np.zeros(len(text), dtype=bool)
 
-    # undecided windows of each segment, from `left` to `right`; a search starts at the end of one of them
-    left, right = starts.copy(), starts + sizes - window
-    from_right = np.ones(len(starts), dtype=bool)
-    lanes = np.arange(len(starts))
-    while len(lanes):
-        pick = np.where(from_right[lanes], right[lanes], left[lanes])
+    # stretches of undecided windows, from `left` to `right`; a search starts at the end of the last or first one
+    left, right = starts, starts + sizes - window
+    # a segment with copies weighs more than one by itself, so its match would grow to its full length
+    for segment in np.flatnonzero(copies > 1):
+        found[left[segment] : right[segment] + 1] = True
+    left, right = left[copies == 1], right[copies == 1]
+    from_right = np.ones(len(left), dtype=bool)
+    while len(left):
+        pick = np.where(from_right, right, left)
         reach = pick + window  # the match is text[reach:pick + window]
-        least = np.maximum(left[lanes], pick - window)
-        low, high = np.zeros(len(lanes), np.int64), np.full(len(lanes), index.size)
-        going = np.arange(len(lanes))
+        least = np.maximum(left, pick - window)
+        last = text[reach - 1]
+        low, high = index.first[last], index.first[last + 1]
+        going = np.flatnonzero(index.weight[high] - index.weight[low] > 1)
+        reach[going] -= 1
         while len(going):
             a, b = index.extend(text[reach[going] - 1], low[going], high[going])
             more = index.weight[b] - index.weight[a] > 1
@@ -108,15 +113,19 @@ def repeated_windows(contents: list[np.ndarray], copies: np.ndarray, window: int
             low[going], high[going] = a, b
             reach[going] -= 1
             going = going[reach[going] > least[going]]
-        hit = reach <= pick
-        for lane_from, lane_to in zip(reach[hit], pick[hit]):
-            found[lane_from : lane_to + 1] = True
-        on_right = from_right[lanes]
-        # what a match covers is decided; if it fails, so does every window that holds the failed words
-        right[lanes] = np.where(on_right, np.where(hit, reach, pick) - 1, right[lanes])
-        left[lanes] = np.where(on_right, left[lanes], np.where(hit, pick + 1, reach))
-        from_right[lanes] = hit
-        lanes = lanes[left[lanes] <= right[lanes]]
+        for first, end in zip(reach[reach <= pick], pick[reach <= pick] + 1):
+            found[first:end] = True
+        # No window that holds the match and the word before it repeats.  From the right, windows before
+        # that word and windows with it are searched apart; from the left, the windows up to it are decided.
+        stop, rest = reach - 1, np.minimum(right - 1, reach - 1)
+        parts = [
+            (left, np.minimum(rest, stop - window), from_right, True),
+            (np.maximum(left, stop - window + 1), rest, from_right, False),
+            (np.maximum(left + 1, reach), right, ~from_right, True),
+        ]
+        chosen = [(a[use & (a <= b)], b[use & (a <= b)], side) for a, b, use, side in parts]
+        left, right = (np.concatenate([c[k] for c in chosen]) for k in (0, 1))
+        from_right = np.concatenate([np.full(len(c[0]), c[2]) for c in chosen])
     return [found[s : s + n - window + 1] for s, n in zip(starts, sizes)]
 
 
