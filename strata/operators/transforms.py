@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 SNAKE = re.compile(r"^[a-z_][a-z0-9_]*$")
 
@@ -25,7 +25,7 @@ def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def null_defaults(df: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
-    """Replace NULLs: given defaults first, else '' for strings; timestamps and others stay NULL."""
+    """Replace NULLs: given defaults first, else '' for strings and 0 for numbers; timestamps and others stay NULL."""
     defaults = dict(defaults or {})
     cols = []
     for f in df.schema.fields:
@@ -33,6 +33,8 @@ def null_defaults(df: DataFrame, defaults: Mapping[str, object] | None = None) -
             cols.append(F.coalesce(F.col(f.name), F.lit(defaults[f.name]).cast(f.dataType)).alias(f.name))
         elif isinstance(f.dataType, StringType):
             cols.append(F.coalesce(F.col(f.name), F.lit("")).alias(f.name))
+        elif isinstance(f.dataType, NumericType):
+            cols.append(F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)

@@ -46,8 +46,7 @@ def load_extract_days(raw: RawLayer, warehouse: str, table: str, days: Sequence[
 
     A raw copy: all columns and types as read, repeated rows kept.  Each day
     listed replaces its own partition only, and a day without rows still
-    gets an (empty) partition.  Several days go out in one dynamic-overwrite
-    write.
+    gets an (empty) partition.  Several days go out in one write.
     """
     spark = raw.spark
     path = ods_path(warehouse, table)
@@ -60,12 +59,7 @@ def load_extract_days(raw: RawLayer, warehouse: str, table: str, days: Sequence[
         return
     rows = src.where(F.col("pt").isin(days))
     # A raw copy moves no data between tasks: each task writes its rows under their own day.
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pt").parquet(path))
-    present = set(tables.partitions(spark, path, "pt"))
-    for day in days:
-        if day.isoformat() not in present:
-            tables.write_partition(src.where(F.lit(False)), path, "pt", day)
+    tables.write_partitions(rows, path, "pt", days)
 
 
 def ods_load(df: DataFrame, target: str, column_map: dict[str, str], truncate: bool, fmt: str = "parquet") -> None:
@@ -264,7 +258,7 @@ def backfill_order_snapshots(raw: RawLayer, warehouse: str, first, last) -> list
     """Write the snapshot partitions of ``[first, last]`` that are not written yet.
 
     All missing dates are computed in one pass and written with one
-    dynamic-overwrite write; dates without live orders get an empty
+    write; dates without live orders get an empty
     partition.  A stopped backfill resumes with the dates still missing.
     """
     spark = raw.spark
@@ -277,20 +271,15 @@ def backfill_order_snapshots(raw: RawLayer, warehouse: str, first, last) -> list
         return []
     snap = order_snapshots_for_range(raw.table("po_order"), min(missing), max(missing))
     snap = snap.where(F.col("_pt").isin(missing))
-    (snap.repartitionByRange("_pt", "pur_id", "order_id").sortWithinPartitions("_pt", "pur_id", "order_id")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_pt").parquet(path))
-    present = set(tables.partitions(spark, path, "_pt"))
-    empty = order_full_snapshot(raw.table("po_order"), missing[0]).where(F.lit(False))
-    for d in missing:
-        if d.isoformat() not in present:
-            tables.write_partition(empty, path, "_pt", d)
+    snap = snap.repartitionByRange("_pt", "pur_id", "order_id").sortWithinPartitions("_pt", "pur_id", "order_id")
+    tables.write_partitions(snap, path, "_pt", missing)
     return missing
 
 
 def partition_summary(spark: SparkSession, path: str, schema: StructType, days: Iterable[dt.date]) -> DataFrame:
     """Rows, distinct tenants and amount per date of a snapshot table (0 for empty dates)."""
     days = sorted(days)
-    data = tables.read_table(spark, path, schema, "_pt").where(F.col("_pt").isin(days))
+    data = tables.read_table(spark, path, schema, "_pt", days)
     agg = data.groupBy("_pt").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("pur_id").alias("tenants"),
@@ -341,7 +330,8 @@ def type_normalize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         elif isinstance(t, DecimalType):
             cols.append(col.cast(WAREHOUSE_DECIMAL).alias(f.name))
         elif isinstance(t, TimestampNTZType):
-            cols.append(F.date_trunc("second", col).cast("timestamp_ntz").alias(f.name))
+            # text keeps the wall-clock time; date_trunc would pass through the session's time zone
+            cols.append(F.substring(col.cast("string"), 1, 19).cast("timestamp_ntz").alias(f.name))
         elif isinstance(t, TimestampType):
             cols.append(F.date_trunc("second", col).alias(f.name))
         else:

@@ -103,7 +103,8 @@ def amount_mismatches(items: DataFrame) -> DataFrame:
     """Order-line versions whose amount differs from count x price by more than one cent, exactly."""
     versions = items.dropDuplicates(["id", "modify_time"])
     expected = (F.col("count") * F.col("tax_included_price")).cast("decimal(38,8)")
-    difference = (F.col("tax_included_amount") - expected).cast("decimal(38,8)")
+    # the product is cast after the subtraction: a wider type would cost the last digit
+    difference = (F.col("tax_included_amount") - F.col("count") * F.col("tax_included_price")).cast("decimal(38,8)")
     present = F.col("count").isNotNull() & F.col("tax_included_price").isNotNull() & F.col("tax_included_amount").isNotNull()
     return versions.where(present & (F.abs(difference) > F.lit(0.01))).select(
         "id", "modify_time", "count", F.col("tax_included_price").alias("price"),

@@ -70,7 +70,7 @@ def sales_kv(sales: DataFrame) -> DataFrame:
         "_pt", "pur_id", "category_name",
         F.col("total_sales_amount").cast("decimal(38,2)").cast("string").alias("total_sales_amount"),
         F.col("total_orders").cast("string").alias("total_orders"),
-        F.date_format("latest_order_time", "yyyy-MM-dd HH:mm:ss").alias("latest_order_time"),
+        F.substring(F.col("latest_order_time").cast("string"), 1, 19).alias("latest_order_time"),
     )
     return values.unpivot(
         ["_pt", "pur_id", "category_name"],

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.config import DEFAULT_BIZDATE, as_date, ensure_checkpoint_dir, warehouse_for
 from strata.functions.cleaning import WAREHOUSE_DECIMAL, is_live, norm_code, tenant_text
@@ -37,8 +38,8 @@ def _store_report(df: DataFrame, warehouse: str, layer: str, name: str, day: dt.
     """Overwrite partition ``_pt = day`` of a report table and read the partition back."""
     path = f"{warehouse}/{layer}/{name}"
     columns = df.columns
-    tables.write_partition(df, path, "_pt", day, sort_by=sort_by, comment=comment, column_comments=comments)
-    stored = df.sparkSession.read.parquet(tables.partition_path(path, "_pt", day))
+    written = tables.write_partition(df, path, "_pt", day, sort_by=sort_by, comment=comment, column_comments=comments)
+    stored = df.sparkSession.read.parquet(written)
     return stored.select(*[F.lit(day).alias(c) if c == "_pt" else F.col(c) for c in columns])
 
 
@@ -342,7 +343,7 @@ def daily_build(spark: SparkSession, source_dir: str, bizdate=DEFAULT_BIZDATE) -
 
     parts = []
     for name in DERIVED_STEPS:
-        part = spark.read.parquet(tables.partition_path(f"{wh}/{DERIVED_PATHS[name]}", "_pt", day))
+        part = tables.read_partition(spark, f"{wh}/{DERIVED_PATHS[name]}", StructType([StructField("_pt", DateType())]), "_pt", day)
         parts.append(part.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(day).alias("_pt"), "rows"))
     out = parts[0]

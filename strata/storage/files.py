@@ -31,6 +31,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names of the files in ``path`` with their modification times in ms (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return {}
+    return {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(p) if s.isFile()}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, True)

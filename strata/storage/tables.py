@@ -1,14 +1,19 @@
 """Dated tables stored as Parquet folders partitioned by one date column.
 
-Layout: ``<table>/<column>=<yyyy-mm-dd>/part-*.parquet`` plus a
-``_table.json`` note holding the table and column comments.  Writing a
-partition replaces that partition only (an empty input leaves an empty
-partition), so reruns of a date are idempotent and other dates survive.
+Layout: ``<table>/<column>=<yyyy-mm-dd>/_v=<version>/part-*.parquet`` plus a
+``_table.json`` note holding the table and column comments.  Every write makes a
+new version and publishes it last, by creating one small file below
+``_published``.  So a stopped write never counts as a partition, a result that is
+already open stays readable while its partition is written again, and reruns of a
+date are idempotent.  Files go only through retention.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +22,34 @@ from pyspark.sql.types import StructField, StructType
 from strata.storage import files
 
 NOTE = "_table.json"
+PUBLISHED = "_published"
+VERSION = "_v"
+GRACE_MS = 24 * 3600 * 1000  # how long files of an expired partition stay for readers that opened it before
 
 
 def _value(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
-def partition_path(table: str, column: str, value) -> str:
-    return f"{table.rstrip('/')}/{column}={_value(value)}"
+def _history(spark: SparkSession, table: str) -> dict[str, list[tuple[int, str, int]]]:
+    """For each partition value its published versions: number, name ('' when expired) and time, oldest first."""
+    found: dict[str, list[tuple[int, str, int]]] = {}
+    for name, at in files.list_files(spark, f"{table}/{PUBLISHED}").items():
+        value, number, version = name.split("~")
+        found.setdefault(value, []).append((int(number), version.removesuffix("."), at))
+    return {value: sorted(versions) for value, versions in found.items()}
+
+
+def publish(spark: SparkSession, table: str, values: Iterable, version: str) -> None:
+    """Make ``version`` the one that readers of the partitions ``values`` see; '' hides them."""
+    history = _history(spark, table)
+    for value in map(_value, values):
+        number = history[value][-1][0] + 1 if value in history else 0
+        files.write_text(spark, f"{table}/{PUBLISHED}/{value}~{number:09d}~{version}.", "")
+
+
+def _current(spark: SparkSession, table: str) -> dict[str, str]:
+    return {value: versions[-1][1] for value, versions in _history(spark, table).items() if versions[-1][1]}
 
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
@@ -48,7 +73,7 @@ def write_partition(
     comment: str | None = None,
     column_comments: dict[str, str] | None = None,
 ) -> str:
-    """Overwrite partition ``column = value`` of ``table`` with ``df``.
+    """Replace partition ``column = value`` of ``table`` by ``df``.
 
     ``df`` may carry ``column``; it is dropped (the folder name holds it).
     With ``sort_by`` the rows are range-partitioned on those columns and sorted
@@ -61,8 +86,9 @@ def write_partition(
         body = with_comments(body, column_comments)
     if sort_by:
         body = body.repartitionByRange(*[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
-    path = partition_path(table, column, value)
-    body.write.mode("overwrite").parquet(path)
+    version = uuid.uuid4().hex
+    path = f"{table.rstrip('/')}/{column}={_value(value)}/{VERSION}={version}"
+    body.write.parquet(path)
     if comment is not None or column_comments:
         note = files.read_json(spark, f"{table}/{NOTE}") or {}
         if comment is not None:
@@ -72,35 +98,50 @@ def write_partition(
             merged.update(column_comments)
             note["columns"] = merged
         files.write_json(spark, f"{table}/{NOTE}", note)
+    publish(spark, table, [value], version)
     return path
 
 
+def write_partitions(df: DataFrame, table: str, column: str, values: Iterable) -> None:
+    """Replace the partitions ``values`` by the rows of ``df`` in one write; a value without rows gets an empty partition."""
+    spark, version, values = df.sparkSession, uuid.uuid4().hex, list(values)
+    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(column, VERSION).parquet(table)
+    for value in values:
+        folder = f"{table.rstrip('/')}/{column}={_value(value)}"
+        if f"{VERSION}={version}" not in files.list_dirs(spark, folder):
+            df.where(F.lit(False)).drop(column).write.parquet(f"{folder}/{VERSION}={version}")
+    publish(spark, table, values, version)
+
+
 def table_note(spark: SparkSession, table: str) -> dict:
     return files.read_json(spark, f"{table}/{NOTE}") or {}
 
 
 def partitions(spark: SparkSession, table: str, column: str) -> list[str]:
-    prefix = f"{column}="
-    return [d[len(prefix):] for d in files.list_dirs(spark, table) if d.startswith(prefix)]
+    """The dates that are completely written and not expired."""
+    return sorted(_current(spark, table))
 
 
-def read_table(spark: SparkSession, table: str, schema: StructType, column: str) -> DataFrame:
-    """Read a dated table with an explicit schema, date column first.
+def read_table(spark: SparkSession, table: str, schema: StructType, column: str, values: Iterable | None = None) -> DataFrame:
+    """Read a dated table, or its partitions ``values``, with an explicit schema.
 
-    Columns missing from older partitions read as NULL.  A table that does
-    not exist yet reads as empty.
+    Columns missing from older partitions read as NULL.  A table or partition
+    that does not exist yet reads as empty.
     """
     body = [f for f in schema.fields if f.name != column]
     part = next((f for f in schema.fields if f.name == column), StructField(column, dt_type()))
     order = [f.name for f in schema.fields]
-    if not partitions(spark, table, column):
-        return spark.createDataFrame([], StructType(body + [part])).select(*order)
+    current = _current(spark, table)
+    wanted = sorted(current) if values is None else [v for v in map(_value, values) if v in current]
     read_schema = StructType(body + [part])
-    return spark.read.schema(read_schema).option("basePath", table).parquet(table).select(*order)
+    if not wanted:
+        return spark.createDataFrame([], read_schema).select(*order)
+    paths = [f"{table.rstrip('/')}/{column}={v}/{VERSION}={current[v]}" for v in wanted]
+    return spark.read.schema(read_schema).option("basePath", table).parquet(*paths).select(*order)
 
 
 def read_partition(spark: SparkSession, table: str, schema: StructType, column: str, value) -> DataFrame:
-    return read_table(spark, table, schema, column).where(F.col(column) == F.lit(_value(value)).cast(dt_type()))
+    return read_table(spark, table, schema, column, [value])
 
 
 def dt_type():
@@ -113,13 +154,15 @@ def expire(spark: SparkSession, table: str, column: str, as_of, days: int) -> li
     """Drop partitions whose date plus ``days`` is on or before ``as_of``.
 
     Returns the dropped dates.  Partitions after ``as_of`` are never touched,
-    and expiring twice equals expiring once.
+    and expiring twice equals expiring once.  Readers no longer see a dropped
+    partition; its files go with the first call after ``GRACE_MS``, so results
+    opened before stay readable.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    dropped = []
-    for value in partitions(spark, table, column):
-        day = dt.date.fromisoformat(value)
-        if day + dt.timedelta(days=days) <= as_of:
+    late = lambda value: dt.date.fromisoformat(value) + dt.timedelta(days=days) <= as_of
+    dropped = [value for value in partitions(spark, table, column) if late(value)]
+    for value, versions in _history(spark, table).items():
+        if not versions[-1][1] and versions[-1][2] < time.time() * 1000 - GRACE_MS:
             files.delete_partition_dir(spark, table, column, value)
-            dropped.append(value)
+    publish(spark, table, dropped, "")
     return dropped
