@@ -174,12 +174,14 @@ def language_of(text: Column, model: Model) -> Column:
     """A struct ``lang, score``; the model is sent to each executor once and has a fixed size."""
     from pyspark.sql import SparkSession
 
-    model = Model(model.labels, model.idf.astype(np.float32), model.weights.astype(np.float32), model.temperature)
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+    # plain values, so that a worker can read them before it has imported this library
+    values = (model.labels, model.idf.astype(np.float32), model.weights.astype(np.float32), model.temperature)
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(values)
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        known = Model(*shared.value)
+        return pd.DataFrame([known.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict(text)
 
