@@ -10,9 +10,9 @@ smallest is the window's anchor.  Equal windows have equal anchors, and
 neighbouring windows mostly share theirs, so a text falls into segments of
 windows with one anchor.  Segments travel instead of windows:
 
-1. Segments with equal content are merged before the shuffle and counted; those
-   whose anchor occurs once in the corpus hold no repeat and are dropped.
-2. The content of the others is fetched once from one of the texts that hold it
+1. Segments whose anchor occurs once in the corpus hold no repeat and are dropped.
+   Of the others, those with equal content are merged and counted.
+2. Their content is fetched once from one of the texts that hold it
    and sent to the shard of its anchor.  A shard decides which windows repeat, by
    a method that the caller gives.
 3. The repeated stretches go back to all texts that hold the segment.
@@ -126,10 +126,13 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
 
     pieces = stored(docs.select("text").mapInArrow(cut, "row bigint, first int, windows int, anchor bigint, digest bigint, places int"))
 
+    # Stored, so that the join below reads both sides straight from a shuffle and Spark can split a frequent anchor.
+    shared = stored(pieces.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"))
+    held = stored(pieces.join(shared, "anchor", "left_semi"))
+
     # equal segments count as one entry with a number of copies
-    merged = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.sum("places").alias("places"), F.min(F.struct("row", "first", "windows")).alias("at"))
-    total = merged.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
-    asked = stored(merged.join(total, "anchor").select("anchor", "digest", "copies", "at.*"))
+    merged = held.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
+    asked = stored(merged.select("anchor", "digest", "copies", "at.*"))
     amount = asked.agg(F.sum(F.col("windows") + u.window)).first()[0] or 0
     shards = -(-amount // u.shard) or 1
     texts = compressed(docs)
@@ -159,7 +162,7 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
 
     decided = content.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInPandas(decide, "anchor bigint, digest bigint, cuts array<int>")
     decided = stored(decided)
-    placed = pieces.join(decided, ["anchor", "digest"]).select("row", F.transform("cuts", lambda c: c + F.col("first")).alias("cuts")).distinct()
+    placed = held.join(decided, ["anchor", "digest"]).select("row", F.transform("cuts", lambda c: c + F.col("first")).alias("cuts")).distinct()
     by_text = stored(placed.groupBy("row").agg(F.flatten(F.collect_list("cuts")).alias("cuts")))
     return texts.join(by_text, "row", "left").select("doc_id", "text", "cuts")
 
