@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 from strata.llm import windows
 
 
+BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 def split_words(text: bytes) -> np.ndarray:
     digest = xxhash.xxh3_64_intdigest
     return np.array(list(map(digest, text.split())), dtype=np.uint64)
@@ -51,13 +54,14 @@ class FullTextIndex:
         """How often ``word`` stands before place ``at`` of the transform, counted from where its run begins."""
         for bit, packed, sums, zeros in self.levels:
             block = at >> 6
-            ones = sums[block] + np.bitwise_count(packed[block] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
+            ones = sums[block] + np.bitwise_count(packed[block] & BITS_BELOW[at & 63])
             at = np.where(word >> bit & 1, zeros + ones, at - ones)
         return at
 
     def extend(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes that begin with ``word`` and go on with those from ``low`` to ``high``."""
-        return self.shift[word] + self.rank(word, low), self.shift[word] + self.rank(word, high)
+        low, high = self.shift[word] + self.rank(word, np.stack((low, high)))
+        return low, high
 
 
 def suffixes(text: np.ndarray, depth: int) -> np.ndarray:
