@@ -60,6 +60,7 @@ PO_ITEM_WIDE_COMMENTS = {
 }
 PO_ITEM_WIDE_COMMENT = "订单行宽表: live order lines with their order header and product, one partition per business date"
 
+SHIP_INPUTS = ("ship_item", "ship_header")
 SHIP_ITEM_WIDE_SCHEMA = flat_schema(
     "_pt DATE, pur_id STRING, shipment_item_id BIGINT, shipments_id BIGINT, order_id BIGINT, order_item_id BIGINT, "
     "supplier_id BIGINT, send_count DECIMAL(30,10), tax_rate DECIMAL(30,10), ship_status STRING, "
@@ -196,26 +197,46 @@ def po_wide_schema(with_creator: bool) -> StructType:
 
 
 def build_po_item_wide(raw: RawLayer, warehouse: str, bizdate, *, with_creator: bool = False) -> DataFrame:
-    """Overwrite partition ``_pt = bizdate`` of the order-line wide table and read it back."""
+    """Overwrite partition ``_pt = bizdate`` of the order-line wide table and read it back.
+
+    Once the table has the creator's name, every later build fills it too.
+    """
     day = as_date(bizdate)
+    path = detail_path(warehouse, PO_ITEM_WIDE)
+    with_creator = with_creator or _has_creator(raw.spark, path)
+    inputs = raw.fingerprints(po_inputs(with_creator))
     users = raw.table("sys_user") if with_creator else None
     wide = po_item_wide(
         raw.table("po_order_item"), raw.table("po_order"), raw.table("po_item_detail"), day, users
     )
-    path = detail_path(warehouse, PO_ITEM_WIDE)
     comments = {k: v for k, v in PO_ITEM_WIDE_COMMENTS.items() if k in wide.columns}
     tables.write_partition(
         wide, path, "_pt", day, sort_by=("pur_id", "order_item_id"),
         comment=PO_ITEM_WIDE_COMMENT, column_comments=comments,
     )
-    stored = "creator_name" in tables.table_note(raw.spark, path).get("columns", {})
-    return tables.read_partition(raw.spark, path, po_wide_schema(stored), "_pt", day)
+    tables.note_inputs(raw.spark, path, day, inputs)
+    return read_po_item_wide(raw.spark, warehouse, day)
+
+
+def po_inputs(with_creator: bool) -> list[str]:
+    return ["po_order_item", "po_order", "po_item_detail", *(["sys_user"] if with_creator else [])]
+
+
+def _has_creator(spark: SparkSession, path: str) -> bool:
+    return "creator_name" in tables.table_note(spark, path).get("columns", {})
+
+
+def current_po_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
+    """The stored order-line wide table of a date, built only if missing or if its raw tables changed since."""
+    path = detail_path(warehouse, PO_ITEM_WIDE)
+    if tables.is_built_from(raw.spark, path, as_date(bizdate), raw.fingerprints(po_inputs(_has_creator(raw.spark, path)))):
+        return read_po_item_wide(raw.spark, warehouse, bizdate)
+    return build_po_item_wide(raw, warehouse, bizdate)
 
 
 def read_po_item_wide(spark: SparkSession, warehouse: str, bizdate) -> DataFrame:
     path = detail_path(warehouse, PO_ITEM_WIDE)
-    stored = "creator_name" in tables.table_note(spark, path).get("columns", {})
-    return tables.read_partition(spark, path, po_wide_schema(stored), "_pt", as_date(bizdate))
+    return tables.read_partition(spark, path, po_wide_schema(_has_creator(spark, path)), "_pt", as_date(bizdate))
 
 
 def build_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
@@ -224,14 +245,24 @@ def build_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
     It reads only the shipment group's raw tables.
     """
     day = as_date(bizdate)
+    inputs = raw.fingerprints(SHIP_INPUTS)
     wide = ship_item_wide(raw.table("ship_item"), raw.table("ship_header"), day)
     path = detail_path(warehouse, SHIP_ITEM_WIDE)
     tables.write_partition(
         wide, path, "_pt", day, sort_by=("pur_id", "shipment_item_id"),
         comment=SHIP_ITEM_WIDE_COMMENT, column_comments=SHIP_ITEM_WIDE_COMMENTS,
     )
+    tables.note_inputs(raw.spark, path, day, inputs)
     return tables.read_partition(raw.spark, path, SHIP_ITEM_WIDE_SCHEMA, "_pt", day)
 
 
+def current_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
+    """The stored shipment-line wide table of a date, built only if missing or if its raw tables changed since."""
+    path, day = detail_path(warehouse, SHIP_ITEM_WIDE), as_date(bizdate)
+    if tables.is_built_from(raw.spark, path, day, raw.fingerprints(SHIP_INPUTS)):
+        return tables.read_partition(raw.spark, path, SHIP_ITEM_WIDE_SCHEMA, "_pt", day)
+    return build_ship_item_wide(raw, warehouse, day)
+
+
 def po_columns(df: DataFrame) -> DataFrame:
     return df.select(*PO_ITEM_WIDE_SCHEMA.fieldNames())

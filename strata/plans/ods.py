@@ -3,7 +3,7 @@
 * ``load_extract_days``: copy extract days of the six source tables into
   ``ods_<table>`` partitions ``pt = day``, replacing only those days.
 * ``merge_current_state``: upsert extract days into a current-state table
-  (latest change per id), remembering which days were merged.
+  (latest change per id), one state per merged day.
 * ``order_full_snapshot`` / ``order_item_increment``: the ``_df`` and ``_di``
   loads of the detail layer, plus a one-pass backfill and retention.
 * ``type_normalize``: cast a raw table to the warehouse's standard types.
@@ -34,7 +34,6 @@ from strata.operators.latest import latest_per_key, state_at_end_of
 from strata.plans.raw import RawLayer, ods_path
 from strata.sources.schemas import EXTRACT_TABLES, flat_schema, schema_of
 from strata.storage import tables
-from strata.storage.state import StateTable
 
 RETENTION_DAYS = 7
 
@@ -124,27 +123,22 @@ def merge_current_state(raw: RawLayer, warehouse: str, table: str, day) -> DataF
     """Upsert every extract day up to ``day`` into the current-state table of ``table``.
 
     One row per id: its latest change (greatest modify_time); deletions are
-    changes and stay with their flag.  Days already merged are skipped, the
-    pending ones are merged in one pass (merging day by day, in any order,
-    gives the same table because the latest change wins), and the merged
-    days are recorded with the new state.
+    changes and stay with their flag.  The state after each merged day is a
+    partition, and a merge continues from the last one before ``day``.  A day
+    merged again, or after later ones, may bring new rows, so the later states
+    are hidden and built anew when they are asked for.
     """
-    day = as_date(day)
-    schema = schema_of(table)
-    state = StateTable(raw.spark, f"{warehouse}/state/{table}_current", schema)
-    note = state.note()
-    merged = set(note.get("merged_days", []))
-    if any(d > day.isoformat() for d in merged):
-        raise ValueError(f"{table} current state already holds days after {day}")
-    src = raw.table(table).where(F.col("pt") <= F.lit(day))
-    pending = [d for d in extract_days(raw, table) if d <= day]
-    pending = [d for d in pending if d.isoformat() not in merged]
-    if not pending:
-        return state.read()
-    delta = src.where(F.col("pt").isin(pending))
-    combined = state.read().unionByName(delta)
-    new_state = latest_per_key(combined, ["id"], ["modify_time"])
-    return state.commit(new_state, merged_days=sorted(merged | {d.isoformat() for d in pending}))
+    spark, day, schema = raw.spark, as_date(day), schema_of(table)
+    path = f"{warehouse}/state/{table}_current"
+    stored = [dt.date.fromisoformat(d) for d in tables.partitions(spark, path, "as_of")]
+    tables.publish(spark, path, [d for d in stored if d > day], "")
+    rows = raw.table(table).where(F.col("pt") <= F.lit(day))
+    before = max((d for d in stored if d < day), default=None)
+    if before is not None:
+        state = tables.read_partition(spark, path, schema, "as_of", before)
+        rows = state.unionByName(rows.where(F.col("pt") > F.lit(before)))
+    tables.write_partition(latest_per_key(rows, ["id"], ["modify_time"]), path, "as_of", day)
+    return tables.read_partition(spark, path, schema, "as_of", day)
 
 
 # ---- detail-layer snapshots ------------------------------------------------------

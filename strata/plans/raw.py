@@ -6,13 +6,14 @@ extract files themselves or the dated raw-layer (ODS) tables of a warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources.schemas import schema_of
-from strata.sources.tables import read_table
-from strata.storage import tables
+from strata.sources.tables import read_table, table_path
+from strata.storage import files, tables
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,15 @@ class RawLayer:
             raise ValueError(f"no source for {name}")
         return read_table(self.spark, self.source_dir, name)
 
+    def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
+        """For each table a value that changes when its rows are delivered or loaded again."""
+        stored = self.warehouse is not None
+        return {
+            n: files.fingerprint(self.spark, f"{ods_path(self.warehouse, n)}/{tables.PUBLISHED}" if stored and n != "sys_user"
+                                 else table_path(self.source_dir, n))
+            for n in names
+        }
+
 
 def ods_path(warehouse: str, source_table: str) -> str:
     return f"{warehouse}/ods/ods_{source_table}"

@@ -61,7 +61,7 @@ def run_dwd_ship_item_wide_df(spark: SparkSession, source_dir: str, bizdate=DEFA
 
 def _po_wide(spark, source_dir, bizdate):
     raw, wh = _setup(spark, source_dir)
-    return raw, wh, detail.po_columns(detail.build_po_item_wide(raw, wh, bizdate))
+    return raw, wh, detail.po_columns(detail.current_po_item_wide(raw, wh, bizdate))
 
 
 def purchaser_category_sales(spark, source_dir, bizdate=DEFAULT_BIZDATE, threshold=reports.DEFAULT_THRESHOLD):
@@ -119,7 +119,7 @@ def run_ads_top_categories_per_purchaser(spark: SparkSession, source_dir: str, b
 
 def _fulfilment(spark, source_dir, day):
     raw, wh, wide = _po_wide(spark, source_dir, day)
-    ship = detail.build_ship_item_wide(raw, wh, day)
+    ship = detail.current_ship_item_wide(raw, wh, day)
     return wh, reports.order_fulfilment(wide, ship)
 
 
@@ -139,7 +139,7 @@ def run_ads_supplier_on_time_rate(spark: SparkSession, source_dir: str, bizdate=
     """On-time delivery rate per supplier and arrival month, from the shipment detail table."""
     day = as_date(bizdate)
     raw, wh = _setup(spark, source_dir)
-    ship = detail.build_ship_item_wide(raw, wh, day)
+    ship = detail.current_ship_item_wide(raw, wh, day)
     return _store_report(reports.supplier_on_time_rate(ship), wh, "ads", "ads_supplier_on_time_rate", day,
                          sort_by=("supplier_id", "arrive_month"))
 

@@ -6,6 +6,7 @@ stores), and only touch paths inside tables this library writes.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import SparkSession
@@ -69,9 +70,11 @@ def read_json(spark: SparkSession, path: str):
     return None if text is None else json.loads(text)
 
 
-def delete_partition_dir(spark: SparkSession, table_path: str, column: str, value: str) -> bool:
-    """Remove one ``column=value`` partition folder of a table written by this library."""
-    if "/" in value or "/" in column:
-        raise ValueError("partition names may not contain '/'")
-    fs, p = _fs_and_path(spark, f"{table_path.rstrip('/')}/{column}={value}")
-    return bool(fs.delete(p, True)) if fs.exists(p) else False
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A value that changes when a file at or below ``path`` is added, removed or written again."""
+    fs, p = _fs_and_path(spark, path)
+    found, listing = [], fs.listFiles(p, True)
+    while listing.hasNext():
+        status = listing.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode("utf-8")).hexdigest()

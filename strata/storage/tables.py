@@ -5,13 +5,13 @@ Layout: ``<table>/<column>=<yyyy-mm-dd>/_v=<version>/part-*.parquet`` plus a
 new version and publishes it last, by creating one small file below
 ``_published``.  So a stopped write never counts as a partition, a result that is
 already open stays readable while its partition is written again, and reruns of a
-date are idempotent.  Files go only through retention.
+date are idempotent.  Versions that readers no longer see keep their files, which
+the storage's own lifecycle rules may remove.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 from collections.abc import Iterable
 
@@ -24,7 +24,6 @@ from strata.storage import files
 NOTE = "_table.json"
 PUBLISHED = "_published"
 VERSION = "_v"
-GRACE_MS = 24 * 3600 * 1000  # how long files of an expired partition stay for readers that opened it before
 
 
 def _value(value) -> str:
@@ -49,6 +48,7 @@ def publish(spark: SparkSession, table: str, values: Iterable, version: str) ->
 
 
 def _current(spark: SparkSession, table: str) -> dict[str, str]:
+    """The version that readers see of each partition."""
     return {value: versions[-1][1] for value, versions in _history(spark, table).items() if versions[-1][1]}
 
 
@@ -117,6 +117,18 @@ def table_note(spark: SparkSession, table: str) -> dict:
     return files.read_json(spark, f"{table}/{NOTE}") or {}
 
 
+def note_inputs(spark: SparkSession, table: str, value, inputs: dict) -> None:
+    """Remember what the current version of a partition was built from."""
+    built = {"version": _current(spark, table)[_value(value)], "inputs": inputs}
+    files.write_json(spark, f"{table}/_built/{_value(value)}.json", built)
+
+
+def is_built_from(spark: SparkSession, table: str, value, inputs: dict) -> bool:
+    """Whether the partition is there and was built from exactly these inputs."""
+    version = _current(spark, table).get(_value(value))
+    return version is not None and files.read_json(spark, f"{table}/_built/{_value(value)}.json") == {"version": version, "inputs": inputs}
+
+
 def partitions(spark: SparkSession, table: str, column: str) -> list[str]:
     """The dates that are completely written and not expired."""
     return sorted(_current(spark, table))
@@ -155,14 +167,10 @@ def expire(spark: SparkSession, table: str, column: str, as_of, days: int) -> li
 
     Returns the dropped dates.  Partitions after ``as_of`` are never touched,
     and expiring twice equals expiring once.  Readers no longer see a dropped
-    partition; its files go with the first call after ``GRACE_MS``, so results
-    opened before stay readable.
+    partition, while results opened before stay readable.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     late = lambda value: dt.date.fromisoformat(value) + dt.timedelta(days=days) <= as_of
     dropped = [value for value in partitions(spark, table, column) if late(value)]
-    for value, versions in _history(spark, table).items():
-        if not versions[-1][1] and versions[-1][2] < time.time() * 1000 - GRACE_MS:
-            files.delete_partition_dir(spark, table, column, value)
     publish(spark, table, dropped, "")
     return dropped

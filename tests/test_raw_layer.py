@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from strata.plans import ods
+from strata.plans import detail, ods
 from strata.plans import warehouse as wh
 from strata.plans.raw import from_extracts, ods_path
 from strata.plans.sql import snapshots as snap_sql
@@ -53,13 +53,13 @@ def test_backfill_resumes_with_missing_dates(spark, odd):
 def test_merge_day_by_day_in_any_order_equals_one_merge(spark, odd):
     warehouse = tempfile.mkdtemp(prefix="wh-")
     raw = from_extracts(spark, odd)
-    ods.merge_current_state(raw, warehouse, "po_order", "2026-11-10")
-    ods.merge_current_state(raw, warehouse, "po_order", "2026-11-20")
-    ods.merge_current_state(raw, warehouse, "po_order", "2026-11-20")
+    for day in ("2026-11-30", "2026-11-10", "2026-11-20", "2026-11-20"):
+        ods.merge_current_state(raw, warehouse, "po_order", day)
     out = ods.merge_current_state(raw, warehouse, "po_order", "2026-11-30")
     assert_same(out, odd, ref_sql("order_current_state"))
-    with pytest.raises(ValueError):
-        ods.merge_current_state(raw, warehouse, "po_order", "2026-11-15")
+    earlier = ods.merge_current_state(raw, warehouse, "po_order", "2026-11-15")
+    assert_same(earlier, odd, ref_sql("order_current_state", bizdate="2026-11-15"))
+    assert_same(out, odd, ref_sql("order_current_state"))
 
 
 def test_daily_load_replaces_only_its_partition(spark, odd):
@@ -93,6 +93,25 @@ def test_creator_column_reads_null_in_older_partitions(spark, odd):
     assert report.where(report._pt == early).where(report.creator_name.isNotNull()).count() == 0
 
 
+def test_reports_read_the_stored_detail_table_until_raw_rows_change(spark, odd, tmp_path):
+    for table in ("po_order", "po_order_item", "po_item_detail"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    raw, warehouse, day = from_extracts(spark, str(tmp_path)), str(tmp_path / "warehouse"), dt.date(2026, 11, 30)
+    first = detail.current_po_item_wide(raw, warehouse, day)
+    assert detail.current_po_item_wide(raw, warehouse, day).inputFiles() == first.inputFiles()
+    late = raw.table("po_order_item").limit(1)
+    late.write.mode("append").parquet(f"{tmp_path}/po_order_item.parquet")
+    assert detail.current_po_item_wide(raw, warehouse, day).inputFiles() != first.inputFiles()
+
+
+def test_added_creator_stays_filled(spark, odd):
+    wh.add_creator_name(spark, odd)
+    for day in ("2026-11-30", "2026-11-29"):
+        wh.daily_build(spark, odd, day)
+        wide = detail.read_po_item_wide(spark, wh.warehouse_for(spark, odd), day)
+        assert wide.where("creator_name is not null").count() > 0
+
+
 def test_daily_build_resumes_after_failure(spark, odd, monkeypatch):
     from strata.plans import reports
 
