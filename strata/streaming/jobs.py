@@ -19,7 +19,7 @@ from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.functions.cleaning import is_live
 from strata.sources.schemas import schema_of
 from strata.sources.tables import table_path
-from strata.storage.scratch import Scratch
+from strata.storage import files, tables
 from strata.streaming import sinks
 
 DEFAULT_ALLOWED_LAG = 2
@@ -44,7 +44,7 @@ def extract_dedup(spark: SparkSession, source: str, warehouse: str, max_files: i
         sinks.append_new(keyed, target, ["id", "modify_time"], "change_date")
 
     sinks.run_available(sinks.stream_of(spark, source, schema, max_files), handle, cp)
-    stored = sinks._stored(spark, target, schema_of("po_order").add("change_date", DateType()), "change_date")
+    stored = sinks.appended(spark, target, schema_of("po_order").add("change_date", DateType()))
     return stored.select(*schema.fieldNames())
 
 
@@ -72,16 +72,16 @@ def tenant_daily_changes(spark: SparkSession, source: str, warehouse: str, max_f
         touched = sinks.append_new(keyed, changes, ["id", "modify_time"], "change_date")
         if not touched:
             return
-        days = sinks._stored(spark, changes, change_schema, "change_date").where(F.col("change_date").isin(touched))
+        days = sinks.appended(spark, changes, change_schema).where(F.col("change_date").isin(touched))
         counts = days.groupBy("purchaser_id", "change_date").agg(
             F.count(F.lit(1)).alias("changes"),
             F.count_distinct("id").alias("lines"),
             F.count_if(F.col("is_deleted") == 1).alias("deletions"),
         )
-        sinks.overwrite_partitions(counts, result, "change_date")
+        tables.write_partitions(counts, result, "change_date", [d for d in touched if d is not None])
 
     sinks.run_available(sinks.stream_of(spark, source, schema_of("po_order_item"), max_files), handle, cp)
-    out = sinks._stored(spark, result, result_schema, "change_date")
+    out = tables.read_table(spark, result, result_schema, "change_date")
     return out.select("purchaser_id", "change_date", "changes", "lines", "deletions")
 
 
@@ -105,16 +105,16 @@ def shipment_arrivals(spark: SparkSession, source: str, warehouse: str, max_file
         touched = sinks.append_new(rows, arrived, ["id"], "arrive_date")
         if not touched:
             return
-        days = sinks._stored(spark, arrived, arrived_schema, "arrive_date").where(F.col("arrive_date").isin(touched))
+        days = sinks.appended(spark, arrived, arrived_schema).where(F.col("arrive_date").isin(touched))
         on_time = F.coalesce(F.col("arrive_time") <= F.col("estimated_arrive_time"), F.lit(False))
         counts = days.groupBy("supplier_id", "arrive_date").agg(
             F.count_distinct("id").alias("arrived"),
             F.count_distinct(F.when(on_time, F.col("id"))).alias("on_time"),
         )
-        sinks.overwrite_partitions(counts, result, "arrive_date")
+        tables.write_partitions(counts, result, "arrive_date", [d for d in touched if d is not None])
 
     sinks.run_available(sinks.stream_of(spark, source, hs, max_files), handle, cp)
-    out = sinks._stored(spark, result, result_schema, "arrive_date")
+    out = tables.read_table(spark, result, result_schema, "arrive_date")
     return out.select("supplier_id", "arrive_date", "arrived", "on_time")
 
 
@@ -131,17 +131,13 @@ def item_current_state(spark: SparkSession, source: str, warehouse: str, max_fil
     root, cp = _paths(warehouse, "order_item_current_state")
     target = f"{root}/table"
     schema = schema_of("po_order_item")
-    scratch = Scratch(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-        sinks.upsert_latest(keyed, target, ["id"], ["modify_time"], "bucket", scratch)
+        sinks.upsert_latest(keyed, target, ["id"], ["modify_time"], "bucket")
 
-    try:
-        sinks.run_available(sinks.stream_of(spark, source, schema, max_files), handle, cp)
-    finally:
-        scratch.close()
-    stored = sinks._stored(spark, target, schema_of("po_order_item").add("bucket", IntegerType()), "bucket")
+    sinks.run_available(sinks.stream_of(spark, source, schema, max_files), handle, cp)
+    stored = tables.read_table(spark, target, schema_of("po_order_item").add("bucket", IntegerType()), "bucket")
     return stored.select(*schema_of("po_order_item").fieldNames())
 
 
@@ -175,8 +171,6 @@ def late_row_quarantine(spark: SparkSession, source: str, warehouse: str, allowe
 
 
 def _has(spark: SparkSession, path: str) -> bool:
-    from strata.storage import files
-
     return bool(files.list_dirs(spark, path))
 
 

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.latest import latest_per_key
-from strata.storage import tables
-from strata.storage.scratch import Scratch
+from strata.storage import files, tables
 
 
 def stream_of(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -47,8 +46,9 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType, part: str) -> DataFrame:
-    return tables.read_table(spark, path, schema, part)
+def appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``append_new`` stored so far."""
+    return spark.read.schema(schema).parquet(path) if files.list_dirs(spark, path) else spark.createDataFrame([], schema)
 
 
 def _values(df: DataFrame, col: str) -> list:
@@ -63,32 +63,22 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], part: str) -> l
     touched = _values(fresh, part)
     if not touched:
         return []
-    stored = _stored(spark, path, fresh.schema, part).where(F.col(part).isin(touched))
+    stored = appended(spark, path, fresh.schema).where(F.col(part).isin(touched))
     new = fresh.join(stored.select(*keys, part), [*keys, part], "left_anti")
     cols = [c for c in fresh.columns if c != part] + [part]
     new.select(*cols).write.mode("append").partitionBy(part).parquet(path)
     return touched
 
 
-def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], part: str,
-                  scratch: Scratch) -> None:
-    """Rebuild the partitions the batch touches with the latest row per key."""
+def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], part: str) -> None:
+    """Publish new versions of the partitions the batch touches, with the latest row per key."""
     spark = batch.sparkSession
     touched = _values(batch, part)
     if not touched:
         return
-    stored = _stored(spark, path, batch.schema, part).where(F.col(part).isin(touched))
+    stored = tables.read_table(spark, path, batch.schema, part, touched)
     merged = latest_per_key(stored.unionByName(batch), list(keys), list(order))
-    merged = scratch.cut(merged)
-    cols = [c for c in batch.columns if c != part] + [part]
-    (merged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part).parquet(path))
-
-
-def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
-    cols = [c for c in df.columns if c != part] + [part]
-    (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part).parquet(path))
+    tables.write_partitions(merged, path, part, touched)
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
