@@ -17,7 +17,10 @@ windows with one anchor.  Segments travel instead of windows:
    a method that the caller gives.
 3. The repeated stretches go back to all texts that hold the segment.
 
-The number of shards follows the amount of content, so a shard keeps its size.
+The number of shards follows the amount of content, so a shard keeps its size.  An
+anchor inside a very frequent phrase can have more content than a shard takes.  The
+windows of such an anchor are told apart by their second-smallest run as well, and
+where that is not enough, each travels by the hash of its whole content.
 """
 
 from __future__ import annotations
@@ -59,18 +62,27 @@ def anchors(units: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np
         size, turn = 2 * size, turn + 1
     h = h * np.uint64(ODD[4])
     h ^= h >> np.uint64(32)
-    width, covered, least = window - anchor + 1, 1, h
+    return h, smallest(h, window - anchor + 1)
+
+
+def smallest(h: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values."""
+    covered, least = 1, h
     while 2 * covered <= width:
         least = np.minimum(least[:-covered], least[covered:])
         covered *= 2
-    return h, np.minimum(least[: len(least) - (width - covered)], least[width - covered :])
+    return np.minimum(least[: len(least) - (width - covered)], least[width - covered :])
 
 
 def segments(units: np.ndarray, u: Units) -> tuple[np.ndarray, ...]:
     """First window, number of windows, anchor and number of places of the anchor of each segment."""
     if len(units) < u.window:
         return (np.empty(0, np.int64),) * 4
-    hashes, least = anchors(units, u.window, u.anchor)
+    return in_segments(*anchors(units, u.window, u.anchor), u)
+
+
+def in_segments(hashes: np.ndarray, least: np.ndarray, u: Units) -> tuple[np.ndarray, ...]:
+    """The same for given hashes of runs and the one among them that stands for each window."""
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     runs = np.diff(np.append(first, len(least)))
     if runs.max() > LONGEST_RUN:
@@ -82,6 +94,31 @@ def segments(units: np.ndarray, u: Units) -> tuple[np.ndarray, ...]:
     return first, runs, least[first].view(np.int64), np.add.reduceat(same, begin, dtype=np.int32)
 
 
+def split_segments(units: np.ndarray, u: Units, crowded: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """What ``segments`` returns, for smaller parts of the segments whose anchor is in ``crowded[0]``.
+
+    Their windows are parted by the second-smallest hash, which gives a new anchor.
+    With ``crowded[1]``, only the parts whose new anchor is in it are returned, as
+    single windows.
+    """
+    first, runs, least, places = segments(units, u)
+    chosen = np.flatnonzero(np.isin(least, crowded[0]))
+    parts = [(first[:0], runs[:0], least[:0], places[:0])]
+    hashes = anchors(units, u.window, u.anchor)[0] if len(chosen) else None
+    for a, n, anchor in zip(first[chosen], runs[chosen], least[chosen].view(np.uint64)):
+        others = hashes[a : a + n + u.window - u.anchor]
+        others = np.where(others == anchor, ~np.uint64(0), others)
+        begin, size, second, seen = in_segments(others, smallest(others, u.window - u.anchor + 1), u)
+        second = ((second.view(np.uint64) ^ anchor) * np.uint64(ODD[1]) + anchor).view(np.int64)
+        if len(crowded) > 1:
+            inner = np.isin(second, crowded[1])
+            begin = np.flatnonzero(np.repeat(inner, size))
+            second, size = np.repeat(second[inner], size[inner]), np.ones_like(begin)
+            seen = np.ones(len(begin), dtype=np.int32)
+        parts.append((begin + a, size, second, seen))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 def compressed(docs: DataFrame) -> DataFrame:
     """``row, doc_id, text``: texts as compressed bytes with a hash that stands for them in joins."""
 
@@ -105,13 +142,15 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
     returns for each segment which of its windows occur more than once.
     """
 
+    crowded: list[np.ndarray] = []  # anchors with too much content for a shard, and those of their parts
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in range(6)]
             for value in batch.column("text"):
                 text = (value.as_py() or "").encode()
                 units = u.split(text)
-                first, runs, least, places = segments(units, u)
+                first, runs, least, places = split_segments(units, u, crowded) if crowded else segments(units, u)
                 if not len(first):
                     continue
                 raw, size = memoryview(units.tobytes()), units.itemsize
@@ -119,21 +158,40 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
                 digest = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip((first * size).tolist(), ends.tolist())]
                 row = np.full(len(first), xxhash.xxh3_64_intdigest(text), dtype=np.uint64).view(np.int64)
                 digest = np.array(digest, dtype=np.uint64).view(np.int64)
+                if len(crowded) > 1:
+                    least = digest  # single windows
                 for column, x in zip(columns, (row, first.astype(np.int32), runs.astype(np.int32), least, digest, places)):
                     column.append(x)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["row", "first", "windows", "anchor", "digest", "places"])
 
-    pieces = stored(docs.select("text").mapInArrow(cut, "row bigint, first int, windows int, anchor bigint, digest bigint, places int"))
-
-    # Stored, so that the join below reads both sides straight from a shuffle and Spark can split a frequent anchor.
-    shared = stored(pieces.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"))
-    held = stored(pieces.join(shared, "anchor", "left_semi"))
-
-    # equal segments count as one entry with a number of copies
-    merged = held.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
-    asked = stored(merged.select("anchor", "digest", "copies", "at.*"))
-    amount = asked.agg(F.sum(F.col("windows") + u.window)).first()[0] or 0
+    def candidates() -> DataFrame:
+        pieces = stored(docs.select("text").mapInArrow(cut, "row bigint, first int, windows int, anchor bigint, digest bigint, places int"))
+        # Stored, so that the join below reads both sides straight from a shuffle and Spark can split a frequent anchor.
+        shared = stored(pieces.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"))
+        return stored(pieces.join(shared, "anchor", "left_semi"))
+
+    def merged(held: DataFrame) -> DataFrame:
+        # equal segments count as one entry with a number of copies
+        entries = held.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
+        return stored(entries.select("anchor", "digest", "copies", "at.*"))
+
+    held = candidates()
+    asked = merged(held)
+    content_of = F.sum(F.col("windows") + u.window)
+    for _ in range(2):
+        large = stored(asked.groupBy("anchor").agg(content_of.alias("n")).where(F.col("n") > u.shard).select("anchor"))
+        # at most one anchor for each shard's worth of content
+        crowded.append(np.array([r.anchor for r in large.collect()], dtype=np.int64))
+        if not len(crowded[-1]):
+            break
+        finer = candidates()
+        held = held.join(F.broadcast(large), "anchor", "left_anti").unionByName(finer)
+        asked = asked.join(F.broadcast(large), "anchor", "left_anti").unionByName(merged(finer))
+    # a window that travelled by its whole content needs no comparison: it repeats if it has copies
+    single = asked.where("anchor = digest and copies > 1").select("anchor", "digest", F.array(F.lit(0), F.lit(u.window)).alias("cuts"))
+    asked = asked.where("anchor <> digest")
+    amount = asked.agg(content_of).first()[0] or 0
     shards = -(-amount // u.shard) or 1
     texts = compressed(docs)
 
@@ -161,7 +219,7 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
         return out[[len(c) > 0 for c in cuts]]
 
     decided = content.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInPandas(decide, "anchor bigint, digest bigint, cuts array<int>")
-    decided = stored(decided)
+    decided = stored(decided.unionByName(single))
     placed = held.join(decided, ["anchor", "digest"]).select("row", F.transform("cuts", lambda c: c + F.col("first")).alias("cuts")).distinct()
     by_text = stored(placed.groupBy("row").agg(F.flatten(F.collect_list("cuts")).alias("cuts")))
     return texts.join(by_text, "row", "left").select("doc_id", "text", "cuts")

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from strata.llm import byte_repeats, word_repeats
+from strata.llm import byte_repeats, windows, word_repeats
 
 
 def plain(rows, window):
@@ -56,3 +56,20 @@ def test_bytes(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(gone), sum(gone), spans), i
         assert bytes(got[i].kept) == bytes(b for b, g in zip(rows[i], gone) if not g)
     assert byte_repeats.remove_repeated_bytes(docs.where("false")).count() == 0
+
+
+def test_frequent_phrase_is_spread_over_shards(spark):
+    rng = random.Random(3)
+    line = " ".join(f"line{i}" for i in range(24))
+    around = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    texts = [f"{around()} {line} {around()}" for _ in range(500)]
+    texts += [" ".join(t.split()[20:80]) for t in texts[:60]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+    def repeats(contents, copies):
+        assert sum(map(len, contents)) < 12_000, "one shard got too much"
+        return word_repeats.repeated_windows(contents, copies, 35)
+
+    found = windows.repeated_stretches(docs, windows.Units(word_repeats.split_words, 35, 4, 3000), repeats)
+    got = {r.doc_id: windows.covered(r.cuts, len(texts[r.doc_id].split())).tolist() for r in found.collect()}
+    assert [got[i] for i in range(len(texts))] == plain([t.split() for t in texts], 35)
