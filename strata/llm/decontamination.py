@@ -92,6 +92,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, s
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, share: float = SHARE) -> DataFrame:
-    """The rows of ``docs`` that contain no item of ``benchmark``."""
-    found = stored(contained_items(docs, benchmark, words, share).select(F.col("doc_id").alias("__found")).distinct())
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["__found"]), "left_anti")
+    """The rows of ``docs`` that contain no item of ``benchmark``.
+
+    A document is known by two hashes of its text, as ids may be missing or repeated.
+    """
+    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    found = contained_items(docs.select(key.alias("doc_id"), "text"), benchmark, words, share)
+    found = stored(found.select(F.col("doc_id.a").alias("__a"), F.col("doc_id.b").alias("__b")).distinct())
+    return docs.join(found, (key["a"] == found["__a"]) & (key["b"] == found["__b"]), "left_anti")

@@ -48,3 +48,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert decontamination.contained_items(docs.where("false"), items).count() == 0
     assert decontamination.contained_items(docs, items.where("false")).count() == 0
+
+
+def test_documents_without_id_are_judged_one_by_one(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = [(None, f"before {item} after"), (None, "a clean text of some other words"), (None, "one two three four five six seven"), (None, "four five six seven eight nine ten"), (None, None)]
+    kept = decontamination.keep_uncontaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    assert {r.text for r in kept.collect()} == {t for _, t in docs[1:]}
