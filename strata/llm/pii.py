@@ -7,7 +7,7 @@ are found by one expression each; matches that fail the form's test are dropped.
 a lexical pattern, and every token that looks like an identifier is a possible
 instance.  Patterns and instances form a graph: a pattern is as good as the share
 of its instances that are trusted for one kind, an instance as good as the best
-pattern it occurs with, and a few rounds spread the trust.  Patterns with enough
+other pattern it occurs with, and a few rounds spread the trust.  Patterns with enough
 distinct seeds and high confidence then mark the identifiers that the fixed forms
 do not know.
 
@@ -111,19 +111,24 @@ def trusted_patterns(tokens: DataFrame, least_confidence: float, least_seeds: in
     """
     edges = stored(tokens.where("pattern <> ''").groupBy("pattern", "instance").agg(F.max("kind").alias("kind")))
     kinds = range(len(KINDS))
-    trust = None
+    scored = None
     for _ in range(ROUNDS):
         own = [(F.col("kind") == k).cast("double") for k in kinds]
         rows = edges
-        if trust is not None:
+        if scored is not None:
+            # the best and the second-best pattern of each unknown instance, so that no pattern confirms itself
+            unknown = edges.where("kind < 0").join(scored, "pattern")
+            tops = [F.max(F.struct(F.col("score")[k].alias("score"), "pattern")) for k in kinds]
+            best = stored(unknown.groupBy("instance").agg(F.array(*tops).alias("best")))
+            seconds = [F.max(F.when(F.col("pattern") != F.col("best")[k]["pattern"], F.col("score")[k])) for k in kinds]
+            trust = stored(unknown.join(best, "instance").groupBy("instance").agg(F.first("best").alias("best"), F.array(*seconds).alias("second")))
             rows = edges.join(trust, "instance", "left")
-            own = [F.when(F.col("kind") < 0, F.coalesce(F.col("trust")[k], F.lit(0.0))).otherwise(own[k]) for k in kinds]
+            other = [F.when(F.col("best")[k]["pattern"] != F.col("pattern"), F.col("best")[k]["score"]).otherwise(F.col("second")[k]) for k in kinds]
+            own = [F.when(F.col("kind") < 0, F.coalesce(other[k], F.lit(0.0))).otherwise(own[k]) for k in kinds]
         scored = rows.groupBy("pattern").agg(
             F.array(*[F.avg(own[k]) for k in kinds]).alias("score"), F.array(*[F.sum((F.col("kind") == k).cast("int")) for k in kinds]).alias("seeds")
         )
         scored = stored(scored.where("exists(seeds, n -> n > 0)"))
-        unknown = edges.where("kind < 0").join(scored, "pattern")
-        trust = stored(unknown.groupBy("instance").agg(F.array(*[F.max(F.col("score")[k]) for k in kinds]).alias("trust")))
     best = F.array_position("score", F.array_max("score")).cast("int") - 1
     return scored.where(F.array_max("score") >= least_confidence).select("pattern", best.alias("kind"), "seeds").where(
         F.get("seeds", F.col("kind")) >= least_seeds

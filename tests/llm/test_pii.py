@@ -60,3 +60,11 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert masked[0] == "Hello. Please write to <email> soon" and masked[10] == "They write to <email> today"
     assert masked[11] == rows[7][1] and masked[12] is None
     assert pii.find(docs.where("false")).count() == 0
+
+
+def test_a_context_does_not_confirm_itself(spark):
+    # made-up numbers: 5 of 12 tokens after the same two words are phone numbers, the others dates
+    rows = [(i, f"Please note down +1 988 555 248{i} today") for i in range(5)]
+    rows += [(10 + i, f"Please note down 2024-03-1{i} today") for i in range(7)]
+    got = {r.doc_id: r.spans for r in pii.summary(pii.find(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
+    assert all(got[i].startswith("phone:") for i in range(5)) and all(got[10 + i] == "" for i in range(7))
