@@ -200,8 +200,13 @@ def identify(docs: DataFrame, settings: Settings | None = None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5, settings: Settings | None = None) -> DataFrame:
-    """The documents in which one language is more likely than not; the others go."""
+    """The documents in which one language is more likely than not; the others go.
+
+    Without any label to learn from, all documents with letters stay.
+    """
     model = train(docs, settings)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select("*", language_of(F.col("text"), model).alias("__found"))
     kept = found.where((F.col("__found.lang") != UNKNOWN) & (F.col("__found.score") >= least_score))
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -38,3 +38,5 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs).first().lang_pred == "und"
     assert language_id.identify(docs.where("false")).count() == 0
+    more = docs.union(docs.selectExpr("2L", "'12 34'", "lang")).union(docs.selectExpr("3L", "cast(null as string)", "lang"))
+    assert [r.doc_id for r in language_id.keep_identified(more).collect()] == [1]
