@@ -76,7 +76,7 @@ w3c           w3c                 w3c(?: software)?
 bsl-1.1       busl|business       busl 1 1|business source
 sspl          sspl|server         sspl(?: 1)?|server side public
 elastic-2     elastic             elastic(?: license)?(?: version| v)? ?2(?: 0)?
-commons-clausecommons             commons clause
+commons-clause commons            commons clause
 cc0           cc0|creative        cc0(?: 1 0)?|creative commons zero
 cc-by         cc|creative         (?:cc|creative commons) (?:by|attribution)(?: [1234] [05])?(?! (?:nc|nd|sa|non|no|share))
 cc-by-sa      cc|creative         (?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1234] [05])?
@@ -86,7 +86,7 @@ cc-by-nc-sa   cc|creative         (?:cc|creative commons) (?:by nc sa|attributio
 cc-by-nc-nd   cc|creative         (?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv\w+)(?: [1234] [05])?
 llama         llama               llama(?: \d){0,2} community
 openrail      rail                (?:creativeml |bigscience |big)?(?:open )?rail(?: m)?
-proprietary   rights              proprietary
+proprietary   proprietary         proprietary
 """
 
 # rank, score, and the words around a license's name
@@ -102,7 +102,7 @@ all-rights-reserved  reserved    all rights reserved
 public-domain        public      (?:released|placed|dedicated) (?:in ?to|in|to) the public domain
 public-domain        public      this work is in the public domain
 non-commercial       commercial  (?:for )?non ?commercial use only
-no-license           license     no licen[cs]e is granted
+no-license           licen       no licen[cs]e is granted
 """
 
 PLAIN = r"[\x00-/:-@\[-`{-\x7f]"  # ASCII characters that belong to no word

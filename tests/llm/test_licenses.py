@@ -43,6 +43,7 @@ def test_rules_and_suppression(spark):
         "All rights reserved.": "all-rights-reserved",
         "He has a driving licence and a license plate.": "",
         "apache helicopters": "",
+        "Licensed under the Commons Clause": "commons-clause",
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in licenses.summary(licenses.detect(docs, PHRASES)).collect()}
