@@ -2,8 +2,9 @@ r"""License detection by ordered signature rules.
 
 A text is read as words (ASCII letters and digits and everything beyond ASCII),
 and each rule is a regular expression over the words joined by single spaces.
-Rules are tried only on texts that mention licensing at all and that contain a
-keyword of the rule.  Every place a rule matches is a detection.  A detection that
+There are rules for the names of licenses in common frames, and for titles, grants
+and conditions from the wording of the licenses themselves.  Rules are tried only on
+texts that hold a word without which no rule matches, and a keyword of the rule.  Every place a rule matches is a detection.  A detection that
 lies inside one of a rule with a better rank, or inside a longer one of the same
 rank, is suppressed; all others stay.  Phrases given by the caller are rules of
 the best rank and are never suppressed.
@@ -18,6 +19,8 @@ rows give repeated results; other columns are ignored.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,11 +92,11 @@ openrail      rail                (?:creativeml |bigscience |big)?(?:open )?rail
 proprietary   proprietary         proprietary
 """
 
-# rank, score, and the words around a license's name
+# rank, score, what every match mentions, and the words around a license's name
 FRAMES = (
-    (1, 0.95, "spdx license identifier (?:{})"),
-    (2, 0.9, "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:{})(?: (?:public )?licen[cs]e)?"),
-    (3, 0.7, "(?:{}) licen[cs]e(?:d)?"),
+    (1, 0.95, "spdx", "spdx license identifier (?:{})"),
+    (2, 0.9, "(?:licensed|released|distributed|available|published|provided) under", "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:{})(?: (?:public )?licen[cs]e)?"),
+    (3, 0.7, "licen[cs]", "(?:{}) licen[cs]e(?:d)?"),
 )
 
 # phrases that name no license, with the label they stand for
@@ -105,17 +108,41 @@ non-commercial       commercial  (?:for )?non ?commercial use only
 no-license           licen       no licen[cs]e is granted
 """
 
+# sentences from the licenses themselves, at most 16 words each: titles, grants and conditions
+SIGNATURES = r"""
+"""
+
 PLAIN = r"[\x00-/:-@\[-`{-\x7f]"  # ASCII characters that belong to no word
 WORD = r"[0-9A-Za-z\x{80}-\x{10ffff}]"
-MENTION = rf"(?i)licen[cs]|spdx|rights{PLAIN}+reserved|public{PLAIN}+domain|commercial{PLAIN}+use|cc{PLAIN}+by|creative{PLAIN}+commons"
+STEMS = ("licen", "permission", "redistribution", "copyright", "software", "creative commons")  # words that many signatures share
 
 
 def signature_rules() -> list[tuple]:
     """``(rank, score, label, keyword, expression)`` of every built-in rule."""
     named = [line.split(None, 2) for line in NAMES.strip().splitlines()]
-    rules = [(rank, score, label, key, frame.format(name)) for label, key, name in named for rank, score, frame in FRAMES]
+    rules = [(rank, score, label, key, frame.format(name)) for label, key, name in named for rank, score, _, frame in FRAMES]
     notices = [line.split(None, 2) for line in NOTICES.strip().splitlines()]
-    return rules + [(2, 0.8, label, key, words) for label, key, words in notices]
+    rules += [(2, 0.8, label, key, words) for label, key, words in notices]
+    wording = [line.split(None, 1) for line in SIGNATURES.strip().splitlines()]
+    return rules + [(2, 0.9, label, fixed_words(words), words) for label, words in wording]
+
+
+def fixed_words(expression: str) -> str:
+    """The longest part of an expression that stands in every match as it is."""
+    always = re.sub(r"\(\?[^()]*\)(?:\?|\{[^}]*\})?", "|", expression)
+    return max(re.split(r"\||\S*[\\\[]\S*|.\?", always), key=len).strip()
+
+
+def can_match(text: Column, phrases: dict[str, str]) -> Column:
+    """True for every text that a rule or one of ``phrases`` matches, and for few others."""
+    tables = [(NOTICES, 2), (SIGNATURES, 1)]
+    words = [fixed_words(line.split(None, cuts)[cuts]) for table, cuts in tables for line in table.strip().splitlines()]
+    parts = {next((stem for stem in STEMS if stem in w), w) for w in [*words, *phrases]}
+    expression = "(?i)" + "|".join(sorted(parts | {said for _, _, said, _ in FRAMES})).replace(" ", f"{PLAIN}+")
+    # a search for single words is much faster than the expression and goes first
+    single = {max(part.split(), key=len) for part in parts} | {"licen", "spdx", "under"}
+    some = F.exists(F.array(F.lower(text)), lambda t: F.exists(F.array(*map(F.lit, sorted(single))), lambda w: F.contains(t, w)))
+    return some & text.rlike(expression)
 
 
 def _as_array(rules: list[tuple]) -> Column:
@@ -134,21 +161,14 @@ def detect(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
     ``phrases`` maps phrases of lower-case words to labels.  ``found`` lists
     structs ``start, end, rank, score, label`` with word positions, end exclusive;
-    the caller's phrases have rank 0.  ``text`` must not hold a phrase that does
-    not mention licensing, as such texts are passed over; that is checked.
+    the caller's phrases have rank 0.
     """
-    import re
-
-    for phrase in phrases:
-        if not re.search(MENTION.replace(r"\x{80}-\x{10ffff}", ""), phrase):
-            raise ValueError(f"the phrase does not mention licensing: {phrase}")
     rules = [(0, 1.0, label, phrase.split()[0], phrase) for phrase, label in phrases.items()] + signature_rules()
     longest = 16  # words; no expression above matches more
     text = F.coalesce("text", F.lit(""))
-    # the texts that mention no license skip all that follows
-    words = F.when(text.rlike(MENTION), F.concat(F.lit(" "), F.trim(F.regexp_replace(text, f"{PLAIN}+", " ")), F.lit(" ")))
+    # the texts that no rule can match skip all that follows
+    words = F.when(can_match(text, phrases), F.concat(F.lit(" "), F.trim(F.regexp_replace(text, f"{PLAIN}+", " ")), F.lit(" ")))
     rows = docs.select("doc_id", F.regexp_count(text, F.lit(f"{WORD}++")).cast("bigint").alias("n_words"), words.alias("words"))
-    rows = rows.withColumn("small", F.lower("words"))
 
     def hits(rule: Column) -> Column:
         marked = F.split(F.regexp_replace("words", rule["pattern"], F.lit("\x01$0\x02")), " ")
@@ -161,7 +181,10 @@ def detect(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
             ),
         )
 
-    able = F.filter(_as_array(rules), lambda r: F.exists(r["keys"], lambda k: F.contains(F.col("small"), k)) & F.rlike("words", r["pattern"]))
+    def fitting(small: Column) -> Column:
+        return F.filter(_as_array(rules), lambda r: F.exists(r["keys"], lambda k: F.contains(small, k)) & F.rlike("words", r["pattern"]))
+
+    able = F.transform(F.array(F.lower("words")), fitting)[0]  # in lower case once, not for each keyword
     spans = F.array_sort(F.flatten(F.transform(able, hits)))
     rows = rows.select("doc_id", "n_words", F.when(F.col("words").isNotNull(), spans).alias("spans"))
 

@@ -50,3 +50,21 @@ def test_rules_and_suppression(spark):
     assert [got[i] for i in range(len(cases))] == list(cases.values())
     assert len(licenses.signature_rules()) > 180
     assert licenses.detect(docs.where("false"), PHRASES).count() == 0
+
+
+def example(expression):
+    """One text that a rule's expression matches."""
+    text = re.sub(r"\(\?!.*", "", expression)
+    text = re.sub(r"\(\?:([^()|]*)[^()]*\)(\?|\{0,2\})?", lambda m: "" if m[2] else m[1], text).split("|")[0]
+    return re.sub(r"\[(.)[^]]*\]", r"\1", text).replace("\\w+", "oo").replace("?", "")
+
+
+def test_every_rule_is_found_without_other_mentions(spark):
+    table = lambda text, cuts: [line.split(None, cuts) for line in text.strip().splitlines()]
+    cases = [(label, f"It is released under {example(name)}.") for label, _, name in table(licenses.NAMES, 2)]
+    cases += [(label, example(words)) for label, _, words in table(licenses.NOTICES, 2)]
+    cases += [(label, example(words)) for label, words in table(licenses.SIGNATURES, 1)]
+    cases += [("gpl-3", "released under the GNU GPL v3"), ("apache-2", "Distributed under Apache 2.0"), ("commons-clause", "Licensed under the Commons Clause")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in licenses.summary(licenses.detect(docs, {})).collect()}
+    assert [c for i, c in enumerate(cases) if c[0] not in got[i]] == []
