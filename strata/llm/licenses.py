@@ -110,6 +110,130 @@ no-license           licen       no licen[cs]e is granted
 
 # sentences from the licenses themselves, at most 16 words each: titles, grants and conditions
 SIGNATURES = r"""
+mit             permission is hereby granted free of charge to any person obtaining a copy of this software(?! and associated documentation files the software to deal with)
+mit             to deal in the software without restriction including without limitation the rights to use copy
+mit             the above copyright notice and this permission notice shall be included in all copies or substantial
+x11             except as contained in this notice the name of the x consortium shall not be used
+isc             distribute this software for any purpose with or without fee is hereby granted provided that
+bsd-0           distribute this software for any purpose with or without fee is hereby granted the software
+zlib            in no event will the authors be held liable for any damages arising from the use
+zlib            altered source versions must be plainly marked as such and must not be misrepresented
+zlib            the origin of this software must not be misrepresented you must not claim that you wrote
+libpng          png reference library license
+libpng          the png reference library is supplied as is
+unlicense       this is free and unencumbered software released into the public domain
+unlicense       anyone is free to copy modify publish use compile sell or distribute this software
+wtfpl           do what the f\w+ you want to public license
+wtfpl           you just do what the f\w+ you want to
+beerware        you can buy me a beer in return
+beerware        as long as you retain this notice you can do whatever you want with this stuff
+apache-1        this product includes software developed by the apache (?:group|software foundation)
+apache-1        the apache software license version 1 [01]
+apache-2        apache license version 2 0 january 2004
+apache-2        you may not use this file except in compliance with the license(?: you may obtain)?
+apache-2        each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable
+bsd             redistribution and use in source and binary forms with or without modification are permitted
+bsd             redistributions of source code must retain the above copyright notice this list of conditions
+bsd             redistributions in binary form must reproduce the above copyright notice this list of conditions
+bsd-3           nor the names of its contributors may be used to endorse or promote products derived
+bsd-4           all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+gpl-1           gnu general public license version 1 february 1989
+gpl-2           gnu general public license version 2 june 1991
+gpl-2           gnu general public license as published by the free software foundation either version 2
+gpl-2           you may copy and distribute verbatim copies of the program s source code as you receive
+gpl-3           gnu general public license version 3 29 june 2007
+gpl-3           gnu general public license as published by the free software foundation either version 3
+gpl-3           the gnu general public license is a free copyleft license for software and other kinds
+lgpl-2          gnu library general public license version 2 june 1991
+lgpl-2          gnu library general public license as published by the free software foundation either version 2
+lgpl-2.1        gnu lesser general public license version 2 1 february 1999
+lgpl-2.1        lesser general public license as published by the free software foundation either version 2 1
+lgpl-3          gnu lesser general public license version 3 29 june 2007
+lgpl-3          lesser general public license as published by the free software foundation either version 3
+lgpl-3          this version of the gnu lesser general public license incorporates the terms and conditions of version
+agpl-3          gnu affero general public license version 3 19 november 2007
+agpl-3          affero general public license as published by the free software foundation either version 3
+agpl-3          the gnu affero general public license is a free copyleft license for software
+gfdl            gnu free documentation license version 1 [123]
+gfdl            permission is granted to copy distribute and or modify this document under the terms of
+gfdl            with no invariant sections no front cover texts and no back cover texts
+mpl-1           mozilla public license version 1 [01]
+mpl-1           the contents of this file are subject to the mozilla public license version 1
+mpl-2           mozilla public license version 2 0
+mpl-2           this source code form is subject to the terms of the mozilla public license
+mpl-2           this source code form is incompatible with secondary licenses
+epl-1           eclipse public license v(?:ersion)? 1 0
+epl-1           the accompanying program is provided under the terms of this eclipse public license agreement
+epl-2           eclipse public license v(?:ersion)? 2 0
+epl-2           this program and the accompanying materials are made available under the terms of the eclipse
+cddl            common development and distribution license
+cddl            subject to the terms of the common development and distribution license
+cpl             common public license version 1 0
+cpl             the accompanying program is provided under the terms of this common public license
+eupl            european union public licen[cs]e v(?:ersion)? ?1 [012]
+eupl            licensed under the eupl
+artistic-1      the intent of this document is to state the conditions under which a package may be
+artistic-2      the artistic license 2 0
+artistic-2      this license establishes the terms under which a given free software package may be copied
+boost           boost software license version 1 0(?: 17 august 2003)?
+boost           permission is hereby granted free of charge to any person or organization obtaining a copy
+python          python software foundation license version 2
+python          psf is making python available to licensee on an as is basis
+php             the php license version 3 0?1?
+php             this product includes php software freely available from
+ruby            you may make and give away verbatim copies of the source form of the software without
+perl            you can redistribute it and or modify it under the same terms as perl itself
+openssl         this product includes software developed by the openssl project for use in the openssl toolkit
+openssl         the names openssl toolkit and openssl project must not be used to endorse or promote
+ofl             sil open font license version 1 [01]
+ofl             permission is hereby granted free of charge to any person obtaining a copy of the font
+ofl             neither the font software nor any of its individual components in original or modified versions may
+odbl            open database license odbl
+odbl            this database is made available under the open database license
+odc-by          open data commons attribution license
+odc-by          is made available under the open data commons attribution license
+pddl            open data commons public domain dedication and licen[cs]e
+pddl            is made available under the public domain dedication and license
+ms-pl           microsoft public license ms pl
+ms-rl           microsoft reciprocal license ms rl
+ms-rl           for any file you distribute that contains code from the software
+afl             academic free license v(?:ersion)? ?[123] [012]
+afl             licensed under the academic free license
+osl             open software license v(?:ersion)? ?[123] [012]
+osl             licensed under the open software license
+ncsa            university of illinois ncsa open source license
+ncsa            to deal with the software without restriction including without limitation the rights to use copy
+postgresql      in no event shall the university of california be liable to any party for direct indirect
+postgresql      permission to use copy modify and distribute this software and its documentation for any purpose without
+unicode         unicode license agreement data files and software
+unicode         free of charge to any person obtaining a copy of the unicode data files
+unicode         free of charge to any person obtaining a copy of data files and any associated documentation
+vim             you must make your changes to the vim source code available
+vim             there are no restrictions on distributing unmodified copies of vim
+w3c             w3c software notice and license
+w3c             by obtaining and or copying this work you the licensee agree that you have read
+bsl-1.1         business source license 1 1
+bsl-1.1         the licensor hereby grants you the right to copy modify create derivative works redistribute and make
+bsl-1.1         effective on the change date
+sspl            server side public license version 1 october 16 2018
+sspl            if you make the functionality of the program or a modified version available to third parties
+elastic-2       you may not provide the software to third parties as a hosted or managed service
+commons-clause  commons clause license condition v1 0
+commons-clause  the license does not grant to you the right to sell the software
+cc0             cc0 1 0 universal
+cc0             the person who associated a work with this deed has dedicated the work to the public
+cc-by           creative commons attribution [1234] [05] (?:international|unported|generic)
+cc-by-sa        creative commons attribution share ?alike [1234] [05] (?:international|unported|generic)
+cc-by-nd        creative commons attribution no ?deriv(?:ative|atives|s) [1234] [05] (?:international|unported|generic)
+cc-by-nc        creative commons attribution non ?commercial [1234] [05] (?:international|unported|generic)
+cc-by-nc-sa     creative commons attribution non ?commercial share ?alike [1234] [05] (?:international|unported|generic)
+cc-by-nc-nd     creative commons attribution non ?commercial no ?deriv(?:ative|atives|s) [1234] [05] (?:international|unported|generic)
+llama           llama(?: \d){0,2} community license agreement
+llama           you are granted a non exclusive worldwide non transferable and royalty free limited license under meta s
+openrail        creativeml open rail ?m
+openrail        bigscience rail license
+proprietary     unauthorized copying of this file via any medium is strictly prohibited
+proprietary     this software is the confidential and proprietary information of
 """
 
 PLAIN = r"[\x00-/:-@\[-`{-\x7f]"  # ASCII characters that belong to no word
