@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    byte_repeats, decontamination, inner_products, language_id, licenses, packing, pii, simhash, url_rules, word_repeats,
+    byte_repeats, decontamination, inner_products, language_id, licenses, packing, pii, set_join, simhash, spelling, url_rules,
+    whitening, word_repeats,
 )
 from strata.llm.tables import read
 
@@ -71,3 +72,18 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles and four differing bits."""
     found = simhash.near_duplicate_groups(read(spark, source_dir, "documents"), shingle=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The similarity class of every document, by five-word shingles and a Jaccard similarity of 0.8."""
+    return set_join.similarity_classes(read(spark, source_dir, "documents"), width=5, percent=80)
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on the 32 leading components of their covariance, scaled to variance one."""
+    return whitening.whiten(read(spark, source_dir, "embeddings"), components=32)
+
+
+def group_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All words of at least six letters and five occurrences, with the frequent word that each is a variant of."""
+    return spelling.variants(spelling.word_counts(read(spark, source_dir, "documents"), slip_every=199))
