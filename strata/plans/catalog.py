@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.functions.catalog_text import (
     card_text,
     group_id,
@@ -30,7 +29,6 @@ from strata.functions.catalog_text import (
 )
 from strata.operators.latest import latest_per_key
 from strata.sources.tables import read_table
-from strata.storage.state import StateTable
 
 DEFAULT_DIM = 768
 
@@ -167,7 +165,12 @@ def parsed_exports(exports: DataFrame) -> DataFrame:
 
 
 def er_relations(exports: DataFrame) -> DataFrame:
-    """Two-way table relations of ER exports; malformed edges are dropped.
+    """Two-way table relations of ER exports; malformed edges are dropped."""
+    return er_edges(exports).drop("own_column")
+
+
+def er_edges(exports: DataFrame) -> DataFrame:
+    """The rows of ``er_relations`` with the column on each row's own side.
 
     An edge is kept in the direction of each endpoint whose table is one of
     the export's tables; the back edge gets the reversed cardinality.
@@ -187,33 +190,18 @@ def er_relations(exports: DataFrame) -> DataFrame:
         F.concat(F.lit("ods_"), "db_name", F.lit("_"), F.col("s.table")).alias("table_name"),
         t_name.alias("target"),
         F.concat(s_name, F.lit("."), F.col("s.field"), F.lit(" = "), t_name, F.lit("."), F.col("t.field")).alias("on_clause"),
-        F.col("card").alias("cardinality"),
+        F.col("card").alias("cardinality"), F.col("s.field").alias("own_column"),
     )
     back = ends.where(F.array_contains("names", F.col("t.table"))).select(
         "export_id",
         F.concat(F.lit("ods_"), "db_name", F.lit("_"), F.col("t.table")).alias("table_name"),
         s_name.alias("target"),
         F.concat(t_name, F.lit("."), F.col("t.field"), F.lit(" = "), s_name, F.lit("."), F.col("s.field")).alias("on_clause"),
-        reverse_cardinality(F.col("card")).alias("cardinality"),
+        reverse_cardinality(F.col("card")).alias("cardinality"), F.col("t.field").alias("own_column"),
     )
     return fwd.unionByName(back)
 
 
-def er_tables_and_columns(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Catalog tables and columns described by valid ER exports."""
-    valid = parsed_exports(exports)
-    t = valid.select("export_id", "db_name", F.explode("tables").alias("t"))
-    name = F.concat(F.lit("ods_"), F.col("db_name"), F.lit("_"), F.col("t.tableName"))
-    tables = t.select("export_id", name.alias("table_name"), F.col("t.comment").alias("comment"))
-    cols = t.select("export_id", name.alias("table_name"), F.posexplode("t.fields").alias("pos", "f")).select(
-        "export_id", "table_name", (F.col("pos") + 1).cast("int").alias("ordinal"), F.col("f.name").alias("name"),
-        F.col("f.type").alias("type"), F.col("f.comment").alias("comment"),
-        F.coalesce(F.col("f.nullable"), F.lit(True)).alias("nullable"),
-        F.coalesce(F.col("f.primaryKey"), F.lit(False)).alias("primary_key"),
-    )
-    return tables, cols
-
-
 def built_table_entry(spark: SparkSession, name: str, layer: str, schema: StructType, comments: dict,
                       base: str | None, joins: Sequence[str], group: str | None = None,
                       summary: str | None = None) -> DataFrame:
@@ -283,40 +271,6 @@ def run_schema_harvest(spark: SparkSession, source_dir: str, wanted: Sequence[tu
     return harvest(read_table(spark, source_dir, "schema_column"), wanted)
 
 
-def run_er_export_import(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Import ER exports: write their tables and columns to the catalog, return the two-way relations."""
-    wh = warehouse_for(spark, source_dir)
-    exports = read_table(spark, source_dir, "er_export")
-    tables, cols = er_tables_and_columns(exports)
-    tables.write.mode("overwrite").parquet(f"{wh}/catalog/er_tables")
-    cols.write.mode("overwrite").parquet(f"{wh}/catalog/er_columns")
-    relations = er_relations(exports)
-    relations.write.mode("overwrite").parquet(f"{wh}/catalog/er_relations")
-    return spark.read.parquet(f"{wh}/catalog/er_relations")
-
-
-def run_catalog_upsert_built_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Record the order-line wide table in the catalog from its schema and inputs, replacing earlier entries."""
-    from strata.plans.detail import PO_ITEM_WIDE, PO_ITEM_WIDE_COMMENT, PO_ITEM_WIDE_COMMENTS, PO_ITEM_WIDE_SCHEMA
-
-    wh = warehouse_for(spark, source_dir)
-    ensure_checkpoint_dir(spark, f"{wh}/_checkpoints")
-    entry = built_table_entry(
-        spark, PO_ITEM_WIDE, "DWD", PO_ITEM_WIDE_SCHEMA, PO_ITEM_WIDE_COMMENTS,
-        "ods_po_order_item", ["ods_po_order", "ods_po_item_detail"], group="订单业务单元-po",
-        summary=PO_ITEM_WIDE_COMMENT,
-    )
-    catalog = upsert_entry(_win(spark, source_dir), entry)
-    store = StateTable(spark, f"{wh}/catalog/meta_table", read_schema_meta(spark))
-    written = store.commit(catalog)
-    joins = F.when(F.col("joins").isNull(), F.lit(0)).otherwise(F.size("joins"))
-    upstreams = F.col("base_table").isNotNull().cast("int") + joins
-    return written.select(
-        "table_name", "layer", F.size("columns").cast("int").alias("column_count"),
-        upstreams.cast("int").alias("upstream_count"),
-    )
-
-
 def run_scope_catalog_columns(spark: SparkSession, source_dir: str, group: str = "po",
                               planned: Sequence[str] = ()) -> DataFrame:
     return scope_columns(_win(spark, source_dir), group, planned)

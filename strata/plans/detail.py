@@ -214,7 +214,7 @@ def build_po_item_wide(raw: RawLayer, warehouse: str, bizdate, *, with_creator:
         wide, path, "_pt", day, sort_by=("pur_id", "order_item_id"),
         comment=PO_ITEM_WIDE_COMMENT, column_comments=comments,
     )
-    tables.note_inputs(raw.spark, path, day, inputs)
+    tables.note_inputs(raw.spark, path, [day], inputs)
     return read_po_item_wide(raw.spark, warehouse, day)
 
 
@@ -229,9 +229,9 @@ def _has_creator(spark: SparkSession, path: str) -> bool:
 def current_po_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
     """The stored order-line wide table of a date, built only if missing or if its raw tables changed since."""
     path = detail_path(warehouse, PO_ITEM_WIDE)
-    if tables.is_built_from(raw.spark, path, as_date(bizdate), raw.fingerprints(po_inputs(_has_creator(raw.spark, path)))):
-        return read_po_item_wide(raw.spark, warehouse, bizdate)
-    return build_po_item_wide(raw, warehouse, bizdate)
+    if tables.outdated(raw.spark, path, [as_date(bizdate)], raw.fingerprints(po_inputs(_has_creator(raw.spark, path)))):
+        return build_po_item_wide(raw, warehouse, bizdate)
+    return read_po_item_wide(raw.spark, warehouse, bizdate)
 
 
 def read_po_item_wide(spark: SparkSession, warehouse: str, bizdate) -> DataFrame:
@@ -252,16 +252,16 @@ def build_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
         wide, path, "_pt", day, sort_by=("pur_id", "shipment_item_id"),
         comment=SHIP_ITEM_WIDE_COMMENT, column_comments=SHIP_ITEM_WIDE_COMMENTS,
     )
-    tables.note_inputs(raw.spark, path, day, inputs)
+    tables.note_inputs(raw.spark, path, [day], inputs)
     return tables.read_partition(raw.spark, path, SHIP_ITEM_WIDE_SCHEMA, "_pt", day)
 
 
 def current_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
     """The stored shipment-line wide table of a date, built only if missing or if its raw tables changed since."""
     path, day = detail_path(warehouse, SHIP_ITEM_WIDE), as_date(bizdate)
-    if tables.is_built_from(raw.spark, path, day, raw.fingerprints(SHIP_INPUTS)):
-        return tables.read_partition(raw.spark, path, SHIP_ITEM_WIDE_SCHEMA, "_pt", day)
-    return build_ship_item_wide(raw, warehouse, day)
+    if tables.outdated(raw.spark, path, [day], raw.fingerprints(SHIP_INPUTS)):
+        return build_ship_item_wide(raw, warehouse, day)
+    return tables.read_partition(raw.spark, path, SHIP_ITEM_WIDE_SCHEMA, "_pt", day)
 
 
 def po_columns(df: DataFrame) -> DataFrame:

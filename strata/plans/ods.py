@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from strata.config import as_date
 from strata.functions.cleaning import WAREHOUSE_DECIMAL, is_live, next_day_start, norm_code, tenant_text
 from strata.operators.latest import latest_per_key, state_at_end_of
-from strata.plans.raw import RawLayer, ods_path
+from strata.plans.raw import RawLayer, note_whole_load, ods_path
 from strata.sources.schemas import EXTRACT_TABLES, flat_schema, schema_of
 from strata.storage import tables
 
@@ -108,10 +108,16 @@ def ods_catch_up(raw: RawLayer, warehouse: str, day) -> list[dt.date]:
     day = as_date(day)
 
     def catch_up(table):
+        source = raw.fingerprints([table])[table]
+        stored = RawLayer(raw.spark, raw.source_dir, warehouse)
         have = set(tables.partitions(raw.spark, ods_path(warehouse, table), "pt"))
-        wanted = [d for d in extract_days(raw, table) if d.isoformat() not in have]
+        same = not have or stored.fingerprints([table])[table] == source
+        days = extract_days(raw, table)
+        # rows may have come late for days that are loaded already
+        wanted = [d for d in days if d.isoformat() not in have] if same else days
         wanted = sorted(set(wanted) | {day})
         load_extract_days(raw, warehouse, table, wanted)
+        note_whole_load(raw.spark, warehouse, table, source)
         return wanted
 
     return sorted({d for days in _each_table(catch_up) for d in days})
@@ -241,33 +247,32 @@ def snapshot_path(warehouse: str) -> str:
 def write_order_snapshot(raw: RawLayer, warehouse: str, day) -> DataFrame:
     day = as_date(day)
     path = snapshot_path(warehouse)
+    inputs = raw.fingerprints(["po_order"])
     tables.write_partition(
         order_full_snapshot(raw.table("po_order"), day), path, "_pt", day, sort_by=("pur_id", "order_id"),
         comment="订单全量快照: live orders at the end of each date", column_comments=ORDER_SNAPSHOT_COMMENTS,
     )
+    tables.note_inputs(raw.spark, path, [day], inputs)
     return tables.read_partition(raw.spark, path, ORDER_SNAPSHOT_SCHEMA, "_pt", day)
 
 
-def backfill_order_snapshots(raw: RawLayer, warehouse: str, first, last) -> list[dt.date]:
-    """Write the snapshot partitions of ``[first, last]`` that are not written yet.
+def backfill_order_snapshots(raw: RawLayer, warehouse: str, first, last, at_once: int = 10) -> list[dt.date]:
+    """Write the snapshot partitions of ``[first, last]`` that are missing or older than the orders.
 
-    All missing dates are computed in one pass and written with one
-    write; dates without live orders get an empty
-    partition.  A stopped backfill resumes with the dates still missing.
+    ``at_once`` dates are computed in one pass and published with one write; dates
+    without live orders get an empty partition.  A stopped backfill resumes with the
+    dates not yet published, and orders delivered since make a date due again.
     """
-    spark = raw.spark
+    spark, path = raw.spark, snapshot_path(warehouse)
     first, last = as_date(first), as_date(last)
-    path = snapshot_path(warehouse)
-    have = set(tables.partitions(spark, path, "_pt"))
-    all_days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    missing = [d for d in all_days if d.isoformat() not in have]
-    if not missing:
-        return []
-    snap = order_snapshots_for_range(raw.table("po_order"), min(missing), max(missing))
-    snap = snap.where(F.col("_pt").isin(missing))
-    snap = snap.repartitionByRange("_pt", "pur_id", "order_id").sortWithinPartitions("_pt", "pur_id", "order_id")
-    tables.write_partitions(snap, path, "_pt", missing)
-    return missing
+    inputs = raw.fingerprints(["po_order"])
+    due = tables.outdated(spark, path, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)], inputs)
+    for days in (due[i : i + at_once] for i in range(0, len(due), at_once)):
+        snap = order_snapshots_for_range(raw.table("po_order"), days[0], days[-1]).where(F.col("_pt").isin(days))
+        snap = snap.repartitionByRange("_pt", "pur_id", "order_id").sortWithinPartitions("_pt", "pur_id", "order_id")
+        tables.write_partitions(snap, path, "_pt", days)
+        tables.note_inputs(spark, path, days, inputs)
+    return due
 
 
 def partition_summary(spark: SparkSession, path: str, schema: StructType, days: Iterable[dt.date]) -> DataFrame:

@@ -18,6 +18,7 @@ from strata.operators.sequence import consecutive_pairs
 from strata.operators.skew import salted_group_aggregate, skew_safe_left_join
 from strata.sources.schemas import EXTRACT_TABLES
 from strata.sources.tables import read_table
+from strata.storage import tables
 
 STATUS_CODES = {
     "po_order": ORDER_STATUS_CODES,
@@ -233,14 +234,18 @@ def run_column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([null_profile(n, df) for n, df in _all(spark, source_dir).items()])
 
 
+def store_amount_mismatches(items: DataFrame, path: str) -> DataFrame:
+    """Replace the validation rows of every extract date of ``items``, also of dates without mismatches, and read them back."""
+    days = sorted(r.pt for r in items.select("pt").distinct().collect())
+    found = amount_mismatches(items).repartitionByRange("pt", "id").sortWithinPartitions("pt", "id", "modify_time")
+    tables.write_partitions(found, path, "pt", days)
+    return tables.read_table(items.sparkSession, path, found.schema, "pt", days)
+
+
 def run_line_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """List mismatching order-line versions and store them per extract date in a validation table."""
-    wh = warehouse_for(spark, source_dir)
-    found = amount_mismatches(read_table(spark, source_dir, "po_order_item"))
-    path = f"{wh}/validation/po_order_item_amount_mismatch"
-    (found.repartitionByRange("pt", "id").sortWithinPartitions("pt", "id", "modify_time").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(path))
-    return found.drop("pt")
+    path = f"{warehouse_for(spark, source_dir)}/validation/po_order_item_amount_mismatch"
+    return store_amount_mismatches(read_table(spark, source_dir, "po_order_item"), path).drop("pt")
 
 
 def run_order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:

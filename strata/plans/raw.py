@@ -15,6 +15,8 @@ from strata.sources.schemas import schema_of
 from strata.sources.tables import read_table, table_path
 from strata.storage import files, tables
 
+LOADED = "_loaded.json"  # the extract that a raw-layer table was loaded from as a whole
+
 
 @dataclass(frozen=True)
 class RawLayer:
@@ -30,13 +32,25 @@ class RawLayer:
         return read_table(self.spark, self.source_dir, name)
 
     def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
-        """For each table a value that changes when its rows are delivered or loaded again."""
-        stored = self.warehouse is not None
-        return {
-            n: files.fingerprint(self.spark, f"{ods_path(self.warehouse, n)}/{tables.PUBLISHED}" if stored and n != "sys_user"
-                                 else table_path(self.source_dir, n))
-            for n in names
-        }
+        """For each table a value that changes when its rows are delivered or loaded again.
+
+        A raw-layer table that holds the whole extract has the extract's own value, so
+        jobs that read one or the other know each other's results.
+        """
+        return {n: self._fingerprint(n) for n in names}
+
+    def _fingerprint(self, name: str) -> str:
+        if self.warehouse is None or name == "sys_user":
+            return files.fingerprint(self.spark, table_path(self.source_dir, name))
+        path = ods_path(self.warehouse, name)
+        loaded, now = files.read_json(self.spark, f"{path}/{LOADED}") or {}, tables.stamp(self.spark, path)
+        return loaded["source"] if loaded.get("stamp") == now else now
+
+
+def note_whole_load(spark: SparkSession, warehouse: str, name: str, source: str) -> None:
+    """Remember that the raw-layer table holds exactly the extract with this fingerprint."""
+    path = ods_path(warehouse, name)
+    files.write_json(spark, f"{path}/{LOADED}", {"stamp": tables.stamp(spark, path), "source": source})
 
 
 def ods_path(warehouse: str, source_table: str) -> str:

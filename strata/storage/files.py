@@ -24,12 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def list_dirs(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names of the sub-folders of ``path`` with their modification times in ms (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return {}
+    return {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(p) if s.isDirectory()}
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
 
 
 def list_files(spark: SparkSession, path: str) -> dict[str, int]:

@@ -2,54 +2,55 @@
 
 Layout: ``<table>/<column>=<yyyy-mm-dd>/_v=<version>/part-*.parquet`` plus a
 ``_table.json`` note holding the table and column comments.  Every write makes a
-new version and publishes it last, by creating one small file below
-``_published``.  So a stopped write never counts as a partition, a result that is
-already open stays readable while its partition is written again, and reruns of a
-date are idempotent.  Versions that readers no longer see keep their files, which
-the storage's own lifecycle rules may remove.
+new version and publishes it last (see ``publications``).  So a stopped write never
+counts as a partition, a result that is already open stays readable while its
+partition is written again, and reruns of a date are idempotent.  A partition can
+also consist of several versions, when rows were added to it.
+
+``remove_replaced`` takes the versions that readers no longer see off the disk.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import time
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from strata.storage import files
+from strata.storage import files, publications
 
 NOTE = "_table.json"
-PUBLISHED = "_published"
 VERSION = "_v"
 
+_made_here: set[str] = set()  # folders of versions that this process wrote
+
 
 def _value(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
-def _history(spark: SparkSession, table: str) -> dict[str, list[tuple[int, str, int]]]:
-    """For each partition value its published versions: number, name ('' when expired) and time, oldest first."""
-    found: dict[str, list[tuple[int, str, int]]] = {}
-    for name, at in files.list_files(spark, f"{table}/{PUBLISHED}").items():
-        value, number, version = name.split("~")
-        found.setdefault(value, []).append((int(number), version.removesuffix("."), at))
-    return {value: sorted(versions) for value, versions in found.items()}
+def publish(spark: SparkSession, table: str, values: Iterable, version: str, add: bool = False) -> None:
+    """Make ``version`` the one that readers of the partitions ``values`` see; '' hides them.
 
+    With ``add`` they see it besides what the partitions hold already.
+    """
+    publications.publish(spark, table, [_value(v) for v in values], f"+{version}" if add else version)
 
-def publish(spark: SparkSession, table: str, values: Iterable, version: str) -> None:
-    """Make ``version`` the one that readers of the partitions ``values`` see; '' hides them."""
-    history = _history(spark, table)
-    for value in map(_value, values):
-        number = history[value][-1][0] + 1 if value in history else 0
-        files.write_text(spark, f"{table}/{PUBLISHED}/{value}~{number:09d}~{version}.", "")
+
+def _current(spark: SparkSession, table: str) -> dict[str, tuple[str, ...]]:
+    """The versions that readers see of each partition."""
+    return {value: p.versions for value, p in publications.load(spark, table).items() if p.versions}
 
 
-def _current(spark: SparkSession, table: str) -> dict[str, str]:
-    """The version that readers see of each partition."""
-    return {value: versions[-1][1] for value, versions in _history(spark, table).items() if versions[-1][1]}
+def stamp(spark: SparkSession, table: str) -> str:
+    """A value that changes when readers see other rows of the table."""
+    return hashlib.sha256(repr(sorted(_current(spark, table).items())).encode("utf-8")).hexdigest()
 
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
@@ -72,8 +73,9 @@ def write_partition(
     sort_by: tuple[str, ...] = (),
     comment: str | None = None,
     column_comments: dict[str, str] | None = None,
+    add: bool = False,
 ) -> str:
-    """Replace partition ``column = value`` of ``table`` by ``df``.
+    """Replace partition ``column = value`` of ``table`` by ``df``, or add ``df`` to it.
 
     ``df`` may carry ``column``; it is dropped (the folder name holds it).
     With ``sort_by`` the rows are range-partitioned on those columns and sorted
@@ -89,6 +91,7 @@ def write_partition(
     version = uuid.uuid4().hex
     path = f"{table.rstrip('/')}/{column}={_value(value)}/{VERSION}={version}"
     body.write.parquet(path)
+    _made_here.add(path)
     if comment is not None or column_comments:
         note = files.read_json(spark, f"{table}/{NOTE}") or {}
         if comment is not None:
@@ -98,7 +101,7 @@ def write_partition(
             merged.update(column_comments)
             note["columns"] = merged
         files.write_json(spark, f"{table}/{NOTE}", note)
-    publish(spark, table, [value], version)
+    publish(spark, table, [value], version, add)
     return path
 
 
@@ -110,6 +113,7 @@ def write_partitions(df: DataFrame, table: str, column: str, values: Iterable) -
         folder = f"{table.rstrip('/')}/{column}={_value(value)}"
         if f"{VERSION}={version}" not in files.list_dirs(spark, folder):
             df.where(F.lit(False)).drop(column).write.parquet(f"{folder}/{VERSION}={version}")
+        _made_here.add(f"{folder}/{VERSION}={version}")
     publish(spark, table, values, version)
 
 
@@ -117,16 +121,22 @@ def table_note(spark: SparkSession, table: str) -> dict:
     return files.read_json(spark, f"{table}/{NOTE}") or {}
 
 
-def note_inputs(spark: SparkSession, table: str, value, inputs: dict) -> None:
-    """Remember what the current version of a partition was built from."""
-    built = {"version": _current(spark, table)[_value(value)], "inputs": inputs}
-    files.write_json(spark, f"{table}/_built/{_value(value)}.json", built)
+def note_inputs(spark: SparkSession, table: str, values: Iterable, inputs: dict) -> None:
+    """Remember what the current versions of the partitions ``values`` were built from."""
+    current = _current(spark, table)
+    for value in map(_value, values):
+        files.write_json(spark, f"{table}/_built/{value}.json", {"version": list(current[value]), "inputs": inputs})
 
 
-def is_built_from(spark: SparkSession, table: str, value, inputs: dict) -> bool:
-    """Whether the partition is there and was built from exactly these inputs."""
-    version = _current(spark, table).get(_value(value))
-    return version is not None and files.read_json(spark, f"{table}/_built/{_value(value)}.json") == {"version": version, "inputs": inputs}
+def outdated(spark: SparkSession, table: str, values: Iterable, inputs: dict) -> list:
+    """Those of the partitions ``values`` that are missing or were not built from exactly these inputs."""
+    current = _current(spark, table)
+
+    def is_built(value: str) -> bool:
+        wanted = {"version": list(current.get(value, ())), "inputs": inputs}
+        return value in current and files.read_json(spark, f"{table}/_built/{value}.json") == wanted
+
+    return [value for value in values if not is_built(_value(value))]
 
 
 def partitions(spark: SparkSession, table: str, column: str) -> list[str]:
@@ -148,7 +158,7 @@ def read_table(spark: SparkSession, table: str, schema: StructType, column: str,
     read_schema = StructType(body + [part])
     if not wanted:
         return spark.createDataFrame([], read_schema).select(*order)
-    paths = [f"{table.rstrip('/')}/{column}={v}/{VERSION}={current[v]}" for v in wanted]
+    paths = [f"{table.rstrip('/')}/{column}={v}/{VERSION}={version}" for v in wanted for version in current[v]]
     return spark.read.schema(read_schema).option("basePath", table).parquet(*paths).select(*order)
 
 
@@ -174,3 +184,36 @@ def expire(spark: SparkSession, table: str, column: str, as_of, days: int) -> li
     dropped = [value for value in partitions(spark, table, column) if late(value)]
     publish(spark, table, dropped, "")
     return dropped
+
+
+class Replaced(NamedTuple):
+    """Versions of one partition that readers no longer see."""
+
+    value: str
+    removed: int
+    left: list[str]  # folders that an earlier run wrote, for the storage's own clean-up
+
+
+def remove_replaced(spark: SparkSession, table: str, column: str, grace: dt.timedelta = dt.timedelta(days=1)) -> list[Replaced]:
+    """Remove versions that a later write or retention replaced at least ``grace`` ago.
+
+    Results that were opened before stay readable for that time.  Only folders that
+    this process wrote are removed; those of earlier runs are returned by name.  A
+    version that is still being written, or was never published, is not touched.
+    """
+    table, found = table.rstrip("/"), []
+    latest = time.time() * 1000 - grace.total_seconds() * 1000
+    for value, partition in sorted(publications.load(spark, table).items()):
+        if partition.changed > latest:
+            continue
+        folder = f"{table}/{column}={value}"
+        seen = {f"{VERSION}={v}" for v in partition.versions}
+        # a write that is not published yet is younger than the partition's last publication
+        old = [n for n, at in files.list_dirs(spark, folder).items() if n not in seen and at <= partition.changed]
+        own = [n for n in old if f"{folder}/{n}" in _made_here]
+        for name in own:
+            files.remove_folder(spark, f"{folder}/{name}")
+            _made_here.discard(f"{folder}/{name}")
+        if old:
+            found.append(Replaced(value, len(own), [f"{folder}/{n}" for n in old if n not in own]))
+    return found

@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from strata.plans import audits, catalog
+from strata.plans import audits, catalog, living_catalog
 from strata.plans.sql import catalog as catalog_sql
 from tests.helpers import assert_same, duck_rows
 
@@ -154,7 +154,7 @@ def test_relation_parsing_edge_cases(spark):
 
 def test_er_import(spark, sf01, odd):
     for source in (sf01, odd):
-        rows = catalog.run_er_export_import(spark, source).collect()
+        rows = living_catalog.run_er_export_import(spark, source).collect()
         assert rows, source
         for r in rows:
             assert r.table_name.startswith("ods_") and r.target.startswith("ods_")
@@ -162,7 +162,7 @@ def test_er_import(spark, sf01, odd):
 
 
 def test_upsert_replaces_entry(spark, sf01):
-    out = {r.table_name: r for r in catalog.run_catalog_upsert_built_table(spark, sf01).collect()}
+    out = {r.table_name: r for r in living_catalog.run_catalog_upsert_built_table(spark, sf01).collect()}
     wide = out["dwd_po_item_wide_df"]
     assert (wide.layer, wide.column_count, wide.upstream_count) == ("DWD", 14, 3)
     _, tabs = duck_rows(sf01, catalog_sql("catalog_tables"))
@@ -216,5 +216,5 @@ def _er_brute_force(source):
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_er_import_matches_brute_force(spark, request, folder):
     source = request.getfixturevalue(folder)
-    got = sorted(tuple(r) for r in catalog.run_er_export_import(spark, source).collect())
+    got = sorted(tuple(r) for r in living_catalog.run_er_export_import(spark, source).collect())
     assert got == _er_brute_force(source)

@@ -1,11 +1,13 @@
 """Source-quality profiles and skew-safe operators against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import quality as q
 from strata.plans import warehouse as wh
 from strata.plans.sql import load
 from strata.sources.range_extract import run_source_range_extract, slice_bounds
+from strata.sources.tables import read_table
 from tests.helpers import assert_same, duck_rows
 
 CASES = [
@@ -80,3 +82,10 @@ def test_consecutive_pairs_with_a_hot_group_over_many_partitions(spark):
     rows = sorted(((r.k, r.t, r.v) for r in df.collect()), key=lambda x: (x[0], x[1]))
     want = sorted((str(a[0]), str(a[2]), str(b[2])) for a, b in zip(rows, rows[1:]) if a[0] == b[0])
     assert got == want
+
+
+def test_mismatches_vanish_with_the_delivery_that_mends_them(spark, odd, tmp_path):
+    items, path = read_table(spark, odd, "po_order_item"), f"{tmp_path}/mismatch"
+    assert q.store_amount_mismatches(items, path).count() > 0
+    mended = items.withColumn("tax_included_amount", F.lit(None).cast("decimal(18,4)"))
+    assert q.store_amount_mismatches(mended, path).count() == 0

@@ -11,6 +11,7 @@ from strata.plans.raw import from_extracts, ods_path
 from strata.plans.sql import snapshots as snap_sql
 from strata.plans.sql import warehouse as ref_sql
 from strata.sources.schemas import schema_of
+from strata.sources.tables import read_table
 from strata.storage import tables
 from tests.helpers import assert_same, duck_rows
 
@@ -50,6 +51,18 @@ def test_backfill_resumes_with_missing_dates(spark, odd):
     assert_same(got, odd, snap_sql("snapshot_backfill"))
 
 
+def test_backfill_follows_late_orders(spark, odd, tmp_path):
+    orders, warehouse = read_table(spark, odd, "po_order"), f"{tmp_path}/warehouse"
+    orders.where("pt <= '2026-11-20'").write.parquet(f"{tmp_path}/po_order.parquet")
+    raw = from_extracts(spark, str(tmp_path))
+    ods.backfill_order_snapshots(raw, warehouse, "2026-11-01", "2026-11-30")
+    orders.where("pt > '2026-11-20'").write.mode("append").parquet(f"{tmp_path}/po_order.parquet")
+    ods.backfill_order_snapshots(raw, warehouse, "2026-11-01", "2026-11-30")
+    days = [dt.date(2026, 11, 1) + dt.timedelta(days=i) for i in range(30)]
+    got = ods.partition_summary(spark, ods.snapshot_path(warehouse), ods.ORDER_SNAPSHOT_SCHEMA, days)
+    assert_same(got, odd, snap_sql("snapshot_backfill"))
+
+
 def test_merge_day_by_day_in_any_order_equals_one_merge(spark, odd):
     warehouse = tempfile.mkdtemp(prefix="wh-")
     raw = from_extracts(spark, odd)

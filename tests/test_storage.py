@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from strata.operators.transforms import null_defaults
 from strata.plans import ods, quality
-from strata.storage import tables
+from strata.storage import files, publications, tables
 
 SCHEMA = StructType([StructField("_pt", DateType()), StructField("id", LongType())])
 
@@ -68,3 +68,51 @@ def test_difference_keeps_every_digit(spark):
     )
     row = quality.amount_mismatches(df).first()
     assert row.expected == Decimal("2.89576665") and row.difference == Decimal("2.10423335")
+
+
+def test_many_rewrites_leave_reads_short(spark, tmp_path):
+    table, day = f"{tmp_path}/t", dt.date(2026, 1, 1)
+    tables.write_partition(spark.range(1), table, "_pt", "2025-12-31")
+    tables.write_partition(spark.range(2), table, "_pt", day)
+    version = tables._current(spark, table)["2026-01-01"][0]
+    for _ in range(1000):
+        tables.publish(spark, table, [day], version)
+    epoch, _, own = publications._load(spark, table)
+    assert epoch >= 4 and len(own) < publications.LIMIT
+    assert rows(tables.read_table(spark, table, SCHEMA, "_pt")) == [("2025-12-31", 0), ("2026-01-01", 0), ("2026-01-01", 1)]
+
+
+def test_late_publication_counts_after_a_new_folder_began(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publications, "LIMIT", 3)
+    table = f"{tmp_path}/t"
+    for version in ("a", "b", "c"):
+        publications.publish(spark, table, ["2026-01-01"], version)
+    files.write_text(spark, f"{table}/_published/2026-01-02~000000000~late.", "")
+    publications.publish(spark, table, ["2026-01-01"], "+d")
+    found = {value: p.versions for value, p in publications.load(spark, table).items()}
+    assert found == {"2026-01-01": ("c", "d"), "2026-01-02": ("late",)}
+
+
+def test_added_rows_and_removal_of_replaced_versions(spark, tmp_path):
+    table, day, now = f"{tmp_path}/t", dt.date(2026, 1, 1), dt.timedelta(0)
+    tables.write_partition(spark.range(1), table, "_pt", day)
+    tables.write_partition(spark.range(2, 3), table, "_pt", day, add=True)
+    assert rows(tables.read_table(spark, table, SCHEMA, "_pt")) == [("2026-01-01", 0), ("2026-01-01", 2)]
+    assert tables.remove_replaced(spark, table, "_pt", now) == []
+    opened = tables.read_partition(spark, table, SCHEMA, "_pt", day)
+    tables.write_partition(spark.range(5, 6), table, "_pt", day)
+    spark.range(9).write.parquet(f"{table}/_pt=2026-01-01/_v=unfinished")
+    assert tables.remove_replaced(spark, table, "_pt") == [] and opened.count() == 2  # within the grace period
+    assert [(r.value, r.removed, r.left) for r in tables.remove_replaced(spark, table, "_pt", now)] == [("2026-01-01", 2, [])]
+    assert len(files.list_dirs(spark, f"{table}/_pt=2026-01-01")) == 2
+    tables.expire(spark, table, "_pt", dt.date(2026, 2, 1), 7)
+    assert tables.remove_replaced(spark, table, "_pt", now)[0].removed == 1
+
+
+def test_versions_of_earlier_runs_are_named_and_left(spark, tmp_path, monkeypatch):
+    table, day = f"{tmp_path}/t", dt.date(2026, 1, 1)
+    tables.write_partition(spark.range(1), table, "_pt", day)
+    monkeypatch.setattr(tables, "_made_here", set())
+    tables.write_partition(spark.range(2), table, "_pt", day)
+    found = tables.remove_replaced(spark, table, "_pt", dt.timedelta(0))
+    assert [r.removed for r in found] == [0] and files.exists(spark, found[0].left[0])
