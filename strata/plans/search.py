@@ -10,15 +10,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.operators.vectors import assign_lists, initial_centroids, list_radius, pivot_count, search, train_ivf
 from strata.functions.catalog_text import group_id
 from strata.plans.audits import lineage_closure
-from strata.plans.catalog import DEFAULT_DIM, _win, cards, hash_embedding
-from strata.sources.tables import read_table
-from strata.storage.state import StateTable
+from strata.plans.catalog import DEFAULT_DIM, _win, cards, hash_embedding, winning_files
+from strata.plans.living_catalog import CatalogStore
+from strata.sources.tables import read_table, table_path
+from strata.storage import files
+from strata.storage.state import StateSet
 
 KEY = ["request_id", "entity"]
 DEFAULT_K = 8
@@ -55,10 +57,11 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = DEFAULT_K) -> D
     scanned for a query when its lower bound can beat the query's current
     k-th distance, which keeps the result exact.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     n = vectors.count()
     c = initial_centroids(vectors.select("vec"), pivot_count(n))
     members = assign_lists(vectors, c).withColumnRenamed("id", "vector_id")
-    members = members.cache()
+    members = members.checkpoint()  # read by every round of the search
     radius = list_radius(members, len(c))
     return _result(search(queries, KEY, members.drop("distance"), c, radius, k, nprobe=1, exact=True))
 
@@ -77,15 +80,28 @@ def ivf_top_k(queries: DataFrame, centroids: np.ndarray, members: DataFrame, k:
     return _result(search(queries, KEY, members.drop("distance"), centroids, radius, k, nprobe, exact=False))
 
 
-def write_index(spark: SparkSession, warehouse: str, centroids: np.ndarray, members: DataFrame) -> None:
-    """Replace the stored index: centroids with list ids, vectors grouped by list id."""
+CENTROID_SCHEMA = "list_id int, centroid array<double>"
+LIST_SCHEMA = "vector_id bigint, table_name string, vec array<float>, list_id int, distance double"
+
+
+def ivf_store(spark: SparkSession, warehouse: str) -> StateSet:
+    return StateSet(spark, f"{warehouse}/index/ivf")
+
+
+def write_index(spark: SparkSession, warehouse: str, centroids: np.ndarray, members: DataFrame, about: dict | None = None) -> None:
+    """Replace the stored index, centroids and lists, as one change."""
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(centroids)]
-    spark.createDataFrame(rows, "list_id int, centroid array<double>").write.mode("overwrite").parquet(
-        f"{warehouse}/index/ivf_centroids"
-    )
     # Files hold contiguous ranges of lists, sorted, so Parquet statistics on list_id prune a probe's reads.
-    (members.repartitionByRange("list_id", "vector_id").sortWithinPartitions("list_id", "vector_id")
-        .write.mode("overwrite").parquet(f"{warehouse}/index/ivf_lists"))
+    lists = members.select("vector_id", "table_name", "vec", "list_id", "distance")
+    lists = lists.repartitionByRange("list_id", "vector_id").sortWithinPartitions("list_id", "vector_id")
+    ivf_store(spark, warehouse).commit({"centroids": spark.createDataFrame(rows, CENTROID_SCHEMA), "lists": lists}, about)
+
+
+def read_index(spark: SparkSession, warehouse: str) -> tuple[np.ndarray, DataFrame]:
+    """Centroids (at most ``nlist`` rows) and lists of the stored index."""
+    store = ivf_store(spark, warehouse)
+    centroids = store.read("centroids", StructType.fromDDL(CENTROID_SCHEMA)).orderBy("list_id").collect()
+    return np.array([r.centroid for r in centroids]), store.read("lists", StructType.fromDDL(LIST_SCHEMA))
 
 
 def hits(top: DataFrame) -> DataFrame:
@@ -217,21 +233,29 @@ def run_vector_top_k_exact(spark: SparkSession, source_dir: str, k: int = DEFAUL
     return exact_top_k(q, vectors, k)
 
 
-def run_ivf_list_training(spark: SparkSession, source_dir: str, nlist: int = DEFAULT_NLIST) -> DataFrame:
-    """Train the inverted lists and replace the stored index."""
+def refresh_ivf_index(spark: SparkSession, source_dir: str, nlist: int = DEFAULT_NLIST) -> str:
+    """Train the stored lists if the stored vectors changed since; returns the warehouse of the index."""
     wh = warehouse_for(spark, source_dir)
     ensure_checkpoint_dir(spark, f"{wh}/_checkpoints")
-    _, vectors = _queries_and_corpus(spark, source_dir)
-    c, members = ivf_index(vectors, nlist)
-    write_index(spark, wh, c, members)
-    return spark.read.parquet(f"{wh}/index/ivf_lists").select("vector_id", "list_id", "distance")
+    about = {"nlist": nlist, "vectors": files.fingerprint(spark, table_path(source_dir, "meta_vector"))}
+    if ivf_store(spark, wh).about() != about:
+        c, members = ivf_index(_queries_and_corpus(spark, source_dir)[1], nlist)
+        write_index(spark, wh, c, members, about)
+        members.unpersist()
+    return wh
+
+
+def run_ivf_list_training(spark: SparkSession, source_dir: str, nlist: int = DEFAULT_NLIST) -> DataFrame:
+    """The stored inverted lists of the catalog vectors."""
+    wh = refresh_ivf_index(spark, source_dir, nlist)
+    return read_index(spark, wh)[1].select("vector_id", "list_id", "distance")
 
 
 def run_ivf_search(spark: SparkSession, source_dir: str, k: int = DEFAULT_K, nprobe: int = DEFAULT_NPROBE,
                    nlist: int = DEFAULT_NLIST) -> DataFrame:
-    q, vectors = _queries_and_corpus(spark, source_dir)
-    c, members = ivf_index(vectors, nlist)
-    return ivf_top_k(q, c, members, k, nprobe)
+    """Approximate search in the stored lists; they are trained only when the vectors changed."""
+    c, members = read_index(spark, refresh_ivf_index(spark, source_dir, nlist))
+    return ivf_top_k(_queries_and_corpus(spark, source_dir)[0], c, members, k, nprobe)
 
 
 def run_sibling_expand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,21 +273,83 @@ def run_text_embedding(spark: SparkSession, source_dir: str, dim: int = DEFAULT_
     return embed_text(cards(_win(spark, source_dir)), "card", lambda: CharNgramModel(dim))
 
 
+# ---- the catalog's own index ----------------------------------------------------------
+
+VECTOR_SCHEMA = "id bigint, table_name string, layer string, `group` string, text string, embedding array<float>"
+Embedding = Callable[[DataFrame, str, str], DataFrame]
+
+
+def hashed(dim: int = DEFAULT_DIM) -> Embedding:
+    """The built-in text model: hashed tokens.  A model maps (rows, key column, text column) to (key, embedding)."""
+    return lambda rows, key, text: hash_embedding(rows, dim, key, text)
+
+
+def supplied(model_factory: Callable[[], Callable[[Sequence[str]], np.ndarray]]) -> Embedding:
+    """A Python text model, built once in each task, in the form that the index takes."""
+    return lambda rows, key, text: embed_text(rows.select(key, text), text, model_factory).select(key, "embedding")
+
+
+class CatalogIndex:
+    """One vector per catalog table, stored for later searches.
+
+    A refresh replaces the index as a whole, but embeds only tables that are new or
+    whose card changed; nothing is trained.  ``model`` names the text model, and
+    another name embeds every table anew.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, embed: Embedding, model: str):
+        self.store = StateSet(spark, f"{warehouse}/index/vectors")
+        self.embed, self.model = embed, model
+
+    def read(self) -> DataFrame:
+        return self.store.read("records", StructType.fromDDL(VECTOR_SCHEMA))
+
+    def refresh(self, win: DataFrame) -> DataFrame:
+        """Index the catalog rows ``win`` and return the stored records."""
+        wanted = cards(win).join(win.select("table_name", "layer", "group"), "table_name").withColumnRenamed("card", "text")
+        known = self.read().select("table_name", "text", "embedding")
+        if self.store.about().get("model") != self.model:
+            known = known.where(F.lit(False))
+        fresh = wanted.join(known, ["table_name", "text"], "left_anti")
+        vectors = self.embed(fresh.select("table_name", "text"), "table_name", "text")
+        vectors = vectors.unionByName(wanted.join(known, ["table_name", "text"]).select("table_name", "embedding"))
+        records = wanted.join(vectors, "table_name").select(
+            F.xxhash64("table_name").alias("id"), "table_name", "layer", "group", "text", F.col("embedding").cast("array<float>").alias("embedding")
+        )
+        self.store.commit({"records": records}, {"model": self.model})
+        return self.read()
+
+    def search(self, entities: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+        """The ``k`` tables nearest to each row of ``entities`` (``request_id, entity``) in the stored index."""
+        texts = entities.select("entity").distinct()
+        queries = entities.select(*KEY).distinct().join(self.embed(texts.withColumn("key", F.col("entity")), "key", "entity"), F.col("entity") == F.col("key"))
+        vectors = self.read().select(F.col("id").alias("vector_id"), "table_name", F.col("embedding").alias("vec"))
+        return exact_top_k(queries.select(*KEY, F.col("embedding").alias("qvec")), vectors, k).drop("vector_id")
+
+
+def run_catalog_text_search(spark: SparkSession, source_dir: str, embed: Embedding | None = None, model: str = f"hashed {DEFAULT_DIM}",
+                            k: int = DEFAULT_K, recorded: bool = False) -> DataFrame:
+    """Index the catalog with the caller's text model and find the tables for every search entity.
+
+    With ``recorded`` the index also holds the tables that jobs recorded in the stored catalog.
+    """
+    wh = warehouse_for(spark, source_dir)
+    ensure_checkpoint_dir(spark, f"{wh}/_checkpoints")
+    meta = read_table(spark, source_dir, "meta_table")
+    index = CatalogIndex(spark, wh, embed or hashed(), model)
+    index.refresh(CatalogStore(spark, wh).read(meta) if recorded else winning_files(meta))
+    return index.search(read_table(spark, source_dir, "search_request"), k)
+
+
 def run_catalog_index_refresh(spark: SparkSession, source_dir: str, dim: int = DEFAULT_DIM,
                               nlist: int = DEFAULT_NLIST) -> DataFrame:
-    """Rebuild the catalog's vector index: cards, embeddings, stored vectors and lists."""
+    """Bring the vectors of all catalog tables up to date and part them into inverted lists."""
     wh = warehouse_for(spark, source_dir)
     ensure_checkpoint_dir(spark, f"{wh}/_checkpoints")
-    win = _win(spark, source_dir)
-    vecs = hash_embedding(cards(win), dim).join(cards(win), "table_name").join(
-        win.select("table_name", "layer", "group"), "table_name"
-    )
-    records = vecs.select(
-        F.xxhash64("table_name").alias("id"), F.col("card").alias("text"),
-        F.to_json(F.struct("table_name", "layer", "group")).alias("metadata_json"), "embedding",
-    )
-    store = StateTable(spark, f"{wh}/index/vectors", records.schema)
-    stored = store.commit(records)
-    c, members = ivf_index(corpus(stored), nlist)
-    write_index(spark, wh, c, members)
-    return spark.read.parquet(f"{wh}/index/ivf_lists").select("vector_id", "table_name", "list_id", "distance")
+    stored = CatalogIndex(spark, wh, hashed(dim), f"hashed {dim}").refresh(_win(spark, source_dir))
+    vectors = stored.select(F.col("id").alias("vector_id"), "table_name", F.col("embedding").alias("vec"))
+    c, members = ivf_index(vectors, nlist)
+    catalog_lists = f"{wh}/catalog_lists"
+    write_index(spark, catalog_lists, c, members, {"nlist": nlist})
+    members.unpersist()
+    return read_index(spark, catalog_lists)[1].select("vector_id", "table_name", "list_id", "distance")

@@ -52,7 +52,10 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
     parts["order_item_increment"] = load("order_item_increment", bizdate=bizdate)
     parts["order_current_state"] = load("current_state", table="po_order", bizdate=bizdate)
     parts["order_item_current_state"] = load("current_state", table="po_order_item", bizdate=bizdate)
-    return parts[name]
+    groups = {n: load(n, bizdate=bizdate) for n in ("contract_wide", "settlement_wide", "receipts", "user_dimension")}
+    for report in ("contract_execution", "order_three_way_match", "order_lifecycle"):
+        parts[report] = load(report, bizdate=bizdate, po_item_wide=wide, ship_item_wide=ship, **groups)
+    return (parts | groups)[name]
 
 
 def snapshots(name: str, first="2026-11-01", last="2026-11-30", as_of="2026-11-30", days=7) -> str:

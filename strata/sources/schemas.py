@@ -50,6 +50,27 @@ SOURCE_DDL = {
         "return_status SMALLINT, create_time TIMESTAMP_NTZ, modify_time TIMESTAMP_NTZ, is_deleted TINYINT, "
         "pt DATE"
     ),
+    "ship_receipt": (
+        "id BIGINT, shipments_id BIGINT, order_id BIGINT, order_item_id BIGINT, purchaser_id BIGINT, "
+        "received_count DECIMAL(18,4), rejected_count DECIMAL(18,4), warehouse STRING, creator BIGINT, "
+        "receive_time TIMESTAMP_NTZ, create_time TIMESTAMP_NTZ, modify_time TIMESTAMP_NTZ, is_deleted TINYINT, pt DATE"
+    ),
+    "ct_contract": (
+        "id BIGINT, code STRING, name STRING, purchaser_id BIGINT, supplier_id BIGINT, status STRING, "
+        "amount DECIMAL(18,4), currency STRING, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, "
+        "items ARRAY<STRUCT<id: BIGINT, product_id: BIGINT, name: STRING, count: DECIMAL(18,4), "
+        "tax_included_price: DECIMAL(18,4)>>, creator BIGINT, remark STRING, create_time TIMESTAMP_NTZ, "
+        "modify_time TIMESTAMP_NTZ, version INT, is_deleted TINYINT, pt DATE"
+    ),
+    "fin_invoice": (
+        "id BIGINT, code STRING, order_id BIGINT, contract_id BIGINT, purchaser_id BIGINT, supplier_id BIGINT, "
+        "invoice_type SMALLINT, status STRING, amount DECIMAL(18,4), tax_amount DECIMAL(18,4), currency STRING, "
+        "invoice_time TIMESTAMP_NTZ, create_time TIMESTAMP_NTZ, modify_time TIMESTAMP_NTZ, is_deleted TINYINT, pt DATE"
+    ),
+    "fin_payment": (
+        "id BIGINT, invoice_id BIGINT, purchaser_id BIGINT, status STRING, amount DECIMAL(18,4), method STRING, "
+        "pay_time TIMESTAMP_NTZ, create_time TIMESTAMP_NTZ, modify_time TIMESTAMP_NTZ, is_deleted TINYINT, pt DATE"
+    ),
     "sys_user": (
         "id BIGINT, name STRING, user_code STRING, org_name STRING, mobile STRING, email STRING, "
         "is_deleted TINYINT, modify_time TIMESTAMP_NTZ"
@@ -81,6 +102,10 @@ GROUP_OF = {
     "po_item_detail": "po",
     "ship_header": "ship",
     "ship_item": "ship",
+    "ship_receipt": "ship",
+    "ct_contract": "ct",
+    "fin_invoice": "fin",
+    "fin_payment": "fin",
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "po_order", "po_order_info", "po_order_item", "po_item_detail", "ship_header", "ship_item", "sys_user",
-    "meta_table", "schema_column", "er_export", "meta_vector", "search_request",
+    "ship_receipt", "ct_contract", "fin_invoice", "fin_payment", "meta_table", "schema_column", "er_export", "meta_vector", "search_request",
 )
 
 

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from strata.plans import search
+from strata.plans import catalog, living_catalog, search
 from strata.plans.sql import search as search_sql
+from strata.sources.tables import read_table
 from tests.helpers import assert_same, duck_rows
 
 
@@ -126,3 +127,48 @@ def test_lineage_over_all_hops(spark, sf01):
     want = {x for x in one if x[2] != "lineage"} | {(req, t, "lineage") for req, t in extra if (req, t) not in taken}
     assert every == want
     assert {x for x in one if x[2] == "lineage"} <= every
+
+
+def test_text_search_finds_recorded_tables_and_embeds_only_changes(spark, odd, tmp_path):
+    meta = read_table(spark, odd, "meta_table")
+    store = living_catalog.CatalogStore(spark, str(tmp_path))
+    entities = spark.createDataFrame([(1, "zeppelin hangar"), (1, "zeppelin hangar"), (2, "ZEPPELIN hangar"), (3, "")], "request_id long, entity string")
+    seen = []
+
+    def embed(rows, key, text):
+        seen.append(rows.count())
+        return search.hashed(64)(rows, key, text)
+
+    index = search.CatalogIndex(spark, str(tmp_path), embed, "one")
+    tables = index.refresh(store.read(meta)).count()
+    entry = spark.createDataFrame([("b/z", "ads_zeppelin_hangar", "ADS", None, None, "zeppelin hangar report", None, None, [], None, None, None)], meta.schema)
+    store.record(entry)
+    assert index.refresh(store.read(meta)).count() == tables + 1
+    assert seen == [tables, 1]
+    found = index.search(entities, k=3).collect()
+    assert len(found) == 9 and {(r.table_name, r.request_id) for r in found if r.rank == 1 and r.request_id < 3} == {("ads_zeppelin_hangar", 1), ("ads_zeppelin_hangar", 2)}
+    model = search.CharNgramModel(16)
+    other = search.CatalogIndex(spark, str(tmp_path), search.supplied(lambda: model), "two")
+    assert {len(r.embedding) for r in other.refresh(store.read(meta)).collect()} == {16}
+
+
+def test_text_search_distances_equal_brute_force(spark, odd):
+    found = search.run_catalog_text_search(spark, odd).collect()
+    vectors = {r.table_name: np.array(r.embedding) for r in catalog.run_card_hash_embedding(spark, odd).collect()}
+    requests = {(r.request_id, r.entity) for r in read_table(spark, odd, "search_request").collect()}
+    texts = spark.createDataFrame([(e,) for e in sorted({e for _, e in requests})], "entity string").selectExpr("entity", "entity AS t")
+    queries = {r.entity: np.array(r.embedding) for r in catalog.hash_embedding(texts, key="entity", text="t").collect()}
+    got = {}
+    for r in found:
+        got.setdefault((r.request_id, r.entity), {})[r.rank] = r
+    assert set(got) == requests
+    for (_, entity), hits in got.items():
+        distances = sorted(np.linalg.norm(v - queries[entity]) for v in vectors.values())[:8]
+        assert np.allclose([hits[i + 1].distance for i in range(8)], distances, atol=1e-5)
+        assert all(abs(np.linalg.norm(vectors[h.table_name] - queries[entity]) - h.distance) < 1e-5 for h in hits.values())
+
+
+def test_search_trains_only_when_vectors_changed(spark, odd, monkeypatch):
+    search.run_ivf_search(spark, odd)
+    monkeypatch.setattr(search, "ivf_index", None)
+    assert search.run_ivf_search(spark, odd).count() > 0
