@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import next_day_start
@@ -49,3 +49,18 @@ def state_at_end_of(
     Rows changed after the day are ignored; late-extracted rows count.
     """
     return latest_per_key(df.where(F.col(time_col) < next_day_start(day)), keys, order)
+
+
+def states_over(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each record's states at the ends of the days ``first`` to ``last``, in one pass.
+
+    A row with ``from_day`` and ``to_day`` is the state for all days between them.  A
+    record is first cut to its last version per day, so the window over its versions
+    sees one row for each day on which it changed.
+    """
+    changed = df.where(F.col("modify_time") < next_day_start(last)).withColumn("change_day", F.to_date("modify_time"))
+    daily = latest_per_key(changed, ["id", "change_day"], ["modify_time"])
+    following = F.lead("change_day").over(Window.partitionBy("id").orderBy("change_day"))
+    spans = daily.withColumn("to_day", F.least(F.coalesce(F.date_sub(following, 1), F.lit(last)), F.lit(last)))
+    spans = spans.withColumn("from_day", F.greatest("change_day", F.lit(first))).drop("change_day")
+    return spans.where("from_day <= to_day")

@@ -4,49 +4,80 @@ source-tagged unions, top-N and key-value reports.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.latest import latest_per_key
 
-def wide_table(
-    root: str,
-    frames: Mapping[str, DataFrame],
-    relations: Sequence[tuple[str, str, str, str, str]],
-) -> DataFrame:
-    """Join a root table with every table reachable along many-to-one and one-to-one relations.
 
-    ``relations`` are (table, column, target, target_column, cardinality)
-    rows, typically the few catalog relations of one group.  Edges are
-    followed breadth-first from the root; each target is left-joined once,
-    so the root keeps its row count when target keys are unique.  Target
-    columns are prefixed with ``<target>__`` when their name is taken.
+class Relation(NamedTuple):
+    """A declared relation; ``cardinality`` names both sides in their order, e.g. ``1:n``."""
+
+    left: str
+    left_column: str
+    right: str
+    right_column: str
+    cardinality: str
+
+
+class Joined(NamedTuple):
+    """What a joined table adds to a wide table: its columns, as ``<prefix>_<column>``."""
+
+    prefix: str
+    columns: tuple[str, ...]
+
+
+def steps_to_one(relations: Sequence[Relation]) -> list[tuple[str, str, str, str]]:
+    """Relations turned into steps (table, column, target, target column) towards a side that is declared 1."""
+    steps = []
+    for r in relations:
+        left, _, right = re.sub(r"\s+", "", r.cardinality or "").partition(":")
+        if right == "1":
+            steps.append((r.left, r.left_column, r.right, r.right_column))
+        if left == "1":
+            steps.append((r.right, r.right_column, r.left, r.left_column))
+    return steps
+
+
+def join_order(root: str, relations: Sequence[Relation], tables: Collection[str]) -> list[tuple[str, str, str, str]]:
+    """The steps that reach each of ``tables`` from ``root`` by the fewest joins, nearest first."""
+    steps, placed, order = steps_to_one(relations), [root], []
+    for table in placed:  # grows while it is read
+        for step in steps:
+            if step[0] == table and step[2] in tables and step[2] not in placed:
+                placed.append(step[2])
+                order.append(step)
+    return order
+
+
+def wide_table(root: str, frames: Mapping[str, DataFrame], relations: Sequence[Relation], joined: Mapping[str, Joined],
+               newest: Sequence[str] = ("modify_time", "id")) -> DataFrame:
+    """Root rows with the columns of every table reachable without repeating them.
+
+    Relations are followed from the root, whichever side declares them, only towards a
+    side declared 1.  Where a target holds several rows of one key all the same, the one
+    with the greatest ``newest`` columns joins, so the root keeps its number of rows.
+    Root columns keep their names; rows without a match read null.
     """
-    usable = [r for r in relations if r[4] is not None and r[4].replace(" ", "") in ("n:1", "1:1")]
-    out = frames[root]
-    owner = {c: root for c in out.columns}
-    placed = {root: {c: c for c in out.columns}}
-    frontier = [root]
-    while frontier:
-        nxt = []
-        for table in frontier:
-            for src, col, target, target_col, _ in usable:
-                if src != table or target in placed or target not in frames or col is None or target_col is None:
-                    continue
-                right = frames[target]
-                names = {}
-                for c in right.columns:
-                    names[c] = c if c not in owner else f"{target}__{c}"
-                renamed = right.select(*[F.col(c).alias(names[c]) for c in right.columns])
-                left_col = F.col(placed[table][col])
-                out = out.join(renamed, left_col == F.col(names[target_col]), "left")
-                for c, n in names.items():
-                    owner[n] = target
-                placed[target] = names
-                nxt.append(target)
-        frontier = nxt
-    return out
+    order = join_order(root, relations, joined)
+    lost = set(joined) - {step[2] for step in order}
+    if lost:
+        raise ValueError(f"no relation leads from {root} to a single row of {sorted(lost)}")
+    out, own = frames[root], frames[root].columns
+    for table, column, target, target_column in order:
+        prefix, columns = joined[target]
+        onward = {step[1] for step in order if step[0] == target}  # keys of later joins
+        wanted = list(dict.fromkeys([target_column, *newest, *columns, *onward]))
+        rows = latest_per_key(frames[target].select(*wanted).where(F.col(target_column).isNotNull()), [target_column], [c for c in newest if c != target_column])
+        named = [F.col(target_column).alias("__key"), *[F.col(c).alias(f"{prefix}_{c}") for c in columns]]
+        named += [F.col(c).alias(f"__{target}.{c}") for c in onward]
+        left = F.col(column) if table == root else F.col(f"`__{table}.{column}`")
+        out = out.join(rows.select(*named), left == F.col("__key"), "left").drop("__key")
+    return out.select(*own, *[f"{prefix}_{c}" for prefix, columns in joined.values() for c in columns])
 
 
 def lookup_names(df: DataFrame, id_columns: Mapping[str, str], lookup: DataFrame, key: str = "id",

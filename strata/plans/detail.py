@@ -9,6 +9,8 @@ by tenant.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ from strata.functions.cleaning import (
     tenant_text,
     whole_quantity,
 )
-from strata.operators.latest import latest_per_key, state_at_end_of
+from strata.operators.latest import latest_per_key, state_at_end_of, states_over
+from strata.plans.ods import normal_type, type_normalize
 from strata.plans.raw import RawLayer
-from strata.sources.schemas import flat_schema
+from strata.sources.schemas import flat_schema, schema_of
 from strata.storage import tables
 
 PO_ITEM_WIDE = "dwd_po_item_wide_df"
@@ -60,6 +63,9 @@ PO_ITEM_WIDE_COMMENTS = {
 }
 PO_ITEM_WIDE_COMMENT = "订单行宽表: live order lines with their order header and product, one partition per business date"
 
+# Tables whose columns can be added to the order-line wide table, with their names in its joins.
+FIELD_TABLES = {"po_order_item": "l", "po_order": "o"}
+
 SHIP_INPUTS = ("ship_item", "ship_header")
 SHIP_ITEM_WIDE_SCHEMA = flat_schema(
     "_pt DATE, pur_id STRING, shipment_item_id BIGINT, shipments_id BIGINT, order_id BIGINT, order_item_id BIGINT, "
@@ -92,39 +98,44 @@ def po_item_wide(
     details: DataFrame,
     bizdate,
     users: DataFrame | None = None,
+    fields: Sequence[str] = (),
+    first=None,
 ) -> DataFrame:
-    """Order-line wide table for one business date.
+    """Order-line wide table for one business date, or for all dates from ``first`` to it in one pass.
 
-    With ``users`` the order creator's name is added as ``creator_name``.
+    With ``users`` the order creator's name is added as ``creator_name``.  ``fields``
+    are further columns of the line or the order, named ``<table>.<column>``; they keep
+    their values and take the warehouse's standard types.
     Joins are ordered so the line/product join reuses the partitioning of the
     two latest-version aggregates (both keyed by line id) and only the
     result is shuffled again, by order id, for the header join.
     """
     day = as_date(bizdate)
-    line = state_at_end_of(
-        items.select(
-            "id", "order_id", "purchaser_id", "supplier_id", "product_id",
-            "count", "tax_included_price", "is_deleted", "modify_time",
-        ),
-        day,
-    ).where(is_live())
-    order_cols = ["id", "purchaser_id", "status", "create_time", "is_deleted", "modify_time"]
-    if users is not None:
-        order_cols.append("creator")
-    order = state_at_end_of(orders.select(*order_cols), day).where(is_live())
+    more = {t: [f.partition(".")[2] for f in fields if f.startswith(f"{t}.")] for t in FIELD_TABLES}
+
+    def live(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        df = df.select(*dict.fromkeys(columns))
+        return (state_at_end_of(df, day) if first is None else states_over(df, as_date(first), day)).where(is_live())
+
+    line = live(items, ["id", "order_id", "purchaser_id", "supplier_id", "product_id", "count", "tax_included_price", "is_deleted", "modify_time",
+                        *more["po_order_item"]])
+    order = live(orders, ["id", "purchaser_id", "status", "create_time", "is_deleted", "modify_time", "creator", *more["po_order"]])
     product = latest_per_key(
         details.select("order_item_id", "modify_time", "id", "name", "materiel_category_name"),
         ["order_item_id"],
         ["modify_time", "id"],
     )
     l, p, o = line.alias("l"), product.alias("p"), order.alias("o")
-    joined = l.join(p, F.col("l.id") == F.col("p.order_item_id"), "left").join(
-        o, F.col("l.order_id") == F.col("o.id"), "inner"
-    )
+    same = F.col("l.order_id") == F.col("o.id")
+    pt = F.lit(day)
+    if first is not None:
+        same &= (F.col("l.from_day") <= F.col("o.to_day")) & (F.col("o.from_day") <= F.col("l.to_day"))
+        pt = F.explode(F.sequence(F.greatest("l.from_day", "o.from_day"), F.least("l.to_day", "o.to_day")))
+    joined = l.join(p, F.col("l.id") == F.col("p.order_item_id"), "left").join(o, same, "inner")
     quantity = whole_quantity(F.col("l.count"))
     status = norm_code(F.col("o.status"))
     cols = [
-        F.lit(day).alias("_pt"),
+        pt.alias("_pt"),
         tenant_text(F.col("l.purchaser_id"), F.col("o.purchaser_id")).alias("pur_id"),
         F.col("l.id").alias("order_item_id"),
         F.col("l.order_id").alias("order_id"),
@@ -143,7 +154,9 @@ def po_item_wide(
         u = users.select(F.col("id").alias("user_id"), F.col("name").alias("creator_name")).alias("u")
         joined = joined.join(u, F.col("o.creator") == F.col("u.user_id"), "left")
         cols.append(F.col("u.creator_name"))
-    return joined.select(*cols)
+    added = [F.col(f"{FIELD_TABLES[t]}.{c}").alias(field_column(f"{t}.{c}")) for t, names in more.items() for c in names]
+    wide = joined.select(*cols, *added)
+    return type_normalize(wide, keep=wide.columns[: len(cols)]) if added else wide
 
 
 def ship_item_wide(ship_items: DataFrame, ship_headers: DataFrame, bizdate) -> DataFrame:
@@ -189,54 +202,78 @@ def detail_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/dwd/{name}"
 
 
-def po_wide_schema(with_creator: bool) -> StructType:
-    schema = StructType(list(PO_ITEM_WIDE_SCHEMA.fields))
-    if with_creator:
-        schema = schema.add("creator_name", "string")
-    return schema
+def field_column(field: str) -> str:
+    """Column of the wide table that holds an added field."""
+    table, _, column = field.partition(".")
+    return f"{'item' if table == 'po_order_item' else table}_{column}"
+
 
+class PoWideColumns(NamedTuple):
+    """Columns that the stored order-line wide table has besides its own; every later build fills them too."""
 
-def build_po_item_wide(raw: RawLayer, warehouse: str, bizdate, *, with_creator: bool = False) -> DataFrame:
+    creator: bool = False
+    fields: tuple[str, ...] = ()
+
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str) -> PoWideColumns:
+        note = tables.table_note(spark, path)
+        return cls("creator_name" in note.get("columns", {}), tuple(note.get("fields", ())))
+
+    def inputs(self, raw: RawLayer) -> dict:
+        names = ["po_order_item", "po_order", "po_item_detail", *(["sys_user"] if self.creator else [])]
+        return raw.fingerprints(names) | ({"fields": list(self.fields)} if self.fields else {})
+
+    def schema(self) -> StructType:
+        schema = StructType(list(PO_ITEM_WIDE_SCHEMA.fields))
+        if self.creator:
+            schema = schema.add("creator_name", "string")
+        # a field belongs to the line or the order, whose declared types are known
+        for field in sorted(self.fields, key=lambda f: not f.startswith("po_order_item.")):
+            table, _, column = field.partition(".")
+            schema = schema.add(field_column(field), normal_type(schema_of(table)[column].dataType))
+        return schema
+
+    def comments(self) -> dict[str, str]:
+        own = {k: v for k, v in PO_ITEM_WIDE_COMMENTS.items() if k != "creator_name" or self.creator}
+        return own | {field_column(f): f"{f} as delivered" for f in self.fields}
+
+
+def build_po_item_wide(raw: RawLayer, warehouse: str, bizdate, *, with_creator: bool = False, fields: Sequence[str] = ()) -> DataFrame:
     """Overwrite partition ``_pt = bizdate`` of the order-line wide table and read it back.
 
-    Once the table has the creator's name, every later build fills it too.
+    The creator's name and further ``fields`` are added to the table first; older
+    partitions read them as null.
     """
     day = as_date(bizdate)
     path = detail_path(warehouse, PO_ITEM_WIDE)
-    with_creator = with_creator or _has_creator(raw.spark, path)
-    inputs = raw.fingerprints(po_inputs(with_creator))
-    users = raw.table("sys_user") if with_creator else None
+    has = PoWideColumns.stored(raw.spark, path)
+    has = PoWideColumns(has.creator or with_creator, tuple(dict.fromkeys([*has.fields, *fields])))
+    inputs = has.inputs(raw)
     wide = po_item_wide(
-        raw.table("po_order_item"), raw.table("po_order"), raw.table("po_item_detail"), day, users
+        raw.table("po_order_item"), raw.table("po_order"), raw.table("po_item_detail"), day,
+        raw.table("sys_user") if has.creator else None, has.fields,
     )
-    comments = {k: v for k, v in PO_ITEM_WIDE_COMMENTS.items() if k in wide.columns}
     tables.write_partition(
-        wide, path, "_pt", day, sort_by=("pur_id", "order_item_id"),
-        comment=PO_ITEM_WIDE_COMMENT, column_comments=comments,
+        wide, path, "_pt", day, sort_by=("pur_id", "order_item_id"), comment=PO_ITEM_WIDE_COMMENT, column_comments=has.comments(),
     )
+    if fields:
+        tables.add_to_note(raw.spark, path, fields=list(has.fields))
     tables.note_inputs(raw.spark, path, [day], inputs)
     return read_po_item_wide(raw.spark, warehouse, day)
 
 
-def po_inputs(with_creator: bool) -> list[str]:
-    return ["po_order_item", "po_order", "po_item_detail", *(["sys_user"] if with_creator else [])]
-
-
-def _has_creator(spark: SparkSession, path: str) -> bool:
-    return "creator_name" in tables.table_note(spark, path).get("columns", {})
-
-
-def current_po_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:
-    """The stored order-line wide table of a date, built only if missing or if its raw tables changed since."""
+def current_po_item_wide(raw: RawLayer, warehouse: str, bizdate, fields: Sequence[str] = ()) -> DataFrame:
+    """The stored order-line wide table of a date, built only if missing, without the fields, or older than its raw tables."""
     path = detail_path(warehouse, PO_ITEM_WIDE)
-    if tables.outdated(raw.spark, path, [as_date(bizdate)], raw.fingerprints(po_inputs(_has_creator(raw.spark, path)))):
-        return build_po_item_wide(raw, warehouse, bizdate)
+    has = PoWideColumns.stored(raw.spark, path)
+    if set(fields) - set(has.fields) or tables.outdated(raw.spark, path, [as_date(bizdate)], has.inputs(raw)):
+        return build_po_item_wide(raw, warehouse, bizdate, fields=fields)
     return read_po_item_wide(raw.spark, warehouse, bizdate)
 
 
 def read_po_item_wide(spark: SparkSession, warehouse: str, bizdate) -> DataFrame:
     path = detail_path(warehouse, PO_ITEM_WIDE)
-    return tables.read_partition(spark, path, po_wide_schema(_has_creator(spark, path)), "_pt", as_date(bizdate))
+    return tables.read_partition(spark, path, PoWideColumns.stored(spark, path).schema(), "_pt", as_date(bizdate))
 
 
 def build_ship_item_wide(raw: RawLayer, warehouse: str, bizdate) -> DataFrame:

@@ -15,10 +15,11 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
+    DataType,
     DecimalType,
     IntegerType,
     LongType,
@@ -30,7 +31,7 @@ from pyspark.sql.types import (
 
 from strata.config import as_date
 from strata.functions.cleaning import WAREHOUSE_DECIMAL, is_live, next_day_start, norm_code, tenant_text
-from strata.operators.latest import latest_per_key, state_at_end_of
+from strata.operators.latest import latest_per_key, state_at_end_of, states_over
 from strata.plans.raw import RawLayer, note_whole_load, ods_path
 from strata.sources.schemas import EXTRACT_TABLES, flat_schema, schema_of
 from strata.storage import tables
@@ -198,23 +199,9 @@ def order_full_snapshot(orders: DataFrame, day) -> DataFrame:
 
 
 def order_snapshots_for_range(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Full snapshots of every day in ``[first, last]`` computed in one pass.
-
-    Each order is first cut to its last version per calendar day (a
-    map-side-combined aggregate), so the per-order window below only sees
-    one row per change day.  A version is the state from its day until the
-    day before the next version; it is expanded over the days of the range
-    it covers.
-    """
-    v = orders.select(*SNAPSHOT_INPUT).where(F.col("modify_time") < next_day_start(last))
-    v = v.withColumn("change_day", F.to_date("modify_time"))
-    daily = latest_per_key(v, ["id", "change_day"], ["modify_time"])
-    w = Window.partitionBy("id").orderBy("change_day")
-    spans = daily.withColumn("next_day", F.lead("change_day").over(w))
-    start = F.greatest(F.col("change_day"), F.lit(first))
-    stop = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(last)), F.lit(last))
-    live = spans.where(is_live() & (start <= stop))
-    days = live.withColumn("_day", F.explode(F.sequence(start, stop)))
+    """Full snapshots of every day in ``[first, last]``, computed in one pass."""
+    live = states_over(orders.select(*SNAPSHOT_INPUT), first, last).where(is_live())
+    days = live.withColumn("_day", F.explode(F.sequence("from_day", "to_day")))
     return _snapshot_columns(days, F.col("_day"))
 
 
@@ -311,6 +298,13 @@ def surviving_partitions(spark: SparkSession, path: str, schema: StructType) ->
 
 # ---- type normalisation ---------------------------------------------------------
 
+def normal_type(t: DataType) -> DataType:
+    """The warehouse's standard type for a source column of type ``t``."""
+    if isinstance(t, (ByteType, ShortType, IntegerType)):
+        return LongType()
+    return DecimalType(30, 10) if isinstance(t, DecimalType) else t
+
+
 def type_normalize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast every column to the warehouse's standard types.
 

@@ -55,6 +55,7 @@ def warehouse(name: str, bizdate="2026-11-30", threshold=1000, categories=("手
     groups = {n: load(n, bizdate=bizdate) for n in ("contract_wide", "settlement_wide", "receipts", "user_dimension")}
     for report in ("contract_execution", "order_three_way_match", "order_lifecycle"):
         parts[report] = load(report, bizdate=bizdate, po_item_wide=wide, ship_item_wide=ship, **groups)
+    parts["planned_report"] = load("planned_report", bizdate=bizdate, po_item_wide=wide)
     return (parts | groups)[name]
 
 

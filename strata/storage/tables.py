@@ -121,6 +121,11 @@ def table_note(spark: SparkSession, table: str) -> dict:
     return files.read_json(spark, f"{table}/{NOTE}") or {}
 
 
+def add_to_note(spark: SparkSession, table: str, **facts) -> None:
+    """Keep facts about the table beside its comments."""
+    files.write_json(spark, f"{table}/{NOTE}", table_note(spark, table) | facts)
+
+
 def note_inputs(spark: SparkSession, table: str, values: Iterable, inputs: dict) -> None:
     """Remember what the current versions of the partitions ``values`` were built from."""
     current = _current(spark, table)
