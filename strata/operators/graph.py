@@ -69,6 +69,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _keep(spark, out, scratch)
 
 
+def layers_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, layer_number``: 1 without a target among the nodes, else one more than the greatest of its targets.
+
+    Nodes in a cycle, and those that lead to one, are left out.  Every round takes the
+    nodes away whose targets are all gone.
+    """
+    spark = nodes.sparkSession
+    scratch = Scratch(spark)
+    rest = scratch.cut(nodes.select("node").distinct())
+    among = edges.join(rest.select(F.col("node").alias("src")), "src", "left_semi").join(rest.select(F.col("node").alias("dst")), "dst", "left_semi")
+    open_edges = scratch.cut(among.select("src", "dst").distinct())
+    done, number = [], 0
+    while True:
+        number += 1
+        ready = scratch.cut(rest.join(open_edges.select(F.col("src").alias("node")), "node", "left_anti"))
+        if ready.isEmpty():
+            break
+        done.append(ready.withColumn("layer_number", F.lit(number)))
+        rest = scratch.cut(rest.join(ready, "node", "left_anti"))
+        open_edges = scratch.cut(open_edges.join(ready.select(F.col("node").alias("dst")), "dst", "left_anti").select("src", "dst"))
+    out = spark.createDataFrame([], nodes.select("node").schema.add("layer_number", "integer"))
+    for layer in done:
+        out = out.unionByName(layer)
+    return _keep(spark, out, scratch)
+
+
 def _keep(spark, out: DataFrame, scratch: Scratch) -> DataFrame:
     """Checkpoint the result reliably, then drop the run's scratch rounds."""
     kept = out.checkpoint()

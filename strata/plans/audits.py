@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.catalog_text import group_id
-from strata.operators.graph import connected_components, reachability
+from strata.operators.graph import connected_components, layers_of, reachability
 from strata.plans.catalog import _win, columns_list, lineage_list, relations_list
+from strata.plans.living_catalog import schema_drift
+from strata.sources.tables import read_table
 
 # Column types allowed in derived (non-raw) tables.
 STANDARD_TYPES = ("Date", "String", "Int32", "Int64", "DateTime", "Decimal(30,10)")
@@ -124,6 +126,48 @@ def lineage_closure(win: DataFrame, max_hops: int | None = None) -> DataFrame:
     return r.select(F.col("src").alias("table_name"), F.col("dst").alias("upstream"), "hops")
 
 
+def named_columns(win: DataFrame) -> DataFrame:
+    """``table_name, column_name`` of all columns with a name, each once."""
+    return columns_list(win).where("name is not null").select("table_name", F.col("name").alias("column_name")).distinct()
+
+
+def report_field_trace(win: DataFrame) -> DataFrame:
+    """For every report and every field that its upstreams offer: the nearest tables that have it, and whether the report has it too."""
+    layers = win.select("table_name", "layer")
+    reports = layers.where(F.col("layer").isin("DWS", "ADS")).select("table_name")
+    columns = named_columns(win)
+    upstreams = lineage_closure(win).join(reports, "table_name", "left_semi").where("table_name <> upstream")
+    offered = upstreams.join(columns.withColumnRenamed("table_name", "upstream"), "upstream")
+    nearest = offered.groupBy("table_name", "column_name").agg(F.min("hops").alias("hops"))
+    return (
+        offered.join(nearest, ["table_name", "column_name", "hops"])
+        .join(layers.select(F.col("table_name").alias("upstream"), F.col("layer").alias("upstream_layer")), "upstream")
+        .join(columns.withColumn("own", F.lit(True)), ["table_name", "column_name"], "left")
+        .select("table_name", "column_name", "upstream", "upstream_layer", "hops", F.col("own").isNotNull().alias("in_report"))
+    )
+
+
+def change_impact(win: DataFrame, drift: DataFrame) -> DataFrame:
+    """Tables that lost or retyped source columns can break, their columns at risk, and the wave in which to repair them."""
+    columns = named_columns(win)
+    removed = drift.where("change = 'table_removed'").select("table_name")
+    lost = drift.where(F.col("change").isin("column_removed", "type_changed")).select("table_name", "column_name")
+    changed = removed.union(lost.select("table_name")).distinct().withColumnRenamed("table_name", "upstream")
+    lost = lost.union(removed.join(columns, "table_name").select("table_name", "column_name")).distinct()
+    layers = win.select("table_name", "layer")
+    hit = lineage_closure(win).join(changed, "upstream", "left_semi").join(layers, "table_name", "left_semi").select("table_name", "upstream")
+    risky = hit.join(lost.withColumnRenamed("table_name", "upstream"), "upstream").select("table_name", "column_name")
+    risky = risky.join(columns, ["table_name", "column_name"], "left_semi").groupBy("table_name").agg(
+        F.array_sort(F.collect_set("column_name")).alias("columns_at_risk"))
+    counts = hit.groupBy("table_name").agg(F.count_distinct("upstream").alias("changed_upstreams"))
+    direct = lineage_list(win).select(F.col("table_name").alias("src"), F.col("upstream").alias("dst"))
+    waves = layers_of(counts.select(F.col("table_name").alias("node")), direct)
+    return layers.join(counts, "table_name").join(risky, "table_name", "left").join(waves.withColumnRenamed("node", "table_name"), "table_name", "left").select(
+        "table_name", "layer", "changed_upstreams", F.coalesce("columns_at_risk", F.array().cast("array<string>")).alias("columns_at_risk"),
+        F.col("layer_number").alias("wave"),
+    )
+
+
 def wide_table_reach(win: DataFrame) -> DataFrame:
     """Tables reachable from each catalog table along many-to-one and one-to-one relations."""
     rel = relations_list(win)
@@ -176,3 +220,13 @@ def run_catalog_relation_components(spark: SparkSession, source_dir: str) -> Dat
     return relation_components(_win(spark, source_dir))
 
 
+
+
+def run_report_field_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_field_trace(_win(spark, source_dir))
+
+
+def run_source_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the differences between the catalog and the live column listings can break."""
+    win = _win(spark, source_dir)
+    return change_impact(win, schema_drift(win, read_table(spark, source_dir, "schema_column")))

@@ -151,28 +151,22 @@ def relation_audit(reduced: dict[str, DataFrame], relations=DECLARED_RELATIONS)
     """
     frames = []
     for lt, lk, rt, rk, card in relations:
-        left, right = reduced[lt], reduced[rt]
-        lc = left.where(F.col(lk).isNotNull()).groupBy(F.col(lk).alias("k")).agg(F.count(F.lit(1)).alias("ln"))
-        rc = right.where(F.col(rk).isNotNull()).groupBy(F.col(rk).alias("k")).agg(F.count(F.lit(1)).alias("rn"))
-        both = lc.join(rc, "k", "full_outer")
-        stats = both.agg(
-            F.count_if(F.col("ln") > 1).alias("left_dup_keys"),
-            F.count_if(F.col("rn") > 1).alias("right_dup_keys"),
-            F.count_if(F.col("ln").isNotNull() & F.col("rn").isNull()).alias("left_orphan_keys"),
-            F.count_if(F.col("rn").isNotNull() & F.col("ln").isNull()).alias("right_orphan_keys"),
-            F.coalesce(F.sum(F.col("ln") * F.col("rn")), F.lit(0)).cast("bigint").alias("join_rows"),
+        lc = reduced[lt].groupBy(F.col(lk).alias("k")).agg(F.count(F.lit(1)).alias("ln"))
+        rc = reduced[rt].groupBy(F.col(rk).alias("k")).agg(F.count(F.lit(1)).alias("rn"))
+        key = F.col("k").isNotNull()  # null keys count as rows, and match nothing
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+        stats = lc.join(rc, "k", "full_outer").agg(
+            total("ln").alias("left_rows"), total("rn").alias("right_rows"),
+            total(F.when(~key, F.col("rn"))).alias("right_null_keys"),
+            F.count_if(key & (F.col("ln") > 1)).alias("left_dup_keys"),
+            F.count_if(key & (F.col("rn") > 1)).alias("right_dup_keys"),
+            F.count_if(key & F.col("rn").isNull()).alias("left_orphan_keys"),
+            F.count_if(key & F.col("ln").isNull()).alias("right_orphan_keys"),
+            total(F.col("ln") * F.col("rn")).alias("join_rows"),
         )
-        left_rows = left.agg(F.count(F.lit(1))).scalar()
-        right_rows = right.agg(F.count(F.lit(1))).scalar()
-        right_nulls = right.agg(F.count_if(F.col(rk).isNull())).scalar()
         left_one, right_one = card.split(":")[0] == "1", card.split(":")[1] == "1"
         holds = (F.lit(not left_one) | (F.col("left_dup_keys") == 0)) & (F.lit(not right_one) | (F.col("right_dup_keys") == 0))
-        frames.append(stats.select(
-            F.lit(f"{lt}.{lk} = {rt}.{rk}").alias("relation"), F.lit(card).alias("declared"),
-            left_rows.alias("left_rows"), right_rows.alias("right_rows"), right_nulls.alias("right_null_keys"),
-            "left_dup_keys", "right_dup_keys", "left_orphan_keys", "right_orphan_keys", "join_rows",
-            holds.alias("holds"),
-        ))
+        frames.append(stats.select(F.lit(f"{lt}.{lk} = {rt}.{rk}").alias("relation"), F.lit(card).alias("declared"), "*", holds.alias("holds")))
     return _union(frames)
 
 
@@ -257,7 +251,12 @@ def run_orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_join_cardinality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    reduced = {n: latest_per_key(df, ["id"], ["modify_time"]) for n, df in _all(spark, source_dir).items()}
+    keys = {t: ["id", "modify_time"] for t in EXTRACT_TABLES}
+    for left, left_key, right, right_key, _ in DECLARED_RELATIONS:
+        keys[left].append(left_key)
+        keys[right].append(right_key)
+    # only ids and keys travel
+    reduced = {n: latest_per_key(df.select(*dict.fromkeys(keys[n])), ["id"], ["modify_time"]) for n, df in _all(spark, source_dir).items()}
     return relation_audit(reduced)
 
 

@@ -268,6 +268,29 @@ def run_snapshot_ttl_expire(spark: SparkSession, source_dir: str, as_of=SNAPSHOT
     return ods.surviving_partitions(spark, path, ods.ORDER_SNAPSHOT_SCHEMA)
 
 
+def clean_up(spark: SparkSession, warehouse: str, grace: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Remove replaced versions from all dated tables of the warehouse and report each partition that had some.
+
+    ``removed`` counts versions that this process had written and took away;
+    ``left`` names the folders of earlier runs, for the storage's own clean-up.
+    """
+    rows = []
+    for layer in ("ods", "dim", "dwd", "dws", "ads", "validation"):
+        for name in sorted(files.list_dirs(spark, f"{warehouse}/{layer}")):
+            column = "pt" if layer == "ods" else "_pt"
+            rows += [(name, *r) for r in tables.remove_replaced(spark, f"{warehouse}/{layer}/{name}", column, grace)]
+    return spark.createDataFrame(rows, "table_name string, partition string, removed int, left array<string>")
+
+
+def run_stored_version_cleanup(spark: SparkSession, source_dir: str, days: int = ods.RETENTION_DAYS) -> DataFrame:
+    """Nightly upkeep of the order snapshots: write the last days again, which late orders changed, and remove what that replaced."""
+    raw, wh = _setup(spark, source_dir)
+    ods.backfill_order_snapshots(raw, wh, SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    for i in range(days):
+        ods.write_order_snapshot(raw, wh, SNAPSHOT_LAST - dt.timedelta(days=i))
+    return clean_up(spark, wh, dt.timedelta(0))
+
+
 def run_ods_type_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line extract cast to warehouse types, business keys kept."""
     return ods.type_normalize(read_table(spark, source_dir, "po_order_item"), keep=("id", "order_id"))
