@@ -40,3 +40,22 @@ def test_mined_tokens_block_unknown_hosts(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge(pages, RULES, least_support=0.1).collect()}
     assert got[120] == (None, "block") and got[121] == (None, "allow")
+
+
+def test_rules_own_tokens_condemn_nobody(spark):
+    urls = [f"http://www.shop{i}.example.com/de/{i}" for i in range(100)]  # the only labelled .com pages, all blocked
+    urls += [f"http://www.shop{i}.example.org/fr/{i}" for i in range(100)]
+    urls += ["http://www.shop.example.com/en/1", "http://other.com/news"]
+    got = url_rules.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES).collect()
+    assert {r.page_id: r.verdict for r in got if r.page_id >= 200} == {200: "allow", 201: "allow"}
+
+
+def test_mined_rules_hold_on_unseen_addresses(spark):
+    # made-up addresses: 'casino' always goes with blocked ones, 'daily' with four in five
+    rows = [("net" if i % 5 else "org", "casino" if i % 5 and i % 2 else "daily", i) for i in range(1000)]
+    places = [(f"{word}{i}.{host}", f"/{word}/{i}", [f"path:{word}", f"path:{i}xx"], "block" if host == "net" else "allow") for host, word, i in rows]
+    labelled = spark.createDataFrame(places, "host string, path string, tokens array<string>, verdict string")
+    rules = url_rules.proven_rules(labelled, 0.002, 0.9, 20)
+    assert [r.tokens for r in rules.collect()] == [["path:casino"]]
+    judged = url_rules.matches(labelled, rules).collect()
+    assert len(judged) == 400 and all(r.verdict == "block" for r in judged)
