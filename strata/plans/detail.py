@@ -9,6 +9,7 @@ by tenant.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from strata.functions.cleaning import (
     decode,
     is_live,
     line_amount,
+    next_day_start,
     norm_code,
     tax_rate,
     tenant_text,
@@ -35,6 +37,7 @@ from strata.plans.ods import normal_type, type_normalize
 from strata.plans.raw import RawLayer
 from strata.sources.schemas import flat_schema, schema_of
 from strata.storage import tables
+from strata.storage.scratch import Scratch
 
 PO_ITEM_WIDE = "dwd_po_item_wide_df"
 SHIP_ITEM_WIDE = "dwd_ship_item_wide_df"
@@ -66,6 +69,7 @@ PO_ITEM_WIDE_COMMENT = "订单行宽表: live order lines with their order heade
 # Tables whose columns can be added to the order-line wide table, with their names in its joins.
 FIELD_TABLES = {"po_order_item": "l", "po_order": "o"}
 
+PO_INPUTS = ("po_order_item", "po_order", "po_item_detail")
 SHIP_INPUTS = ("ship_item", "ship_header")
 SHIP_ITEM_WIDE_SCHEMA = flat_schema(
     "_pt DATE, pur_id STRING, shipment_item_id BIGINT, shipments_id BIGINT, order_id BIGINT, order_item_id BIGINT, "
@@ -220,7 +224,7 @@ class PoWideColumns(NamedTuple):
         return cls("creator_name" in note.get("columns", {}), tuple(note.get("fields", ())))
 
     def inputs(self, raw: RawLayer) -> dict:
-        names = ["po_order_item", "po_order", "po_item_detail", *(["sys_user"] if self.creator else [])]
+        names = [*PO_INPUTS, *(["sys_user"] if self.creator else [])]
         return raw.fingerprints(names) | ({"fields": list(self.fields)} if self.fields else {})
 
     def schema(self) -> StructType:
@@ -248,20 +252,52 @@ def build_po_item_wide(raw: RawLayer, warehouse: str, bizdate, *, with_creator:
     path = detail_path(warehouse, PO_ITEM_WIDE)
     has = PoWideColumns.stored(raw.spark, path)
     has = PoWideColumns(has.creator or with_creator, tuple(dict.fromkeys([*has.fields, *fields])))
-    inputs = has.inputs(raw)
-    wide = po_item_wide(
-        raw.table("po_order_item"), raw.table("po_order"), raw.table("po_item_detail"), day,
-        raw.table("sys_user") if has.creator else None, has.fields,
-    )
-    tables.write_partition(
-        wide, path, "_pt", day, sort_by=("pur_id", "order_item_id"), comment=PO_ITEM_WIDE_COMMENT, column_comments=has.comments(),
-    )
+    inputs, deliveries = has.inputs(raw), raw.deliveries(PO_INPUTS)
+    with Scratch(raw.spark) as scratch:
+        wide = _advanced(raw, path, day, has, deliveries, scratch)
+        if wide is None:
+            users = raw.table("sys_user") if has.creator else None
+            wide = po_item_wide(*[raw.table(t) for t in PO_INPUTS], day, users, has.fields)
+        tables.write_partition(
+            wide, path, "_pt", day, sort_by=("pur_id", "order_item_id"), comment=PO_ITEM_WIDE_COMMENT, column_comments=has.comments(),
+        )
     if fields:
         tables.add_to_note(raw.spark, path, fields=list(has.fields))
-    tables.note_inputs(raw.spark, path, [day], inputs)
+    tables.note_inputs(raw.spark, path, [day], inputs, deliveries=deliveries)
     return read_po_item_wide(raw.spark, warehouse, day)
 
 
+def _advanced(raw: RawLayer, path: str, day: dt.date, has: PoWideColumns, deliveries: dict, scratch: Scratch) -> DataFrame | None:
+    """The rows of ``day`` from the stored partition of an earlier date and what changed since.
+
+    A line is computed anew if it, its order or its product changed after the earlier
+    date or came with an extract loaded since; all other rows are taken over.  None if
+    no earlier partition can serve: it must have the same columns, and the extracts that
+    it was built from must still be loaded as they were.
+    """
+    if has.creator or not deliveries:  # users carry no change dates
+        return None
+    for value in sorted((v for v in tables.versions(raw.spark, path) if v < day.isoformat()), reverse=True):
+        built = tables.built_from(raw.spark, path, value)
+        before = built.get("deliveries")
+        if before and built["inputs"].get("fields", []) == list(has.fields) and all(before[t].items() <= deliveries[t].items() for t in PO_INPUTS):
+            break
+    else:
+        return None
+    items, orders, details = (raw.table(t) for t in PO_INPUTS)
+    new = {t: F.col("pt").isin([as_date(d) for d in deliveries[t].keys() - before[t].keys()]) for t in PO_INPUTS}
+    since = (F.col("modify_time") >= next_day_start(as_date(value))) & (F.col("modify_time") < next_day_start(day))
+    moved = orders.where(new["po_order"] | since).select(F.col("id").alias("order_id")).distinct()
+    lines = items.where(new["po_order_item"] | since).select("id").union(items.join(moved, "order_id", "left_semi").select("id"))
+    lines = scratch.cut(lines.union(details.where(new["po_item_detail"]).select("order_item_id")).where("id is not null").distinct())
+    items = scratch.cut(items.join(lines, "id", "left_semi"))
+    orders = orders.join(items.select(F.col("order_id").alias("id")).distinct(), "id", "left_semi")
+    keys = lines.withColumnRenamed("id", "order_item_id")
+    changed = po_item_wide(items, orders, details.join(keys, "order_item_id", "left_semi"), day, None, has.fields)
+    same = tables.read_partition(raw.spark, path, has.schema(), "_pt", value).join(keys, "order_item_id", "left_anti")
+    return same.withColumn("_pt", F.lit(day)).select(*changed.columns).unionByName(changed)
+
+
 def current_po_item_wide(raw: RawLayer, warehouse: str, bizdate, fields: Sequence[str] = ()) -> DataFrame:
     """The stored order-line wide table of a date, built only if missing, without the fields, or older than its raw tables."""
     path = detail_path(warehouse, PO_ITEM_WIDE)

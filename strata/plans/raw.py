@@ -31,6 +31,10 @@ class RawLayer:
             raise ValueError(f"no source for {name}")
         return read_table(self.spark, self.source_dir, name)
 
+    def deliveries(self, names: Sequence[str]) -> dict[str, dict[str, list[str]]]:
+        """For each table of the raw layer the loaded extract dates with their versions; nothing for plain extracts."""
+        return {n: tables.versions(self.spark, ods_path(self.warehouse, n)) for n in names} if self.warehouse else {}
+
     def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
         """For each table a value that changes when its rows are delivered or loaded again.
 

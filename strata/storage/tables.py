@@ -48,6 +48,11 @@ def _current(spark: SparkSession, table: str) -> dict[str, tuple[str, ...]]:
     return {value: p.versions for value, p in publications.load(spark, table).items() if p.versions}
 
 
+def versions(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """For each partition the versions that it consists of now."""
+    return {value: list(names) for value, names in _current(spark, table).items()}
+
+
 def stamp(spark: SparkSession, table: str) -> str:
     """A value that changes when readers see other rows of the table."""
     return hashlib.sha256(repr(sorted(_current(spark, table).items())).encode("utf-8")).hexdigest()
@@ -126,22 +131,23 @@ def add_to_note(spark: SparkSession, table: str, **facts) -> None:
     files.write_json(spark, f"{table}/{NOTE}", table_note(spark, table) | facts)
 
 
-def note_inputs(spark: SparkSession, table: str, values: Iterable, inputs: dict) -> None:
-    """Remember what the current versions of the partitions ``values`` were built from."""
+def note_inputs(spark: SparkSession, table: str, values: Iterable, inputs: dict, **more) -> None:
+    """Remember what the current versions of the partitions ``values`` were built from, and ``more`` about them."""
     current = _current(spark, table)
     for value in map(_value, values):
-        files.write_json(spark, f"{table}/_built/{value}.json", {"version": list(current[value]), "inputs": inputs})
+        files.write_json(spark, f"{table}/_built/{value}.json", {"version": list(current[value]), "inputs": inputs} | more)
 
 
-def outdated(spark: SparkSession, table: str, values: Iterable, inputs: dict) -> list:
-    """Those of the partitions ``values`` that are missing or were not built from exactly these inputs."""
-    current = _current(spark, table)
+def built_from(spark: SparkSession, table: str, value) -> dict:
+    """What was noted about the current version of a partition; empty if nothing was."""
+    versions = _current(spark, table).get(_value(value))
+    built = files.read_json(spark, f"{table}/_built/{_value(value)}.json") if versions else None
+    return built if built and built["version"] == list(versions) else {}
 
-    def is_built(value: str) -> bool:
-        wanted = {"version": list(current.get(value, ())), "inputs": inputs}
-        return value in current and files.read_json(spark, f"{table}/_built/{value}.json") == wanted
 
-    return [value for value in values if not is_built(_value(value))]
+def outdated(spark: SparkSession, table: str, values: Iterable, inputs: dict) -> list:
+    """Those of the partitions ``values`` that are missing or were not built from exactly these inputs."""
+    return [value for value in values if built_from(spark, table, value).get("inputs") != inputs]
 
 
 def partitions(spark: SparkSession, table: str, column: str) -> list[str]:

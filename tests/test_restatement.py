@@ -1,11 +1,11 @@
-"""Late rows: every past date equals its full build, before and after the extract day."""
+"""Late rows and daily changes: every date equals its full build, however it was reached."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.plans import detail, reports, restatement
-from strata.plans.raw import from_extracts
+from strata.plans import detail, ods, reports, restatement
+from strata.plans.raw import RawLayer, from_extracts
 from strata.storage import tables
 
 NAMES = ("po_order_item", "po_order", "po_item_detail")
@@ -42,3 +42,36 @@ def test_restatement_equals_full_builds(spark, odd, tmp_path):
     wide = detail.po_columns(detail.read_po_item_wide(spark, warehouse, days[-1]))
     sales = reports.category_sales(wide, reports.DEFAULT_THRESHOLD)
     assert tables.read_partition(spark, report, sales.schema, "_pt", days[-1]).exceptAll(sales).isEmpty()
+
+
+def test_days_built_from_earlier_ones_equal_full_builds(spark, odd, tmp_path, monkeypatch):
+    extracts, warehouse = from_extracts(spark, odd), str(tmp_path)
+    raw = RawLayer(spark, source_dir=odd, warehouse=warehouse)
+    advanced, taken = detail._advanced, []
+
+    def watched(*args):
+        wide = advanced(*args)
+        taken.append(wide is not None)
+        return wide
+
+    monkeypatch.setattr(detail, "_advanced", watched)
+
+    def load(first, last):
+        days = [dt.date(2026, 11, first) + dt.timedelta(days=i) for i in range(last - first + 1)]
+        for table in NAMES:
+            ods.load_extract_days(extracts, warehouse, table, days)
+
+    def check(day):
+        got = detail.po_columns(detail.build_po_item_wide(raw, warehouse, day))
+        full = detail.po_item_wide(*[raw.table(t) for t in NAMES], day)
+        assert got.count() > 0 and got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+
+    load(1, 12)
+    check("2026-11-10")
+    load(13, 22)  # brings late rows of earlier dates too
+    for day in ("2026-11-20", "2026-11-15", "2026-11-10", "2026-11-21"):
+        check(day)
+    assert taken == [False, True, True, False, True]
+    ods.load_extract_days(extracts, warehouse, "po_order", [dt.date(2026, 11, 5)])  # loaded again: no earlier date can serve
+    check("2026-11-22")
+    assert not taken[-1]
