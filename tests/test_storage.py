@@ -70,15 +70,16 @@ def test_difference_keeps_every_digit(spark):
     assert row.expected == Decimal("2.89576665") and row.difference == Decimal("2.10423335")
 
 
-def test_many_rewrites_leave_reads_short(spark, tmp_path):
+def test_many_rewrites_leave_reads_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publications, "LIMIT", 5)
     table, day = f"{tmp_path}/t", dt.date(2026, 1, 1)
     tables.write_partition(spark.range(1), table, "_pt", "2025-12-31")
     tables.write_partition(spark.range(2), table, "_pt", day)
-    version = tables._current(spark, table)["2026-01-01"][0]
-    for _ in range(1000):
+    version = tables.versions(spark, table)["2026-01-01"][0]
+    for _ in range(100):
         tables.publish(spark, table, [day], version)
     epoch, _, own = publications._load(spark, table)
-    assert epoch >= 4 and len(own) < publications.LIMIT
+    assert epoch == 20 and len(own) < publications.LIMIT
     assert rows(tables.read_table(spark, table, SCHEMA, "_pt")) == [("2025-12-31", 0), ("2026-01-01", 0), ("2026-01-01", 1)]
 
 
