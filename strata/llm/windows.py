@@ -20,7 +20,10 @@ windows with one anchor.  Segments travel instead of windows:
 The number of shards follows the amount of content, so a shard keeps its size.  An
 anchor inside a very frequent phrase can have more content than a shard takes.  The
 windows of such an anchor are told apart by their second-smallest run as well, and
-where that is not enough, each travels by the hash of its whole content.
+where that is not enough, each travels by two hashes of its whole content.
+
+A text is known by a 128-bit hash of its bytes, and a segment by its anchor and the
+hash of its content, so different texts and segments stay apart at any corpus size.
 """
 
 from __future__ import annotations
@@ -119,19 +122,44 @@ def split_segments(units: np.ndarray, u: Units, crowded: list[np.ndarray]) -> tu
     return tuple(map(np.concatenate, zip(*parts)))
 
 
+def text_key(text: bytes) -> bytes:
+    """What stands for a text in joins."""
+    return xxhash.xxh3_128_digest(text)
+
+
 def compressed(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, text``: texts as compressed bytes with a hash that stands for them in joins."""
+    """``row, doc_id, text``: texts as compressed bytes with the key that stands for them in joins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
-            rows = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), batch.column("doc_id").cast(pa.int64()), pa.array(map(press, texts), pa.binary())], ["row", "doc_id", "text"]
-            )
+            columns = [pa.array(map(text_key, texts), pa.binary()), batch.column("doc_id").cast(pa.int64()), pa.array(map(press, texts), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "row binary, doc_id bigint, text binary")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "row bigint, doc_id bigint, text binary")
+
+def different_texts(docs: DataFrame) -> DataFrame:
+    """``row, text`` as ``compressed`` gives them, with each text at most once from each partition.
+
+    Copies leave before the shuffle, so a text that very many rows share doesn't fill one task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        seen: set[bytes] = set()
+        for batch in batches:
+            new = {}
+            for t in batch.column("text"):
+                text = (t.as_py() or "").encode()
+                key = text_key(text)
+                if key not in seen:
+                    seen.add(key)
+                    new[key] = press(text)
+            yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.binary()), pa.array(new.values(), pa.binary())], ["row", "text"])
+
+    return docs.select("text").mapInArrow(run, "row binary, text binary")
 
 
 def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]]) -> DataFrame:
@@ -146,7 +174,8 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+            rows: list[bytes] = []
+            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
             for value in batch.column("text"):
                 text = (value.as_py() or "").encode()
                 units = u.split(text)
@@ -156,17 +185,19 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
                 raw, size = memoryview(units.tobytes()), units.itemsize
                 ends = (first + runs + u.window - 1) * size
                 digest = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip((first * size).tolist(), ends.tolist())]
-                row = np.full(len(first), xxhash.xxh3_64_intdigest(text), dtype=np.uint64).view(np.int64)
+                if len(crowded) > 1:  # single windows, whose second hash takes the place of the anchor
+                    least = [xxhash.xxh3_64_intdigest(raw[a:b], seed=1) for a, b in zip((first * size).tolist(), ends.tolist())]
+                    least = np.array(least, dtype=np.uint64).view(np.int64)
                 digest = np.array(digest, dtype=np.uint64).view(np.int64)
-                if len(crowded) > 1:
-                    least = digest  # single windows
-                for column, x in zip(columns, (row, first.astype(np.int32), runs.astype(np.int32), least, digest, places)):
+                rows += [text_key(text)] * len(first)
+                for column, x in zip(columns, (first.astype(np.int32), runs.astype(np.int32), least, digest, places)):
                     column.append(x)
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["row", "first", "windows", "anchor", "digest", "places"])
+            if rows:
+                values = [pa.array(rows, pa.binary()), *(pa.array(np.concatenate(c)) for c in columns)]
+                yield pa.RecordBatch.from_arrays(values, ["row", "first", "windows", "anchor", "digest", "places"])
 
     def candidates() -> DataFrame:
-        pieces = stored(docs.select("text").mapInArrow(cut, "row bigint, first int, windows int, anchor bigint, digest bigint, places int"))
+        pieces = stored(docs.select("text").mapInArrow(cut, "row binary, first int, windows int, anchor bigint, digest bigint, places int"))
         # Stored, so that the join below reads both sides straight from a shuffle and Spark can split a frequent anchor.
         shared = stored(pieces.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"))
         return stored(pieces.join(shared, "anchor", "left_semi"))
@@ -179,6 +210,7 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
     held = candidates()
     asked = merged(held)
     content_of = F.sum(F.col("windows") + u.window)
+    single = None
     for _ in range(2):
         large = stored(asked.groupBy("anchor").agg(content_of.alias("n")).where(F.col("n") > u.shard).select("anchor"))
         # at most one anchor for each shard's worth of content
@@ -187,12 +219,14 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
             break
         finer = candidates()
         held = held.join(F.broadcast(large), "anchor", "left_anti").unionByName(finer)
-        asked = asked.join(F.broadcast(large), "anchor", "left_anti").unionByName(merged(finer))
-    # a window that travelled by its whole content needs no comparison: it repeats if it has copies
-    single = asked.where("anchor = digest and copies > 1").select("anchor", "digest", F.array(F.lit(0), F.lit(u.window)).alias("cuts"))
-    asked = asked.where("anchor <> digest")
+        asked = asked.join(F.broadcast(large), "anchor", "left_anti")
+        if len(crowded) == 1:
+            asked = asked.unionByName(merged(finer))
+        else:  # a window that travelled by its whole content needs no comparison: it repeats if it has copies
+            single = merged(finer).where("copies > 1").select("anchor", "digest", F.array(F.lit(0), F.lit(u.window)).alias("cuts"))
     amount = asked.agg(content_of).first()[0] or 0
-    shards = -(-amount // u.shard) or 1
+    # one anchor may fill a shard, so the others are kept small enough to go beside it
+    shards = -(-4 * amount // u.shard) or 1
     texts = compressed(docs)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +242,7 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
                 )
 
     wanted = asked.groupBy("row").agg(F.collect_list(F.struct("anchor", "digest", "copies", "first", "windows")).alias("wanted"))
-    one_text = texts.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted")
+    one_text = different_texts(docs).join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted")
     content = one_text.mapInArrow(fetch, "anchor bigint, digest bigint, copies bigint, content binary")
     kind = u.split(b"").dtype
 
@@ -219,7 +253,7 @@ def repeated_stretches(docs: DataFrame, u: Units, repeats: Callable[[list[np.nda
         return out[[len(c) > 0 for c in cuts]]
 
     decided = content.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInPandas(decide, "anchor bigint, digest bigint, cuts array<int>")
-    decided = stored(decided.unionByName(single))
+    decided = stored(decided.unionByName(single) if single is not None else decided)
     placed = held.join(decided, ["anchor", "digest"]).select("row", F.transform("cuts", lambda c: c + F.col("first")).alias("cuts")).distinct()
     by_text = stored(placed.groupBy("row").agg(F.flatten(F.collect_list("cuts")).alias("cuts")))
     return texts.join(by_text, "row", "left").select("doc_id", "text", "cuts")

@@ -73,3 +73,16 @@ def test_frequent_phrase_is_spread_over_shards(spark):
     found = windows.repeated_stretches(docs, windows.Units(word_repeats.split_words, 35, 4, 3000), repeats)
     got = {r.doc_id: windows.covered(r.cuts, len(texts[r.doc_id].split())).tolist() for r in found.collect()}
     assert [got[i] for i in range(len(texts))] == plain([t.split() for t in texts], 35)
+
+
+def test_windows_known_by_their_whole_content_and_long_segments(spark):
+    """Shards so small that phrases are split twice, and a text whose windows exceed one segment."""
+    rng = random.Random(5)
+    phrase = " ".join(f"line{i}" for i in range(34))
+    texts = [f"w{rng.randrange(9)} {phrase} w{rng.randrange(9)} end{i}" for i in range(120)]
+    texts += ["same " * (windows.LONGEST_RUN * 2 + 100), " ".join(f"once{i}" for i in range(9000)), texts[0], texts[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    units = windows.Units(word_repeats.split_words, 35, 4, 60)
+    found = windows.repeated_stretches(docs, units, lambda contents, copies: word_repeats.repeated_windows(contents, copies, 35))
+    got = {r.doc_id: windows.covered(r.cuts, len(texts[r.doc_id].split())).tolist() for r in found.collect()}
+    assert [got[i] for i in range(len(texts))] == plain([t.split() for t in texts], 35)
