@@ -4,8 +4,9 @@ Features are the character n-grams (one to three letters) of the whole text,
 hashed into a fixed number of columns and weighted by TF-IDF.  Document
 frequencies are counted over all learnable documents.  The weights are trained
 with the follow-the-regularised-leader rule and an elastic-net penalty on a
-bounded sample of labelled documents (``sample_rows``), and a temperature fitted
-on a part of the sample that training did not see calibrates the probabilities.
+bounded sample of labelled documents (``sample_rows``), in which every language has
+the same room, and a temperature fitted on a part of the sample that training did
+not see calibrates the probabilities.
 
 Defined results for odd input: a text that is null or has no letter is ``und``
 with score 0; rows with a null label are never learned from; repeated rows count
@@ -21,9 +22,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tables import stored
+
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 BLANK = re.compile(r"[\W\d_]+")
@@ -33,7 +36,7 @@ CHUNK = 1 << 20
 @dataclass
 class Settings:
     columns: int = 1 << 15
-    sample_rows: int = 6000  # labelled documents that training may use
+    sample_rows: int = 6000  # labelled documents that training may use, shared equally by the languages
     epochs: int = 2
     alpha: float = 0.5
     beta: float = 1.0
@@ -144,9 +147,11 @@ def train(docs: DataFrame, settings: Settings | None = None) -> Model:
     if not total:
         return Model([], np.zeros(s.columns), np.zeros((s.columns, 0)))
     idf = np.log((1 + total) / (1 + seen)) + 1
-    # an even draw by content: the same rows on every run and in every partitioning
-    share = min(1.0, s.sample_rows / total)
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+    # an even draw by content within each language: the same rows on every run and in every partitioning
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("__rows")))
+    room = -(-s.sample_rows // max(1, sizes.count()))
+    place = F.xxhash64(F.lit("sample"), "text") / 2.0**64 + 0.5  # from 0 to 1
+    drawn = known.join(sizes, "lang").where(place <= F.lit(2.0 * room) / F.col("__rows"))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,9 +163,11 @@ def train(docs: DataFrame, settings: Settings | None = None) -> Model:
             })
 
     order = F.xxhash64(F.lit("order"), "text").alias("order")
-    sample = known.where(drawn).select("text", "lang", order)
-    # a group of copies may be drawn together, so the bound is applied once more on the drawn rows
-    rows = sample.mapInPandas(vectors, "lang string, order bigint, at binary, x binary").orderBy("order", "lang").limit(s.sample_rows).collect()
+    # twice the room was drawn, or much more where copies are drawn together; each language keeps its first rows
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    sample = drawn.select("text", "lang", order).withColumn("__place", first).where(F.col("__place") <= room).repartition("order")
+    rows = sample.mapInPandas(vectors, "lang string, order bigint, at binary, x binary").collect()
+    rows.sort(key=lambda r: (r.order, r.lang))
     labels = sorted({r.lang for r in rows})
     kind = "<u2" if s.columns <= 1 << 16 else "<u4"
     data = [(np.frombuffer(r.at, kind), np.frombuffer(r.x, "<f4").astype(float), labels.index(r.lang)) for r in rows]

@@ -34,6 +34,15 @@ def test_accuracy_on_held_out_documents(spark):
     assert kept.columns == docs.columns and {1000, 1001, 1002}.isdisjoint({r.doc_id for r in kept.collect()})
 
 
+def test_rare_language_is_learned_from_a_small_sample(spark):
+    made = [r for r in rows(3000) if r[2] != "cc" or r[0] % 30 == 0]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, score string")
+    model = language_id.train(docs, language_id.Settings(sample_rows=90))
+    assert model.labels == ["aa", "bb", "cc"]
+    rare = [text for _, text, lang, _ in made if lang == "cc"]
+    assert sum(model.predict(text)[0] == "cc" for text in rare) / len(rare) > 0.9
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs).first().lang_pred == "und"
