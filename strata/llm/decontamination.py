@@ -7,8 +7,8 @@ of the item's distinct word shingles.  The search goes in two steps.
 with the smallest hash is an even draw from the item's shingles, so the share of
 drawn shingles that a document holds estimates the containment, however long the
 document is.  Items are partitioned by their number of shingles, and larger items
-get more hash functions.  Only documents that hold enough of the drawn shingles
-are candidates.
+get more hash functions; of the smallest items all shingles are taken.  Only
+documents that hold enough of the drawn shingles are candidates.
 
 *Exact verification.*  For the candidates the distinct shingles of the item that
 the document holds are counted.
@@ -29,6 +29,7 @@ from strata.llm.tables import stored
 
 WORDS = 5
 SHARE = 0.8
+FEW = 16  # items with fewer shingles are searched with all of them
 
 
 def shingles_of(text: Column, words: int) -> Column:
@@ -48,21 +49,25 @@ def shingles_of(text: Column, words: int) -> Column:
 
 
 def sketches(items: DataFrame, share: float) -> DataFrame:
-    """``item_id, hash, draws, needed``: shingles drawn from each item by minimum hash.
+    """``item_id, draws, needed, hash, weight``: shingles drawn from each item by minimum hash.
 
     ``items`` has ``item_id`` and its distinct ``shingles``.  The partition of an
     item is the power of two below its number of shingles; it sets the number of
-    hash functions between 8 and 32.  ``needed`` lies so far below ``share`` of the
-    draws that a contained item is missed with a chance below one in a million.
+    hash functions, 16 or 32.  ``needed`` lies so far below ``share`` of the draws that
+    a contained item is missed with a chance below one in ten million.  Items with
+    fewer than 16 shingles are drawn whole, and none of them is missed.
     """
-    draws = F.least(F.greatest(F.pow(F.lit(2.0), F.floor(F.log2(F.size("shingles")))).cast("int"), F.lit(8)), F.lit(32))
+    small = F.size("shingles") < FEW
+    draws = F.when(small, F.size("shingles")).when(F.size("shingles") < 2 * FEW, FEW).otherwise(2 * FEW)
     drawn = F.transform(
         F.sequence(F.lit(1), F.col("draws")),
         lambda seed: F.array_min(F.transform("shingles", lambda h: F.struct(F.xxhash64(seed, h).alias("order"), h.alias("hash"))))["hash"],
     )
-    rows = items.withColumn("draws", draws).select("item_id", "draws", F.explode(drawn).alias("hash"))
-    counted = rows.groupBy("item_id", "draws", "hash").agg(F.count("*").alias("weight"))
-    return counted.withColumn("needed", F.greatest(F.lit(1), F.floor(F.col("draws") * share * 0.25)))
+    taken = F.when(small, F.col("shingles")).otherwise(drawn)
+    # just under the share, as a product of decimals may come out a little above a whole number
+    needed = F.when(small, F.ceil(F.col("draws") * share * 0.999)).otherwise(F.floor(F.col("draws") * share * 0.25))
+    rows = items.withColumn("draws", draws).select("item_id", "draws", F.greatest(F.lit(1), needed).alias("needed"), F.explode(taken).alias("hash"))
+    return rows.groupBy("item_id", "draws", "needed", "hash").agg(F.count("*").alias("weight"))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, share: float = SHARE) -> DataFrame:
