@@ -3,16 +3,17 @@
 Vectors are turned into a basis found by singular value decomposition, in which
 the first coordinates carry most of every product, and cut into blocks by
 descending length.  The longest block gives every query a first list of hits,
-and with it a score that later candidates have to reach.  For each other block a
-task takes three steps: it skips queries that even the block's longest vector
-cannot satisfy, it sums the products of the leading coordinates, and by the
-Cauchy-Schwarz inequality it adds at most the product of the remaining lengths.
+and with it a score that later candidates have to reach.  The score divided by the
+query's own length is the least length that a candidate needs.  Queries are packed
+by that length, and a block of candidates travels only to those queries that its
+longest vector can satisfy.  There a task skips single queries by the same rule, sums the products of the leading coordinates, and by the
+Cauchy-Schwarz inequality adds at most the product of the remaining lengths.
 Only pairs whose bound reaches the required score get their exact integer
 product, so the result is exact.
 
 Defined results for odd input: a vector that is null, or holds a null or a
-non-finite component, takes no part, as do vectors of another width than most;
-rows that share an id count as the same vector when a query's own row is left
+non-finite component, takes no part, and neither does an empty one; vectors of
+different widths are searched apart, each width by itself; rows that share an id count as the same vector when a query's own row is left
 out; an empty table gives no rows; ties go to the smaller id.
 """
 
@@ -57,8 +58,8 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(gram)[1][:, ::-1]
 
 
-def pack_blocks(vectors: DataFrame, block: Column) -> DataFrame:
-    return vectors.groupBy(block.alias("block")).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
+def packed(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns))).alias("rows")
 
 
 def unpack(column: pa.Array, k: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,36 +74,50 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, block: int = BLOCK) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest products of every query row with all other rows."""
     rows = stored(integer_vectors(vectors, scale))
-    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
-    width = widths[0].width if widths else 0
-    rows = rows.where(F.size("vector") == width)
-    count = widths[0]["count"] if widths else 0
-    if not width:
-        return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    found = rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    for r in rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("width")).count().orderBy("width").collect():
+        found = found.unionByName(top_of_width(rows.where(F.size("vector") == r.width), r.width, r["count"], is_query, k, block))
+    return found
+
+
+def banded(rows: DataFrame, value: str, cuts: list[float], block: int) -> DataFrame:
+    """``rows`` with the ``band`` of their value between the ``cuts``, and a ``part`` of about ``block`` rows in it.
+
+    Equal values fall into one band whatever their number, so bands are split by id as well.
+    """
+    placed = rows.withColumn("band", above(F.col(value), cuts))
+    split = placed.groupBy("band").agg(F.ceil(F.count("*") / block).alias("parts"))
+    return placed.join(F.broadcast(split), "band").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+
+
+def above(value: Column, cuts: list[float]) -> Column:
+    """How many of the ``cuts`` lie at or below ``value``."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= value)) if cuts else F.lit(0)
+
+
+def quantiles(rows: DataFrame, value: str, count: int, block: int) -> list[float]:
+    """Bounds that cut ``count`` rows into about equal parts of ``block`` rows."""
+    parts = -(-count // block)
+    return sorted(set(rows.approxQuantile(value, [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
+
+
+def top_of_width(rows: DataFrame, width: int, count: int, is_query: Column, k: int, block: int) -> DataFrame:
+    """``top_products`` for ``count`` integer vectors of one width."""
     basis = rotation(rows, width)
     lead = min(LEADING, width)
 
-    # blocks of about equal size by descending length; block 0 holds the longest vectors
-    blocks = -(-count // block)
-    cuts = rows.approxQuantile("norm", [1 - i / blocks for i in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
-    by_length = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: F.col("norm") < c)) if cuts else F.lit(0)
-    # equal lengths fall into one block whatever their number, so blocks are split by id as well
-    placed = rows.withColumn("band", by_length)
-    split = placed.groupBy("band").agg(F.ceil(F.count("*") / block).alias("parts"))
-    placed = placed.join(F.broadcast(split), "band").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    candidates = stored(pack_blocks(placed, F.struct("band", "part")))
+    # blocks of about equal size by length; the last band holds the longest vectors
+    cuts = quantiles(rows, "norm", count, block)
+    placed = banded(rows, "norm", cuts, block)
+    candidates = stored(placed.groupBy("band", "part").agg(packed("vec_id", "vector"), F.max("norm").alias("longest")))
     questions = rows.where(is_query)
-    query_blocks = -(-questions.count() // block)
-    asked = stored(pack_blocks(questions, F.pmod(F.xxhash64("vec_id"), F.lit(max(1, query_blocks)))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
                 ids, x = unpack(batch.column("rows"), n, width)
                 query_ids, q = unpack(batch.column("queries"), n, width)
-                least = batch.column("least")[n].as_py() if "least" in batch.schema.names else None
-                need = dict(zip(least["ids"], least["scores"])) if least else {}
-                need = np.array([need.get(i, -np.inf) for i in query_ids.tolist()], dtype=float)
+                need = batch.column("queries")[n].values.field("need").to_numpy(zero_copy_only=False)
                 yield hits(query_ids, q, need, ids, x)
 
     def hits(query_ids, q, need, ids, x) -> pa.RecordBatch:
@@ -128,18 +143,24 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    longest = F.expr("block.band = 0 and block.part = 0")
-    queries = asked.select(F.col("block").alias("query_block"), F.col("rows").alias("queries"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(max(1, query_blocks) - 1)).cast("array<bigint>")).alias("query_block")
-    first = candidates.where(longest).select("rows", every).join(queries, "query_block").drop("query_block")
-    first = stored(first.mapInArrow(search, HITS))
-    required = (
-        ranked(first).where(F.col("rank") == k)
-        .select(F.pmod(F.xxhash64("query_id"), F.lit(max(1, query_blocks))).alias("query_block"), "query_id", "score")
-        .groupBy("query_block").agg(F.collect_list("query_id").alias("ids"), F.collect_list("score").alias("scores"))
-        .select("query_block", F.struct("ids", "scores").alias("least"))
-    )
-    queries = stored(queries.join(required, "query_block", "left"))
-    later = candidates.where(~longest).select("rows", every).join(queries, "query_block").drop("query_block")
+    longest = candidates.select(F.max(F.struct("band", "part")).alias("at")).first().at
+    is_first = (F.col("band") == longest.band) & (F.col("part") == longest.part)
+    asked_rows = questions.count()
+    parts = -(-asked_rows // block) or 1
+    unknown = questions.withColumn("need", F.lit(float("-inf"))).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    asked = unknown.groupBy("part").agg(packed("vec_id", "vector", "need").alias("queries"))
+    first_block = candidates.where(is_first).select("rows", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    first = stored(first_block.join(asked, "part").drop("part").mapInArrow(search, HITS))
+
+    required = ranked(first).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("need"))
+    known = questions.join(required, "vec_id", "left").fillna(float("-inf"), ["need"])
+    # a little less than needed, as both lengths are rounded
+    reach = F.when((F.col("need") > 0) & (F.col("norm") > 0), F.col("need") / F.col("norm") * (1 - 1e-9) - 1e-6).otherwise(0.0)
+    known = stored(known.withColumn("reach", reach))
+    steps = quantiles(known, "reach", asked_rows, block)
+    queries = banded(known, "reach", steps, block).groupBy(F.col("band").alias("query_band"), "part").agg(packed("vec_id", "vector", "need").alias("queries"))
+    # a candidate block is of use to the bands that begin at or below its greatest length
+    bands = F.explode(F.sequence(F.lit(0), above(F.col("longest"), steps))).alias("query_band")
+    later = candidates.where(~is_first).select("rows", bands).join(stored(queries.drop("part")), "query_band").drop("query_band")
     found = first.unionByName(later.mapInArrow(search, HITS))
     return ranked(found).select("query_id", "rank", "vec_id", "score")
