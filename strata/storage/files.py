@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +57,34 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a file that nobody else has written; False if it is there already."""
+    fs, p = _fs_and_path(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def last_number(begun: Callable[[int], bool]) -> int:
+    """The greatest number that has begun, of numbers without gaps from 1; 0 if none has. Takes a logarithmic number of steps."""
+    low, step = 0, 1
+    while begun(low + step):
+        low, step = low + step, 2 * step
+    while step > 1:
+        step //= 2
+        if begun(low + step):
+            low += step
+    return low
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):

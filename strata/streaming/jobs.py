@@ -19,7 +19,7 @@ from strata.config import ensure_checkpoint_dir, warehouse_for
 from strata.functions.cleaning import is_live
 from strata.sources.schemas import schema_of
 from strata.sources.tables import table_path
-from strata.storage import files, tables
+from strata.storage import tables
 from strata.streaming import sinks
 
 DEFAULT_ALLOWED_LAG = 2
@@ -147,33 +147,28 @@ def late_row_quarantine(spark: SparkSession, source: str, warehouse: str, allowe
                         max_files: int | None = None) -> DataFrame:
     """Route order lines into the raw layer, or into quarantine when extracted too late.
 
-    Each batch is written under its own batch id in both tables, replacing
+    Each batch is published under its own batch id in both tables, replacing
     an earlier attempt of the same batch, so every row lands exactly once.
     """
-    root, cp = _paths(warehouse, f"late_row_quarantine_lag{allowed_lag}")
+    root, cp = _paths(warehouse, f"late_row_routes_lag{allowed_lag}")
     ods, quarantine = f"{root}/ods", f"{root}/quarantine"
     schema = schema_of("po_order_item")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lagged = batch.withColumn("lag_days", F.datediff("pt", F.to_date("modify_time")).cast("int"))
         late = F.col("lag_days") > F.lit(allowed_lag)
-        sinks.overwrite_batch(lagged.where(~late | F.col("lag_days").isNull()).drop("lag_days"), ods, batch_id)
-        sinks.overwrite_batch(lagged.where(late), quarantine, batch_id)
+        sinks.publish_batch(lagged.where(~late | F.col("lag_days").isNull()).drop("lag_days"), ods, batch_id)
+        sinks.publish_batch(lagged.where(late), quarantine, batch_id)
 
     sinks.run_available(sinks.stream_of(spark, source, schema, max_files), handle, cp)
-    on_time = spark.read.schema(schema).parquet(ods) if _has(spark, ods) else spark.createDataFrame([], schema)
-    q_schema = schema_of("po_order_item").add("lag_days", IntegerType())
-    late_rows = spark.read.schema(q_schema).parquet(quarantine) if _has(spark, quarantine) else spark.createDataFrame([], q_schema)
+    on_time = sinks.published_batches(spark, ods, schema)
+    late_rows = sinks.published_batches(spark, quarantine, schema_of("po_order_item").add("lag_days", IntegerType()))
     a = on_time.select("id", "modify_time", "pt", F.datediff("pt", F.to_date("modify_time")).cast("int").alias("lag_days"),
                        F.lit("ods").alias("target"))
     b = late_rows.select("id", "modify_time", "pt", "lag_days", F.lit("quarantine").alias("target"))
     return a.unionByName(b)
 
 
-def _has(spark: SparkSession, path: str) -> bool:
-    return bool(files.list_dirs(spark, path))
-
-
 # ---- runnable jobs ---------------------------------------------------------------------------
 
 def _setup(spark: SparkSession, source_dir: str) -> str:

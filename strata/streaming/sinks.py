@@ -9,8 +9,8 @@ however often a batch is applied:
   partitions the batch touches), so a replay appends nothing.
 * ``upsert_latest``: keyed upsert; the affected partitions are rebuilt
   from stored rows plus the batch, keeping the latest version per key.
-* ``overwrite_batch``: writes the batch under its own batch id, replacing
-  any earlier attempt of the same batch.
+* ``publish_batch``: publishes the batch as the partition of its batch id,
+  which replaces any earlier attempt; open results stay readable.
 
 The state of a stream lives in these tables, not in executor memory, so it
 grows with storage rather than with the cluster's RAM.
@@ -22,11 +22,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.operators.latest import latest_per_key
 from strata.storage import files, tables
 
+BATCH = "batch"
+
 
 def stream_of(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one file."""
@@ -81,5 +83,10 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     tables.write_partitions(merged, path, part, touched)
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    tables.write_partition(df, path, BATCH, batch_id)
+
+
+def published_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches that ``publish_batch`` stored."""
+    return tables.read_table(spark, path, StructType([*schema.fields, StructField(BATCH, LongType())]), BATCH).drop(BATCH)

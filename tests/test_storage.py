@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from strata.operators.transforms import null_defaults
 from strata.plans import ods, quality
 from strata.storage import files, publications, tables
+from strata.storage.state import StateTable
 
 SCHEMA = StructType([StructField("_pt", DateType()), StructField("id", LongType())])
 
@@ -94,6 +95,15 @@ def test_late_publication_counts_after_a_new_folder_began(spark, tmp_path, monke
     assert found == {"2026-01-01": ("c", "d"), "2026-01-02": ("late",)}
 
 
+def test_unfinished_note_of_a_stopped_commit_is_passed_over(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path / "state"), spark.range(1).schema)
+    table.commit(spark.range(1))
+    files.write_text(spark, f"{tmp_path}/state/_states/2.json", "")
+    assert table.read().count() == 1
+    table.update(lambda before: before.union(spark.range(5, 7)))
+    assert sorted(r.id for r in table.read().collect()) == [0, 5, 6]
+
+
 def test_added_rows_and_removal_of_replaced_versions(spark, tmp_path):
     table, day, now = f"{tmp_path}/t", dt.date(2026, 1, 1), dt.timedelta(0)
     tables.write_partition(spark.range(1), table, "_pt", day)
