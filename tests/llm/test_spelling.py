@@ -69,3 +69,19 @@ def test_variants_equal_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert spelling.variants(spelling.word_counts(docs)).count() == 0
+
+
+def test_no_join_collects_words_on_the_driver(spark, monkeypatch):
+    plans = []
+    store = spelling.stored
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(spelling, "stored", seen)
+    words = spark.createDataFrame([("planet", 300), ("planets", 40), ("plxnets", 7)], "word string, n long")
+    found = spelling.variants(words)
+    assert {(r.word, r.root) for r in found.collect()} == {("planet", "planet"), ("planets", "planet"), ("plxnets", "planet")}
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) >= 3 and not any("Broadcast" in p for p in plans)
