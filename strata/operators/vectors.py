@@ -8,57 +8,36 @@
   nearest list.  Means are computed with Spark's ``Summarizer`` (a
   map-side-combined aggregate); empty lists are re-seeded from the vectors
   farthest from their centroid.
-* ``search``: probes lists per query and ranks members by exact Euclidean
-  distance.  Members are joined to (query, list) pairs on list id, with big
-  lists split into blocks so one hot list never lands in one task.  With
-  ``exact=True`` a second round probes every list whose lower bound
-  ``|q - c| - radius`` does not exceed the current k-th distance, which makes
-  the result exact without comparing every query with every vector.
+* ``nearest_lists``: the lists that an approximate search probes for each query.
+* ``top_k``: ranks the members of each list by exact Euclidean distance for the
+  queries that probe it.  Queries and members of a list are cut into blocks, and
+  every pair of blocks is one group, so memory depends on the block size alone.
+  Within a group a matrix product bounds all distances, and only members that may be
+  among the nearest are measured exactly.  An exact search is one list with all rows.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from strata.config import ensure_checkpoint_dir
 
-# Largest number of members a (list, block) join group may hold.
-BLOCK_SIZE = 20_000
-
-
-def l2(a, b) -> Column:
-    """Euclidean distance of two equal-length float arrays, summed in double precision."""
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    sq = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0).cast("double"), lambda acc, v: acc + v))
-
-
-def l2_batched(a, b) -> Column:
-    """Euclidean distance of two array columns, computed per Arrow batch with NumPy.
-
-    Spark evaluates the lambdas of ``l2`` element by element without code
-    generation; for wide vectors this vectorised form is much faster.
-    """
-    return _l2_udf(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)
-
-
-@F.pandas_udf(DoubleType())
-def _l2_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    if len(a) == 0:
-        return pd.Series([], dtype="float64")
-    x = np.stack(a.to_numpy()).astype(np.float64)
-    y = np.stack(b.to_numpy()).astype(np.float64)
-    d = x - y
-    return pd.Series(np.sqrt(np.einsum("ij,ij->i", d, d)))
+# Largest number of queries, and of members, that one group of the search compares.
+BLOCK_SIZE = 8192
+# Queries of a group whose distances are held at a time, and pairs measured at a time.
+STEP = 512
+PAIRS = 8192
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,34 +71,6 @@ def assign_lists(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return vectors.mapInPandas(run, schema)
 
 
-def centroid_distances(queries: DataFrame, key: list[str], centroids: np.ndarray, radius: np.ndarray) -> DataFrame:
-    """Every (query, list) pair with the centroid distance and a lower bound on member distances."""
-    spark = queries.sparkSession
-    bc = spark.sparkContext.broadcast((np.asarray(centroids, dtype=np.float64), np.asarray(radius, dtype=np.float64)))
-    base = queries.select(*key, "qvec")
-    schema = StructType([base.schema[k] for k in key] + [
-        StructField("list_id", IntegerType()), StructField("cdist", DoubleType()), StructField("lower", DoubleType()),
-    ])
-
-    def run(batches):
-        c, r = bc.value
-        nl = c.shape[0]
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            q = np.stack(pdf["qvec"].to_numpy()).astype(np.float64)
-            d2 = (q * q).sum(axis=1)[:, None] - 2.0 * q @ c.T + (c * c).sum(axis=1)[None, :]
-            d = np.sqrt(np.maximum(d2, 0.0))
-            lower = np.maximum(d - r[None, :] - 1e-6 * (d + r[None, :]) - 1e-9, 0.0)
-            out = {k: np.repeat(pdf[k].to_numpy(), nl) for k in key}
-            out["list_id"] = np.tile(np.arange(nl, dtype="int32"), len(pdf))
-            out["cdist"] = d.ravel()
-            out["lower"] = lower.ravel()
-            yield pd.DataFrame(out)
-
-    return base.mapInPandas(run, schema)
-
-
 def initial_centroids(vectors: DataFrame, nlist: int) -> np.ndarray:
     """``nlist`` distinct vectors chosen by hash, a deterministic, bounded start."""
     picked = vectors.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(nlist).collect()
@@ -186,65 +137,89 @@ def train_ivf(vectors: DataFrame, nlist: int = 128, max_iter: int = 300, tol: fl
     return c, assigned
 
 
-def list_radius(assigned: DataFrame, nlist: int) -> np.ndarray:
-    r = np.zeros(nlist)
-    for row in assigned.groupBy("list_id").agg(F.max("distance").alias("r")).collect():
-        r[row.list_id] = row.r
-    return r
-
-
-def _blocked_members(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """Members tagged with a block inside their list, and the block count of each list."""
-    sizes = members.groupBy("list_id").agg(F.count(F.lit(1)).alias("n"))
-    blocks = sizes.select("list_id", F.greatest(F.ceil(F.col("n") / F.lit(block_size)), F.lit(1)).cast("int").alias("blocks"))
-    tagged = members.join(F.broadcast(blocks), "list_id").withColumn(
-        "block", F.pmod(F.xxhash64("vector_id"), F.col("blocks")).cast("int")
-    )
-    return tagged, blocks
-
-
-def _score(pairs: DataFrame, key: list[str], members: DataFrame, blocks: DataFrame) -> DataFrame:
-    spread = pairs.join(F.broadcast(blocks), "list_id").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    ).drop("blocks")
-    joined = spread.join(members.drop("blocks"), ["list_id", "block"])
-    return joined.select(*key, "vector_id", "table_name", l2_batched("qvec", "vec").alias("distance"))
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors of a column as rows in double precision."""
+    return np.asarray(pc.list_flatten(column), dtype=np.float64).reshape(len(column), -1)
 
 
-def _top(cands: DataFrame, key: list[str], k: int) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col("distance"), F.col("vector_id"))
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def nearest_lists(queries: DataFrame, centroids: np.ndarray, nprobe: int) -> DataFrame:
+    """Every query once for each of the ``nprobe`` lists whose centroids are nearest, with its ``list_id``."""
+    bc = queries.sparkSession.sparkContext.broadcast(np.asarray(centroids, dtype=np.float64))
+    schema = StructType([*queries.schema.fields, StructField("list_id", IntegerType())])
 
-
-def search(queries: DataFrame, key: list[str], members: DataFrame, centroids: np.ndarray, radius: np.ndarray,
-           k: int, nprobe: int, exact: bool, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Top ``k`` members per query by distance (ties by vector id).
-
-    ``queries`` has ``key`` columns and ``qvec``; ``members`` has
-    ``vector_id, table_name, vec, list_id``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        c = bc.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # the query's own length is the same for all lists
+            lists = np.argsort((c * c).sum(axis=1) - 2.0 * _matrix(batch.column("qvec")) @ c.T, axis=1, kind="stable")[:, :nprobe]
+            rows = batch.take(pa.array(np.repeat(np.arange(batch.num_rows), lists.shape[1])))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(lists.ravel().astype(np.int32))], schema.names)
+
+    return queries.mapInArrow(run, schema)
+
+
+def nearest_members(q: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``q``, their ``k`` nearest rows of ``x`` and the distances; ties go to the earlier row of ``x``."""
+    copy = pd.Series([row.tobytes() for row in x])
+    first = np.flatnonzero(copy.groupby(copy, sort=False).cumcount() < k)  # later copies of a vector are never needed
+    x = x[first]
+    qq, xx = (q * q).sum(axis=1), (x * x).sum(axis=1)
+    slack = 1e-11 * (qq + np.where(np.isfinite(xx), xx, 0.0).max())  # far above the rounding error of the product
+    found = []
+    for start in range(0, len(q), STEP):
+        part = q[start : start + STEP]
+        square = qq[start : start + STEP, None] + xx - 2.0 * part @ x.T
+        square[np.isnan(square)] = np.inf
+        last = min(k, len(x)) - 1
+        reach = np.partition(square, last, axis=1)[:, last] + 2.0 * slack[start : start + STEP]
+        reach[np.isnan(reach)] = np.inf
+        i, j = np.nonzero(square <= reach[:, None])
+        distance = np.empty(len(i))
+        for at in range(0, len(i), PAIRS):
+            d = part[i[at : at + PAIRS]] - x[j[at : at + PAIRS]]
+            distance[at : at + PAIRS] = np.sqrt(np.einsum("ij,ij->i", d, d))
+        order = np.lexsort((j, distance, i))
+        i, j, distance = i[order], j[order], distance[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found.append((i[best] + start, first[j[best]], distance[best]))
+    rows, members, distances = (np.concatenate(parts) for parts in zip(*found))
+    return rows, members, distances
+
+
+def top_k(queries: DataFrame, key: list[str], members: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The ``k`` nearest members of each query's lists by distance, ties by vector id.
+
+    ``queries`` has the ``key`` columns, ``qvec`` and ``list_id``, with one row for
+    each list to search; ``members`` has ``vector_id, table_name, vec, list_id``.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    pairs = centroid_distances(queries, key, centroids, radius)
-    wq = Window.partitionBy(*key).orderBy(F.col("cdist"), F.col("list_id"))
-    # queries x nlist rows (a bounded multiple of the queries), materialised once for both rounds
-    ranked = pairs.withColumn("probe", F.row_number().over(wq)).checkpoint(eager=True)
-    qv = queries.select(*key, "qvec")
-    tagged, blocks = _blocked_members(members, block_size)
-    first = ranked.where(F.col("probe") <= nprobe).select(*key, "list_id").join(qv, key)
-    top = _top(_score(first, key, tagged, blocks), key, k)
-    if not exact:
-        return top
-    top = top.checkpoint(eager=True)
-    kth = top.groupBy(*key).agg(
-        F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("tau")
-    )
-    second = ranked.where(F.col("probe") > nprobe).join(kth, key, "left").where(
-        F.col("tau").isNull() | (F.col("lower") <= F.col("tau"))
-    ).select(*key, "list_id").join(qv, key)
-    more = _score(second, key, tagged, blocks)
-    return _top(top.drop("rank").unionByName(more), key, k)
-
-
-def pivot_count(n: int, cap: int = 1024) -> int:
-    """Lists of a search index built only for pruning: about the square root of the corpus."""
-    return max(1, min(cap, int(math.sqrt(max(n, 1)))))
+    # stored row numbers deal the rows of a list evenly to its blocks, also if ids repeat
+    number = F.xxhash64(F.monotonically_increasing_id()).alias("number")
+    queries = queries.select(*key, "qvec", "list_id", number).checkpoint()
+    members = members.select("vector_id", "table_name", "vec", "list_id", number).checkpoint()
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("list_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias(name))
+
+    # one row for each list
+    sizes = F.broadcast(blocks(queries, "query_blocks").join(blocks(members, "member_blocks"), "list_id"))
+    every = {side: F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)) for side in ("query", "member")}
+    own = {side: F.pmod("number", F.col(f"{side}_blocks")).cast("int") for side in ("query", "member")}
+    asked = queries.join(sizes, "list_id").select(*key, "qvec", "list_id", own["query"].alias("query_block"), every["member"].alias("member_block"))
+    offered = members.join(sizes, "list_id").select("vector_id", "table_name", "vec", "list_id", every["query"].alias("query_block"), own["member"].alias("member_block"))
+    schema = StructType([*queries.select(*key).schema.fields, *members.select("vector_id", "table_name").schema.fields, StructField("distance", DoubleType())])
+
+    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
+        if not some.num_rows or not others.num_rows:
+            return pa.table({f.name: pa.array([], to_arrow_type(f.dataType)) for f in schema.fields})
+        by_id = pc.sort_indices(others.select(["vector_id"]), sort_keys=[("vector_id", "ascending")], null_placement="at_start")
+        i, j, distance = nearest_members(_matrix(some["qvec"]), _matrix(others["vec"])[by_id.to_numpy()], k)
+        names = others.select(["vector_id", "table_name"]).take(by_id.take(pa.array(j)))
+        return pa.table([*some.select(key).take(pa.array(i)).columns, *names.columns, pa.array(distance)], names=schema.names)
+
+    cell = ["list_id", "query_block", "member_block"]
+    found = asked.groupBy(*cell).cogroup(offered.groupBy(*cell)).applyInArrow(compare, schema)
+    nearest = Window.partitionBy(*key).orderBy("distance", "vector_id")
+    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from strata.config import ensure_checkpoint_dir, warehouse_for
-from strata.operators.vectors import assign_lists, initial_centroids, list_radius, pivot_count, search, train_ivf
+from strata.operators.vectors import nearest_lists, top_k, train_ivf
 from strata.functions.catalog_text import group_id
 from strata.plans.audits import lineage_closure
 from strata.plans.catalog import DEFAULT_DIM, _win, cards, hash_embedding, winning_files
@@ -50,20 +50,14 @@ def _result(df: DataFrame) -> DataFrame:
                      F.col("distance").cast("double").alias("distance"))
 
 
-def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Exact k nearest vectors per query (ties by vector id).
+def in_one_list(rows: DataFrame) -> DataFrame:
+    """For exact searches: all rows as one list."""
+    return rows.withColumn("list_id", F.lit(0))
 
-    The corpus is split around about sqrt(n) pivot vectors; a list is only
-    scanned for a query when its lower bound can beat the query's current
-    k-th distance, which keeps the result exact.
-    """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    n = vectors.count()
-    c = initial_centroids(vectors.select("vec"), pivot_count(n))
-    members = assign_lists(vectors, c).withColumnRenamed("id", "vector_id")
-    members = members.checkpoint()  # read by every round of the search
-    radius = list_radius(members, len(c))
-    return _result(search(queries, KEY, members.drop("distance"), c, radius, k, nprobe=1, exact=True))
+
+def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Exact k nearest vectors per query (ties by vector id): a search of one list with all vectors."""
+    return _result(top_k(in_one_list(queries), KEY, in_one_list(vectors), k))
 
 
 def ivf_index(vectors: DataFrame, nlist: int = DEFAULT_NLIST) -> tuple[np.ndarray, DataFrame]:
@@ -76,8 +70,7 @@ def ivf_index(vectors: DataFrame, nlist: int = DEFAULT_NLIST) -> tuple[np.ndarra
 def ivf_top_k(queries: DataFrame, centroids: np.ndarray, members: DataFrame, k: int = DEFAULT_K,
               nprobe: int = DEFAULT_NPROBE) -> DataFrame:
     """Approximate k nearest: exact distances within the ``nprobe`` closest lists."""
-    radius = list_radius(members, len(centroids))
-    return _result(search(queries, KEY, members.drop("distance"), centroids, radius, k, nprobe, exact=False))
+    return _result(top_k(nearest_lists(queries, centroids, nprobe), KEY, members, k))
 
 
 CENTROID_SCHEMA = "list_id int, centroid array<double>"

@@ -172,3 +172,10 @@ def test_search_trains_only_when_vectors_changed(spark, odd, monkeypatch):
     search.run_ivf_search(spark, odd)
     monkeypatch.setattr(search, "ivf_index", None)
     assert search.run_ivf_search(spark, odd).count() > 0
+
+
+def test_probed_lists_travel_in_bounded_groups(spark, sf01):
+    q, vectors = search._queries_and_corpus(spark, sf01)
+    c, members = search.ivf_index(vectors, nlist=6)
+    plan = search.ivf_top_k(q, c, members, nprobe=2)._jdf.queryExecution().executedPlan().toString()
+    assert "query_block" in plan and "member_block" in plan and "ArrowEvalPython" not in plan
