@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from strata.operators import vectors
 from strata.plans import catalog, living_catalog, search
 from strata.plans.sql import search as search_sql
 from strata.sources.tables import read_table
@@ -22,6 +23,21 @@ def test_related_tables(spark, sf01, odd, name, job):
     assert_same(job(spark, odd), odd, search_sql(name))
 
 
+@pytest.mark.parametrize("block_size", [7, 8192])
+def test_top_k_over_blocks_equals_brute_force(spark, block_size):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-2, 3, (60, 6)).astype(float)
+    x[20:45] = x[3]  # copies, more than fit into a block
+    q = np.vstack([x[:10], rng.normal(size=(15, 6))])
+    ids = rng.permutation(60)
+    members = spark.createDataFrame([(int(i), f"t{i}", v.tolist(), 0) for i, v in zip(ids, x)], "vector_id long, table_name string, vec array<float>, list_id int")
+    queries = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(q)], "request_id long, qvec array<double>, list_id int")
+    found = vectors.top_k(queries, ["request_id"], members, 5, block_size)
+    distance = np.linalg.norm(q[:, None] - x, axis=2)
+    want = {(i, rank + 1, int(ids[j]), f"t{ids[j]}") for i in range(len(q)) for rank, j in enumerate(np.lexsort((ids, distance[i].round(9)))[:5])}
+    assert {(r.request_id, r["rank"], r.vector_id, r.table_name) for r in found.collect()} == want
+
+
 def test_ivf_training_is_a_kmeans_fixed_point(spark, sf01):
     _, vectors = search._queries_and_corpus(spark, sf01)
     c, members = search.ivf_index(vectors, nlist=8)
