@@ -314,10 +314,11 @@ class CatalogIndex:
 
     def search(self, entities: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         """The ``k`` tables nearest to each row of ``entities`` (``request_id, entity``) in the stored index."""
-        texts = entities.select("entity").distinct()
-        queries = entities.select(*KEY).distinct().join(self.embed(texts.withColumn("key", F.col("entity")), "key", "entity"), F.col("entity") == F.col("key"))
+        texts = self.embed(entities.select("entity", F.col("entity").alias("key")).distinct(), "key", "entity")
         vectors = self.read().select(F.col("id").alias("vector_id"), "table_name", F.col("embedding").alias("vec"))
-        return exact_top_k(queries.select(*KEY, F.col("embedding").alias("qvec")), vectors, k).drop("vector_id")
+        # requests share many texts, and each text is searched once
+        found = top_k(in_one_list(texts.select(F.col("key").alias("entity"), F.col("embedding").alias("qvec"))), ["entity"], in_one_list(vectors), k)
+        return _result(entities.select(*KEY).distinct().join(found, "entity")).drop("vector_id")
 
 
 def run_catalog_text_search(spark: SparkSession, source_dir: str, embed: Embedding | None = None, model: str = f"hashed {DEFAULT_DIM}",

@@ -38,6 +38,16 @@ def test_top_k_over_blocks_equals_brute_force(spark, block_size):
     assert {(r.request_id, r["rank"], r.vector_id, r.table_name) for r in found.collect()} == want
 
 
+def test_text_search_compares_each_text_once(spark, odd, tmp_path, monkeypatch):
+    asked = []
+    top_k = search.top_k
+    monkeypatch.setattr(search, "top_k", lambda queries, *rest: asked.append(queries.count()) or top_k(queries, *rest))
+    index = search.CatalogIndex(spark, str(tmp_path), search.hashed(64), "one")
+    index.refresh(catalog._win(spark, odd))
+    entities = spark.createDataFrame([(i, f"order {i % 2}") for i in range(20)], "request_id long, entity string")
+    assert index.search(entities, k=2).count() == 40 and asked == [2]
+
+
 def test_ivf_training_is_a_kmeans_fixed_point(spark, sf01):
     _, vectors = search._queries_and_corpus(spark, sf01)
     c, members = search.ivf_index(vectors, nlist=8)
