@@ -101,6 +101,11 @@ def hits(top: DataFrame) -> DataFrame:
     return top.select("request_id", "table_name").where(F.col("table_name").isNotNull()).distinct()
 
 
+def stored_hits(top: DataFrame) -> DataFrame:
+    """``hits``, searched once and stored, because an expansion reads them several times."""
+    return hits(top).checkpoint()
+
+
 def sibling_prefix(name) -> F.Column:
     """First four '_' parts of a raw-layer hit (all parts if fewer); NULL unless it qualifies."""
     parts = F.split(name, "_")
@@ -258,7 +263,7 @@ def run_sibling_expand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_related_tables_search(spark: SparkSession, source_dir: str) -> DataFrame:
     q, vectors = _queries_and_corpus(spark, source_dir)
-    return expand(hits(exact_top_k(q, vectors, DEFAULT_K)), _win(spark, source_dir), with_lineage=True)
+    return expand(stored_hits(exact_top_k(q, vectors, DEFAULT_K)), _win(spark, source_dir), with_lineage=True)
 
 
 def run_text_embedding(spark: SparkSession, source_dir: str, dim: int = DEFAULT_DIM) -> DataFrame:

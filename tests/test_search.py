@@ -48,6 +48,12 @@ def test_text_search_compares_each_text_once(spark, odd, tmp_path, monkeypatch):
     assert index.search(entities, k=2).count() == 40 and asked == [2]
 
 
+def test_expansion_searches_once(spark, sf01):
+    for job in (search.run_related_tables_search,):
+        plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+        assert "CoGroup" not in plan and "MapInPandas" not in plan and "pythonUDF" not in plan
+
+
 def test_ivf_training_is_a_kmeans_fixed_point(spark, sf01):
     _, vectors = search._queries_and_corpus(spark, sf01)
     c, members = search.ivf_index(vectors, nlist=8)
