@@ -258,7 +258,7 @@ def run_ivf_search(spark: SparkSession, source_dir: str, k: int = DEFAULT_K, npr
 
 def run_sibling_expand(spark: SparkSession, source_dir: str) -> DataFrame:
     q, vectors = _queries_and_corpus(spark, source_dir)
-    return expand(hits(exact_top_k(q, vectors, DEFAULT_K)), _win(spark, source_dir), with_lineage=False)
+    return expand(stored_hits(exact_top_k(q, vectors, DEFAULT_K)), _win(spark, source_dir), with_lineage=False)
 
 
 def run_related_tables_search(spark: SparkSession, source_dir: str) -> DataFrame:

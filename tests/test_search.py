@@ -49,7 +49,7 @@ def test_text_search_compares_each_text_once(spark, odd, tmp_path, monkeypatch):
 
 
 def test_expansion_searches_once(spark, sf01):
-    for job in (search.run_related_tables_search,):
+    for job in (search.run_related_tables_search, search.run_sibling_expand):
         plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
         assert "CoGroup" not in plan and "MapInPandas" not in plan and "pythonUDF" not in plan
 
