@@ -70,6 +70,16 @@ def test_classes_equal_brute_force(spark, monkeypatch, boundary):
     assert sorted(map(tuple, found), key=order) == sorted(brute_classes(rows, 5, 80), key=order)
 
 
+def test_order_counts_every_document(spark):
+    line = "a line that stands in many texts"
+    texts = [f"{line} {i} {' '.join(f'own{i}x{k}' for k in range(9))}" for i in range(12_000)]
+    order = set_join.learn_order(spark.createDataFrame([(t,) for t in texts], "text string"), 5)
+    frequent = set_join.shingle_set(line, 5)
+    assert (order.count[set_join.counters(frequent)] >= len(texts)).all()
+    arranged, count = order.arrange(set_join.shingle_set(texts[7], 5))
+    assert set(arranged[-len(frequent):]) == set(frequent) and (count[: -len(frequent)] == 0).all()
+
+
 def test_empty_table(spark):
     assert set_join.similarity_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
