@@ -70,6 +70,24 @@ def test_classes_equal_brute_force(spark, monkeypatch, boundary):
     assert sorted(map(tuple, found), key=order) == sorted(brute_classes(rows, 5, 80), key=order)
 
 
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(400)]
+    texts = []  # made up: copies with up to 14 words replaced; from nine on they are unlike the others
+    for i in range(300):
+        copy = list(base)
+        for k, at in enumerate(rng.sample(range(0, 400, 6), i % 15)):
+            copy[at] = f"new{i}x{k}"
+        texts.append(" ".join(copy))
+    compared = []
+    similar = set_join.similar
+    monkeypatch.setattr(set_join, "similar", lambda pairs, *a: compared.append(pairs.count()) or similar(pairs, *a))
+    rows = list(enumerate(texts))
+    found = set_join.similarity_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_classes(rows, 5, 80))
+    assert sum(compared) < 3 * len(texts), compared
+
+
 def test_order_counts_every_document(spark):
     line = "a line that stands in many texts"
     texts = [f"{line} {i} {' '.join(f'own{i}x{k}' for k in range(9))}" for i in range(12_000)]
