@@ -12,7 +12,8 @@
 * ``top_k``: ranks the members of each list by exact Euclidean distance for the
   queries that probe it.  Queries and members of a list are cut into blocks, and
   every pair of blocks is one group, so memory depends on the block size alone.
-  Within a group a matrix product bounds all distances, and only members that may be
+  A group keeps its vectors as they were stored and widens one tile of them at a time.
+  Within a tile a matrix product bounds all distances, and only members that may be
   among the nearest are measured exactly.  An exact search is one list with all rows.
 """
 
@@ -35,9 +36,11 @@ from strata.config import ensure_checkpoint_dir
 
 # Largest number of queries, and of members, that one group of the search compares.
 BLOCK_SIZE = 8192
-# Queries of a group whose distances are held at a time, and pairs measured at a time.
+# Queries, and members, of a group that are held in double precision at a time.
+TILE = 2048
+# Queries of a tile whose distances are held at a time, and pairs measured at a time.
 STEP = 512
-PAIRS = 8192
+PAIRS = 1024
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +163,14 @@ def nearest_lists(queries: DataFrame, centroids: np.ndarray, nprobe: int) -> Dat
     return queries.mapInArrow(run, schema)
 
 
+def closest(i: np.ndarray, j: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` pairs of least distance for each ``i``; ties go to the smaller ``j``."""
+    order = np.lexsort((j, distance, i))
+    i, j, distance = i[order], j[order], distance[order]
+    best = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return i[best], j[best], distance[best]
+
+
 def nearest_members(q: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``q``, their ``k`` nearest rows of ``x`` and the distances; ties go to the earlier row of ``x``."""
     copy = pd.Series([row.tobytes() for row in x])
@@ -180,10 +191,22 @@ def nearest_members(q: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, n
         for at in range(0, len(i), PAIRS):
             d = part[i[at : at + PAIRS]] - x[j[at : at + PAIRS]]
             distance[at : at + PAIRS] = np.sqrt(np.einsum("ij,ij->i", d, d))
-        order = np.lexsort((j, distance, i))
-        i, j, distance = i[order], j[order], distance[order]
-        best = np.arange(len(i)) - np.searchsorted(i, i) < k
-        found.append((i[best] + start, first[j[best]], distance[best]))
+        i, j, distance = closest(i, j, distance, k)
+        found.append((i + start, first[j], distance))
+    rows, members, distances = (np.concatenate(parts) for parts in zip(*found))
+    return rows, members, distances
+
+
+def nearest_by_tiles(queries: pa.ChunkedArray, vectors: pa.ChunkedArray, order: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``nearest_members`` of two columns, the second one taken in ``order``, without widening either as a whole."""
+    found = []
+    for start in range(0, len(queries), TILE):
+        q = _matrix(queries.slice(start, TILE))
+        parts = []
+        for at in range(0, len(order), TILE):
+            i, j, distance = nearest_members(q, _matrix(vectors.take(order.slice(at, TILE))), k)
+            parts.append((i + start, j + at, distance))
+        found.append(closest(*(np.concatenate(part) for part in zip(*parts)), k))
     rows, members, distances = (np.concatenate(parts) for parts in zip(*found))
     return rows, members, distances
 
@@ -215,7 +238,7 @@ def top_k(queries: DataFrame, key: list[str], members: DataFrame, k: int, block_
         if not some.num_rows or not others.num_rows:
             return pa.table({f.name: pa.array([], to_arrow_type(f.dataType)) for f in schema.fields})
         by_id = pc.sort_indices(others.select(["vector_id"]), sort_keys=[("vector_id", "ascending")], null_placement="at_start")
-        i, j, distance = nearest_members(_matrix(some["qvec"]), _matrix(others["vec"])[by_id.to_numpy()], k)
+        i, j, distance = nearest_by_tiles(some["qvec"], others["vec"], by_id, k)
         names = others.select(["vector_id", "table_name"]).take(by_id.take(pa.array(j)))
         return pa.table([*some.select(key).take(pa.array(i)).columns, *names.columns, pa.array(distance)], names=schema.names)
 

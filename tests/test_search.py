@@ -1,6 +1,9 @@
 """Vector search, related tables, IVF training and embeddings."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.operators import vectors
@@ -38,6 +41,29 @@ def test_top_k_over_blocks_equals_brute_force(spark, block_size):
     assert {(r.request_id, r["rank"], r.vector_id, r.table_name) for r in found.collect()} == want
 
 
+def arrow_vectors(x):
+    return pa.chunked_array([pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float32()))])
+
+
+def test_tiles_give_the_nearest_of_the_whole_block(monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 7)
+    x = np.random.default_rng(6).integers(-1, 2, (60, 4)).astype(np.float32)
+    order = np.random.default_rng(7).permutation(60)
+    found = vectors.nearest_by_tiles(arrow_vectors(x[:20]), arrow_vectors(x), pa.array(order), 5)
+    for part, want in zip(found, vectors.nearest_members(x[:20].astype(float), x[order].astype(float), 5)):
+        assert part.tolist() == want.tolist()
+
+
+def test_a_block_is_never_widened_as_a_whole():
+    x = np.random.default_rng(8).normal(size=(16384, 768)).astype(np.float32)
+    queries, members, order = arrow_vectors(x[:50]), arrow_vectors(x), pa.array(np.arange(len(x)))
+    tracemalloc.start()
+    vectors.nearest_by_tiles(queries, members, order, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes  # in double precision the members alone take twice as much
+
+
 def test_text_search_compares_each_text_once(spark, odd, tmp_path, monkeypatch):
     asked = []
     top_k = search.top_k
