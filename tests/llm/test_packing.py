@@ -31,6 +31,21 @@ def test_pieces_give_back_every_document(spark):
         assert {r.doc_tokens for r in own} == {len(expected)}
 
 
+def test_every_character_gets_the_ids_of_the_tokenizer():
+    words, tokenizer = packing.WordTokenizer(path()), Tokenizer.from_file(path())
+    texts = [f"a{c}B {c}'s 1{c}" for c in map(chr, range(0x3100))]
+    found = [np.frombuffer(words.encode(t), dtype="<u4").tolist() for t in texts]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_that_are_forgotten_get_the_same_ids_again():
+    tokenizer = packing.WordTokenizer(path())
+    tokenizer.MAX_WORDS = 5
+    text = "some words, some more words (and their parts) don't fit"
+    first = tokenizer.encode(text)
+    assert first == tokenizer.encode(text) and len(first) // 4 == len(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_sequences_have_no_gap_and_no_padding(spark):
     docs = spark.createDataFrame([(i, f"text {i} " * (i % 700)) for i in range(300)], "doc_id long, text string").repartition(3)
     sequences = {}
